@@ -13,6 +13,7 @@ from closecast.operators import forecast as fc
 from closecast.operators import learned
 from closecast.operators import publish as pub
 from closecast.operators import watchlists as wl
+from closecast.plans import sqlparts as _q
 from closecast.sources.tables import read_table
 
 AS_OF = "2025-01-01"
@@ -152,3 +153,53 @@ def forecast_per_watchlist(spark: SparkSession, base_dir: str, as_of=AS_OF) -> D
         "watchlist_id", "symbol", "ts", F.col("forecast").alias("predicted_close"), F.col("horizon_days").cast("int").alias("horizon_d")
     )
 
+
+
+# -- DuckDB statements of what each query returns -------------------------------------------
+
+_TRAIN = _q.training()
+
+TRAINING_SERIES_SQL = f"""
+SELECT symbol AS series, CAST(trade_date AS TIMESTAMP) AS ts, close FROM ({_q.training(bounded=False)})
+"""
+
+UNFIT_SERIES_REPORT_SQL = f"SELECT symbol, reason, n_rows FROM ({_q.summary(_TRAIN)}) WHERE reason IS NOT NULL"
+
+FIT_DRIFT_SQL = _q.fit(_TRAIN)
+
+DRIFT_FORECAST_SQL = _q.drift_daily(FIT_DRIFT_SQL)
+
+DRIFT_FORECAST_WEEKDAYS_SQL = _q.drift_weekdays(FIT_DRIFT_SQL)
+
+CLOSES_WITH_DRIFT_FORECAST_SQL = f"""
+SELECT symbol, trade_date AS ts, close, 'ACTUAL' AS source, CAST(NULL AS VARCHAR) AS model_name FROM ({_q.training(bounded=False)})
+UNION ALL
+SELECT symbol, ts, forecast AS close, 'FORECAST' AS source, 'DRIFT' AS model_name FROM ({DRIFT_FORECAST_SQL})
+"""
+
+BACKTEST_DRIFT_SQL = f"""
+WITH tr AS ({_TRAIN}),
+r AS (SELECT symbol, trade_date, row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS k,
+             count(*) OVER (PARTITION BY symbol) AS nd FROM (SELECT DISTINCT symbol, trade_date FROM tr)),
+sp AS (SELECT tr.*, r.k <= 14 AS held FROM tr JOIN r USING (symbol, trade_date) WHERE r.nd >= 16),
+f AS ({_q.fit("SELECT * FROM sp WHERE NOT held")})
+SELECT sp.symbol, count(*) AS n_holdout,
+       avg(abs(f.last_close + f.slope * (sp.trade_date - f.last_date) - sp.close)) AS mae,
+       avg(CASE WHEN sp.close <> 0 THEN abs(f.last_close + f.slope * (sp.trade_date - f.last_date) - sp.close) / abs(sp.close) END) AS mape
+FROM sp JOIN f USING (symbol)
+WHERE sp.held AND NOT {_q.non_finite('sp.close')}
+GROUP BY sp.symbol
+"""
+
+FORECAST_PER_WATCHLIST_SQL = f"""
+WITH m AS (SELECT DISTINCT watchlist_id, symbol, lookback_days, horizon_days
+           FROM ({_q.parsed_watchlists()}) p, unnest(p.symbols) AS u(symbol) WHERE horizon_days >= 1),
+pairs AS (SELECT DISTINCT symbol, lookback_days FROM m),
+rows AS (SELECT s.*, p.lookback_days, (s.symbol, p.lookback_days) AS series FROM stock_prices s JOIN pairs p USING (symbol)
+         WHERE s.close IS NOT NULL AND s.trade_date < DATE '2025-01-01' AND s.trade_date >= DATE '2025-01-01' - p.lookback_days),
+f AS ({_q.fit("SELECT * FROM rows", series="symbol, lookback_days")})
+SELECT m.watchlist_id, m.symbol, CAST(f.last_date + CAST(h AS INTEGER) AS DATE) AS ts,
+       f.last_close + f.slope * h AS predicted_close, m.horizon_days AS horizon_d
+FROM m JOIN f USING (symbol, lookback_days), range(1, 100000) r(h)
+WHERE h <= m.horizon_days
+"""

@@ -4,6 +4,9 @@ The statements are independent restatements of each query in plain SQL over
 the same tables (registered as views under their names); tests run both and
 compare rows.  They are written for DuckDB, whose regular expressions are
 RE2 (its `\\s` is ASCII only, hence the explicit white-space class).
+NaN and infinity tests go through the value's text (see `non_finite`):
+DuckDB propagates Parquet column statistics, which do not record NaN, and
+folds a plain `isnan(x)` to false or prunes it away in the scan.
 """
 
 # Unicode White_Space characters, as an RE2 class body.
@@ -13,6 +16,11 @@ STAMP_RE = r"\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?([+-]\d{2}:\
 DECIMAL_RE = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 
 
+def non_finite(x: str) -> str:
+    """True for NaN and infinities, tested on the text so statistics cannot fold it."""
+    return f"(lower(CAST({x} AS VARCHAR)) IN ('nan', '-nan', 'inf', '-inf', 'infinity', '-infinity'))"
+
+
 def norm(x: str) -> str:
     """Normalized ticker: upper case, surrounding white space removed, empty as null."""
     return f"NULLIF(upper(regexp_replace({x}, '^[{WS}]+|[{WS}]+$', '', 'g')), '')"
@@ -84,13 +92,54 @@ def parsed_watchlists() -> str:
         WHEN symbols_raw IS NULL THEN []::VARCHAR[]
         WHEN json_valid(symbols_raw) AND json_type(symbols_raw::JSON) = 'ARRAY'
           THEN list_transform(range(CAST(json_array_length(symbols_raw::JSON) AS BIGINT)),
-                 i -> CASE WHEN json_type(symbols_raw::JSON, '$[' || i || ']') = 'VARCHAR'
+                 lambda i: CASE WHEN json_type(symbols_raw::JSON, '$[' || i || ']') = 'VARCHAR'
                            THEN json_extract_string(symbols_raw::JSON, '$[' || i || ']')
                            WHEN json_type(symbols_raw::JSON, '$[' || i || ']') = 'NULL' THEN NULL
                            ELSE json_extract(symbols_raw::JSON, '$[' || i || ']')::VARCHAR END)
         ELSE string_split(symbols_raw, ',') END"""
     return f"""SELECT watchlist_id,
-        list_filter(list_transform({entries}, e -> {norm('e')}), e -> e IS NOT NULL) AS symbols,
+        list_filter(list_transform({entries}, lambda e: {norm('e')}), lambda e: e IS NOT NULL) AS symbols,
         CAST(coalesce(lookback_days, 365) AS INTEGER) AS lookback_days,
         CAST(coalesce(horizon_days, 14) AS INTEGER) AS horizon_days
       FROM watchlists"""
+
+
+def training(as_of: str = "2025-01-01", lookback: int = 365, bounded: bool = True, prices: str = "stock_prices") -> str:
+    """Stored rows of watched symbols in the lookback window with a non-null close."""
+    upper = f"AND trade_date < DATE '{as_of}'" if bounded else ""
+    return f"""SELECT * FROM {prices}
+      WHERE trade_date >= DATE '{as_of}' - {int(lookback)} {upper} AND close IS NOT NULL
+        AND symbol IN ({watched_symbols()})"""
+
+
+def summary(rows: str, series: str = "symbol") -> str:
+    """Per-series counts, flags, end points and unfit reason."""
+    return f"""SELECT {series}, count(*) AS n_rows, count(DISTINCT trade_date) AS n_points,
+        min(trade_date) AS first_date, arg_min(close, trade_date) AS first_close,
+        max(trade_date) AS last_date, arg_max(close, trade_date) AS last_close,
+        CASE WHEN count(DISTINCT trade_date) < 2 THEN 'too_few_points'
+             WHEN count(*) > count(DISTINCT trade_date) THEN 'repeated_date'
+             WHEN bool_or({non_finite('close')}) THEN 'non_finite_close' END AS reason
+      FROM ({rows}) GROUP BY {series}"""
+
+
+def fit(rows: str, series: str = "symbol") -> str:
+    """Drift fit of every fit series."""
+    return f"""SELECT {series}, first_date, first_close, last_date, last_close, n_points,
+        (last_close - first_close) / CAST(last_date - first_date AS DOUBLE) AS slope
+      FROM ({summary(rows, series)}) WHERE reason IS NULL"""
+
+
+def drift_daily(fit_sql: str, horizon: int = 14, series: str = "symbol") -> str:
+    return f"""SELECT {series}, CAST(last_date + CAST(h AS INTEGER) AS DATE) AS ts, CAST(h AS INTEGER) AS step,
+        last_close + slope * h AS forecast
+      FROM ({fit_sql}) f, range(1, {int(horizon) + 1}) r(h)"""
+
+
+def drift_weekdays(fit_sql: str, horizon: int = 14, series: str = "symbol") -> str:
+    wd = "(isodow(last_date) - 1)"
+    k = f"(least({wd}, 4) + h)"
+    ts = f"CAST(last_date + CAST(-{wd} + 7 * ({k} // 5) + {k} % 5 AS INTEGER) AS DATE)"
+    return f"""SELECT {series}, {ts} AS ts, CAST(h AS INTEGER) AS step,
+        last_close + slope * CAST({ts} - last_date AS DOUBLE) AS forecast
+      FROM ({fit_sql}) f, range(1, {int(horizon) + 1}) r(h)"""
