@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closecast.functions import ticker_column_prefix
 from closecast.operators import reshape
-from closecast.plans.ingest import DOWNLOAD_TICKERS
+from closecast.plans.ingest import DOWNLOAD_TICKERS, wide_unpivot_sql
 from closecast.sources.tables import read_table
 
 # Requested symbols of the column-resolution report: the download's tickers
@@ -31,19 +30,5 @@ def flatten_nested_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     return reshape.flatten_nested(read_table(spark, base_dir, "nested_quotes"))
 
 
-def _unpivot_sql(tickers: list[str]) -> str:
-    parts = []
-    for t in tickers:
-        p = ticker_column_prefix(t)
-        adj = f"{p}_adj_close" if p not in ("t2hj", "r6gy_b") else (f"{p}_adjclose" if p == "t2hj" else "NULL")
-        vol = f"{p}_volume" if p != "w5cf_p" else "NULL"
-        parts.append(
-            f"SELECT download_id, row_no, fetched_at, ts, '{t}' AS symbol, {p}_open AS open, {p}_high AS high, "
-            f"{p}_low AS low, {p}_close AS close, CAST({adj} AS VARCHAR) AS adj_close, CAST({vol} AS VARCHAR) AS volume FROM wide_quotes"
-        )
-    return "\nUNION ALL\n".join(parts)
-
-
-# Statement of the unpivot for the columns the wide download is known to have
-# (T2HJ spells its adjusted close `adjclose`, R6GY.B has none, W5CF-P has no volume).
-UNPIVOT_WIDE_QUOTES_SQL = _unpivot_sql(DOWNLOAD_TICKERS)
+# Statement of the unpivot for the columns the wide download is known to have.
+UNPIVOT_WIDE_QUOTES_SQL = wide_unpivot_sql(DOWNLOAD_TICKERS)

@@ -20,6 +20,7 @@ from closecast.operators import cleaning, reshape, upsert
 from closecast.operators.quality import assert_clean, constraint_report
 from closecast.operators.sequence import sequence_rows
 from closecast.operators.watchlists import parse_watchlists, watched_symbols
+from closecast.plans import sqlparts as _q
 from closecast.sources.store import TableStore, work_root
 from closecast.sources.tables import PRICE_KEY, PRICE_REQUIRED, STOCK_PRICES, read_table, table_path
 
@@ -259,3 +260,101 @@ def upsert_prices_by_month(spark: SparkSession, base_dir: str, run_ts=BATCH_RUN_
 
 
 MONTHLY_PRICES = T.StructType(STOCK_PRICES.fields + [T.StructField("trade_month", T.StringType(), True)])
+
+
+# -- DuckDB statements of what each query returns -------------------------------------------
+
+INGEST_QUOTE_FEED_SQL = _q.apply_batches(_q.CLEAN_FEED, "fetch_id", RUN_TS)
+
+FETCH_LOAD_SUMMARY_SQL = f"""
+WITH c AS ({_q.CLEAN_FEED}),
+b AS (SELECT fetch_id, fetched_at, count(*) AS rows_loaded FROM c GROUP BY fetch_id, fetched_at),
+s AS (SELECT *, row_number() OVER (ORDER BY fetched_at, fetch_id) AS seq FROM b),
+k AS (SELECT symbol, trade_date, arg_min(fetch_id, (fetched_at, fetch_id)) AS fetch_id FROM c GROUP BY symbol, trade_date),
+st AS (SELECT symbol, trade_date, count(*) AS n FROM stock_prices GROUP BY symbol, trade_date),
+d AS (SELECT k.fetch_id, sum(1 - coalesce(st.n, 0)) AS delta FROM k LEFT JOIN st USING (symbol, trade_date) GROUP BY k.fetch_id)
+SELECT s.fetch_id, s.seq, s.rows_loaded,
+       CAST((SELECT count(*) FROM stock_prices) + sum(coalesce(d.delta, 0)) OVER (ORDER BY s.seq) AS BIGINT) AS total_rows
+FROM s LEFT JOIN d USING (fetch_id)
+"""
+
+REFRESH_PRICE_SNAPSHOT_SQL = f"""
+SELECT {_q.PRICE_COLS}, TIMESTAMP '{SNAPSHOT_RUN_TS}' AS load_ts
+FROM ({_q.latest_batch_rows(f"SELECT * FROM ({_q.CLEAN_FEED}) WHERE trade_date >= DATE '{SNAPSHOT_AS_OF}' - 365 AND trade_date < DATE '{SNAPSHOT_AS_OF}'")})
+"""
+
+INGEST_WATCHED_WINDOW_SQL = _q.apply_batches(
+    _q.cleaned(f"""SELECT * FROM ({_q.typed_feed()}) WHERE trade_date >= DATE '{WINDOW_AS_OF}' - 365
+        AND trade_date < DATE '{WINDOW_AS_OF}' AND symbol IN ({_q.watched_symbols()})"""),
+    "fetch_id", RUN_TS)
+
+_DECEMBER_BATCH = _q.latest_batch_rows(_q.cleaned(_q.typed_feed(
+    f"(SELECT * FROM quote_feed WHERE fetched_at >= TIMESTAMP '{BATCH_MONTH_START}' AND fetched_at < TIMESTAMP '{BATCH_MONTH_END}')")))
+
+DELETE_BATCH_KEYS_SQL = f"""
+SELECT * FROM stock_prices s WHERE NOT EXISTS (SELECT 1 FROM ({_DECEMBER_BATCH}) b WHERE b.symbol = s.symbol AND b.trade_date = s.trade_date)
+"""
+
+UPSERT_PRICES_SQL = f"""
+{DELETE_BATCH_KEYS_SQL}
+UNION ALL
+SELECT {_q.PRICE_COLS}, TIMESTAMP '{BATCH_RUN_TS}' AS load_ts FROM ({_DECEMBER_BATCH})
+"""
+
+APPEND_PRICES_SQL = f"""
+SELECT * FROM stock_prices
+UNION ALL
+SELECT {_q.PRICE_COLS}, TIMESTAMP '{BATCH_RUN_TS}' AS load_ts FROM ({_DECEMBER_BATCH})
+"""
+
+UPSERT_PRICES_BY_MONTH_SQL = f"SELECT *, strftime(trade_date, '%Y-%m') AS trade_month FROM ({UPSERT_PRICES_SQL})"
+
+
+def _typed_unpivot(unpivot_sql: str) -> str:
+    return f"""SELECT download_id, row_no, fetched_at, {_q.trade_date('ts')} AS trade_date, {_q.norm('symbol')} AS symbol,
+        {_q.price('open')} AS open, {_q.price('high')} AS high, {_q.price('low')} AS low, {_q.price('close')} AS close,
+        {_q.price('adj_close')} AS adj_close, {_q.volume('volume')} AS volume, adj_close IS NOT NULL AS adj_present
+      FROM ({unpivot_sql})"""
+
+
+def _nested_unpivot() -> str:
+    def val(x):
+        return f"(CASE WHEN NOT {_q.non_finite(x)} THEN {x} END)"
+    parts = []
+    for t in DOWNLOAD_TICKERS:
+        p = t.lower().replace(".", "_").replace("-", "_")
+        adj = f"{p}.adj_close" if p != "r6gy_b" else "CAST(NULL AS DOUBLE)"
+        parts.append(f"""SELECT download_id, row_no, fetched_at, {_q.trade_date('ts')} AS trade_date, '{t}' AS symbol,
+            {val(p + '.open')} AS open, {val(p + '.high')} AS high, {val(p + '.low')} AS low, {val(p + '.close')} AS close,
+            {val(adj)} AS adj_close,
+            CASE WHEN floor({val(p + '.volume')}) = {val(p + '.volume')} THEN CAST({val(p + '.volume')} AS BIGINT) END AS volume,
+            {val(adj)} IS NOT NULL AS adj_present
+          FROM nested_quotes""")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _download_sql(typed: str) -> str:
+    return _q.apply_batches(_q.cleaned(typed, batch="download_id", order="row_no"), "download_id", RUN_TS)
+
+
+def wide_unpivot_sql(tickers: list[str]) -> str:
+    """Statement of the wide unpivot for the download's known column layout.
+
+    T2HJ spells its adjusted close `adjclose`, R6GY.B has none and W5CF-P has
+    no volume column.
+    """
+    parts = []
+    for t in tickers:
+        p = t.lower().replace(".", "_").replace("-", "_")
+        adj = {"t2hj": "t2hj_adjclose", "r6gy_b": "NULL"}.get(p, f"{p}_adj_close")
+        vol = "NULL" if p == "w5cf_p" else f"{p}_volume"
+        parts.append(
+            f"SELECT download_id, row_no, fetched_at, ts, '{t}' AS symbol, {p}_open AS open, {p}_high AS high, "
+            f"{p}_low AS low, {p}_close AS close, CAST({adj} AS VARCHAR) AS adj_close, CAST({vol} AS VARCHAR) AS volume FROM wide_quotes"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+INGEST_WIDE_QUOTES_SQL = _download_sql(_typed_unpivot(wide_unpivot_sql(DOWNLOAD_TICKERS)))
+
+INGEST_NESTED_QUOTES_SQL = _download_sql(_nested_unpivot())

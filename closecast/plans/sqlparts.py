@@ -49,7 +49,7 @@ def typed_feed(source: str = "quote_feed") -> str:
       {price('open')} AS open, {price('high')} AS high, {price('low')} AS low,
       {price('close')} AS close, {price('adj_close')} AS adj_close, {volume('volume')} AS volume,
       adj_close IS NOT NULL AS adj_present
-    FROM (SELECT DISTINCT * FROM {source})"""
+    FROM (SELECT DISTINCT * FROM {source}) q"""
 
 
 def cleaned(typed: str, batch: str = "fetch_id", order: str = "quote_id", carry: str = "fetched_at") -> str:
@@ -143,3 +143,38 @@ def drift_weekdays(fit_sql: str, horizon: int = 14, series: str = "symbol") -> s
     return f"""SELECT {series}, {ts} AS ts, CAST(h AS INTEGER) AS step,
         last_close + slope * CAST({ts} - last_date AS DOUBLE) AS forecast
       FROM ({fit_sql}) f, range(1, {int(horizon) + 1}) r(h)"""
+
+
+def latest_batch_rows(cleaned_sql: str, batch: str = "fetch_id") -> str:
+    """One row per key from the last batch holding it (fetched_at, then batch id)."""
+    return f"""SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trade_date
+        ORDER BY fetched_at DESC, {batch} DESC) AS rn FROM ({cleaned_sql})) WHERE rn = 1"""
+
+
+def merge(batch_sql: str, run_ts: str, target: str = "price_forecasts") -> str:
+    """Forecast history after merging a batch on (symbol, ts, model_name)."""
+    on = "b.symbol = t.symbol AND b.ts = t.ts AND b.model_name = t.model_name"
+    return f"""WITH b AS ({batch_sql})
+    SELECT t.symbol, t.ts, t.predicted_close, t.model_name, t.trained_at, t.horizon_d, t.load_ts FROM {target} t
+      WHERE NOT EXISTS (SELECT 1 FROM b WHERE {on})
+    UNION ALL
+    SELECT b.symbol, b.ts, b.predicted_close, b.model_name, b.trained_at, b.horizon_d, TIMESTAMP '{run_ts}' FROM b JOIN {target} t ON {on}
+    UNION ALL
+    SELECT b.symbol, b.ts, b.predicted_close, b.model_name, b.trained_at, b.horizon_d, TIMESTAMP '{run_ts}' FROM b
+      WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE {on})"""
+
+
+def drift_batch(as_of: str, run_ts: str, horizon: int = 14, prices: str = "stock_prices") -> str:
+    """Forecast rows of one drift run, shaped for the history."""
+    return f"""SELECT symbol, ts, forecast AS predicted_close, 'DRIFT' AS model_name,
+        TIMESTAMP '{run_ts}' AS trained_at, CAST({int(horizon)} AS INTEGER) AS horizon_d
+      FROM ({drift_daily(fit(training(as_of, 365, True, prices)), horizon)})"""
+
+
+def final_rows(run_ts: str, prices: str = "stock_prices", forecasts: str = "price_forecasts") -> str:
+    """Published rows of watched symbols, stamped."""
+    return f"""SELECT symbol, trade_date AS ts, close, 'ACTUAL' AS source, CAST(NULL AS VARCHAR) AS model_name,
+        TIMESTAMP '{run_ts}' AS load_ts FROM {prices} WHERE symbol IN ({watched_symbols()})
+      UNION ALL
+      SELECT symbol, ts, predicted_close AS close, 'FORECAST' AS source, model_name, TIMESTAMP '{run_ts}' AS load_ts
+      FROM {forecasts} WHERE symbol IN ({watched_symbols()})"""
