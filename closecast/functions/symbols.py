@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (the White_Space property: spaces,
-# tabs, no-break and ideographic spaces, line separators).
-EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form
+# feed, carriage return, space, next line, no-break space, ogham space mark,
+# en quad through hair space, line and paragraph separators, narrow no-break
+# space, medium mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _as_col(c: Column | str) -> Column:
@@ -15,8 +21,12 @@ def _as_col(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove surrounding Unicode white space, keeping inner characters."""
-    return F.regexp_replace(_as_col(c).cast("string"), EDGE_SPACE, "")
+    """Remove surrounding Unicode white space, keeping inner characters.
+
+    A character-set trim, not a regular expression: it runs inside generated
+    code and is several times cheaper per row.
+    """
+    return F.trim(_as_col(c).cast("string"), F.lit(WHITE_SPACE))
 
 
 def normalize_symbol(c: Column | str) -> Column:

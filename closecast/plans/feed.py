@@ -9,11 +9,11 @@ from closecast.functions import normalize_symbol, parse_trade_date
 from closecast.operators import cleaning
 from closecast.plans import sqlparts as _q
 from closecast.sources import quotes as quote_source
-from closecast.sources.tables import read_table
+from closecast.sources.tables import read_table, spread_scan
 
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "quote_feed")
+    return spread_scan(read_table(spark, base_dir, "quote_feed"))
 
 
 def clean_quote_batches(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from closecast.operators.sequence import sequence_rows
 from closecast.operators.watchlists import parse_watchlists, watched_symbols
 from closecast.plans import sqlparts as _q
 from closecast.sources.store import TableStore, work_root
-from closecast.sources.tables import PRICE_KEY, PRICE_REQUIRED, STOCK_PRICES, read_table, table_path
+from closecast.sources.tables import PRICE_KEY, PRICE_REQUIRED, STOCK_PRICES, read_table, spread_scan, table_path
 
 RUN_TS = "2025-01-11 06:00:00"
 
@@ -130,7 +130,7 @@ def clean_download_batches(typed: DataFrame) -> DataFrame:
 def ingest_quote_feed(spark: SparkSession, base_dir: str, run_ts=RUN_TS) -> DataFrame:
     """Every landed fetch upserted into stock_prices; returns the table after."""
     store = seeded_store(spark, base_dir, "ingest-feed")
-    cleaned = cleaning.clean_quote_batches(read_table(spark, base_dir, "quote_feed"))
+    cleaned = cleaning.clean_quote_batches(spread_scan(read_table(spark, base_dir, "quote_feed")))
     ingest_batches(store, cleaned, run_ts, "fetch_id")
     return store.read("stock_prices")
 
@@ -138,7 +138,7 @@ def ingest_quote_feed(spark: SparkSession, base_dir: str, run_ts=RUN_TS) -> Data
 def fetch_load_summary(spark: SparkSession, base_dir: str, run_ts=RUN_TS) -> DataFrame:
     """Per applied fetch: apply order, rows loaded and stored rows right after."""
     store = seeded_store(spark, base_dir, "ingest-feed-report")
-    cleaned = cleaning.clean_quote_batches(read_table(spark, base_dir, "quote_feed"))
+    cleaned = cleaning.clean_quote_batches(spread_scan(read_table(spark, base_dir, "quote_feed")))
     ingest_batches(store, cleaned, run_ts, "fetch_id", report=True)
     return store.read("load_summary_fetch_id", schema=None)
 
@@ -170,7 +170,7 @@ def refresh_price_snapshot(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS
     old table.
     """
     store = seeded_store(spark, base_dir, "snapshot")
-    cleaned = cleaning.clean_quote_batches(read_table(spark, base_dir, "quote_feed"))
+    cleaned = cleaning.clean_quote_batches(spread_scan(read_table(spark, base_dir, "quote_feed")))
     as_of_date = F.lit(str(as_of)[:10]).cast("date")
     window = cleaned.where((F.col("trade_date") >= F.date_sub(as_of_date, int(lookback_days))) & (F.col("trade_date") < as_of_date))
     winners = upsert.latest_per_key(window, PRICE_KEY, ["fetched_at", "fetch_id"])
@@ -194,7 +194,7 @@ def ingest_watched_window(spark: SparkSession, base_dir: str, as_of=WINDOW_AS_OF
     """
     store = seeded_store(spark, base_dir, "ingest-window")
     symbols = watched_symbols(parse_watchlists(read_table(spark, base_dir, "watchlists")))
-    typed = cleaning.typed_feed_quotes(read_table(spark, base_dir, "quote_feed"))
+    typed = cleaning.typed_feed_quotes(spread_scan(read_table(spark, base_dir, "quote_feed")))
     as_of_date = F.lit(str(as_of)[:10]).cast("date")
     requested = typed.where((F.col("trade_date") >= F.date_sub(as_of_date, int(lookback_days))) & (F.col("trade_date") < as_of_date))
     requested = requested.join(symbols, "symbol", "left_semi")
@@ -211,7 +211,7 @@ BATCH_MONTH_START, BATCH_MONTH_END = "2024-12-01", "2025-01-01"
 
 def december_batch(spark: SparkSession, base_dir: str, start=BATCH_MONTH_START, end=BATCH_MONTH_END) -> DataFrame:
     """One incoming batch: fetches landed in [start, end), one row per key, latest fetch wins."""
-    feed = read_table(spark, base_dir, "quote_feed")
+    feed = spread_scan(read_table(spark, base_dir, "quote_feed"))
     landed = feed.where((F.col("fetched_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("fetched_at") < F.lit(end).cast("timestamp_ntz")))
     cleaned = cleaning.clean_quote_batches(landed)
     return upsert.latest_per_key(cleaned, PRICE_KEY, ["fetched_at", "fetch_id"]).select(*BATCH_VALUES)

@@ -25,7 +25,7 @@ from closecast.plans import ingest
 from closecast.plans.forecasting import training_rows
 from closecast.plans import sqlparts as _q
 from closecast.sources.store import TableStore
-from closecast.sources.tables import FINAL_PRICES, FORECAST_KEY, FORECAST_REQUIRED, PRICE_FORECASTS, read_table
+from closecast.sources.tables import FINAL_PRICES, FORECAST_KEY, FORECAST_REQUIRED, PRICE_FORECASTS, read_table, spread_scan
 
 FORECAST_COLUMNS = [f.name for f in PRICE_FORECASTS.fields]
 FINAL_COLUMNS = [f.name for f in FINAL_PRICES.fields]
@@ -265,7 +265,7 @@ def daily_price_run(spark: SparkSession, base_dir: str, as_of=DAILY_AS_OF, run_t
     """Rows of the final table after the whole daily chain (empty when skipped)."""
     store = _store(spark, base_dir, "daily")
     cfg = RunConfig(as_of=as_of, run_ts=run_ts)
-    result = daily_run(store, read_table(spark, base_dir, "quote_feed"), read_table(spark, base_dir, "watchlists"), cfg)
+    result = daily_run(store, spread_scan(read_table(spark, base_dir, "quote_feed")), read_table(spark, base_dir, "watchlists"), cfg)
     if result.status == "skipped":
         return spark.createDataFrame([], FINAL_PRICES)
     return store.read("final_prices_forecast")
