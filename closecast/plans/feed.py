@@ -118,11 +118,14 @@ def feed_symbol_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def approx_feed_coverage(spark: SparkSession, base_dir: str, lg_config_k: int = 14) -> DataFrame:
+def approx_feed_coverage(spark: SparkSession, base_dir: str, lg_nom_entries: int = 14) -> DataFrame:
     """Per landing day: exact quote count and sketched distinct tickers and ticker-days.
 
-    HyperLogLog sketches keep a fixed, small state per day however many rows
-    arrive; at small counts they hold exact coupons, so small days are exact.
+    Theta sketches keep a bounded state per day (at most 2^lg_nom_entries
+    hashes) however many rows arrive, and merge map-side.  Below that many
+    distinct values a sketch holds every hash and its estimate is exact;
+    above it the relative standard error is about 1/sqrt(2^lg_nom_entries)
+    (0.8% for the default), far inside a 5% tolerance.
     """
     feed = _feed(spark, base_dir)
     typed = feed.select(
@@ -133,15 +136,15 @@ def approx_feed_coverage(spark: SparkSession, base_dir: str, lg_config_k: int =
     )
     key = F.when(F.col("trade_date").isNotNull() & F.col("symbol").isNotNull(), F.concat_ws("|", "symbol", F.col("trade_date").cast("string")))
     per_day = typed.groupBy("fetch_date").agg(
-        F.hll_sketch_agg(F.col("symbol"), lg_config_k).alias("_s"),
-        F.hll_sketch_agg(key, lg_config_k).alias("_k"),
+        F.theta_sketch_agg(F.col("symbol"), lg_nom_entries).alias("_s"),
+        F.theta_sketch_agg(key, lg_nom_entries).alias("_k"),
     )
     exact = typed.select("fetch_date", "quote_id").distinct().groupBy("fetch_date").agg(F.count(F.lit(1)).alias("n_rows"))
     return exact.join(per_day, "fetch_date").select(
         "fetch_date",
         "n_rows",
-        F.hll_sketch_estimate("_s").alias("approx_symbols"),
-        F.hll_sketch_estimate("_k").alias("approx_keys"),
+        F.theta_sketch_estimate("_s").alias("approx_symbols"),
+        F.theta_sketch_estimate("_k").alias("approx_keys"),
     )
 
 
