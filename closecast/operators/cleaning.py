@@ -31,20 +31,39 @@ PRICE_COLUMNS = ("trade_date", "symbol", "open", "high", "low", "close", "adj_cl
 # Reasons a landed quote is not kept, in the order they are tested.
 REJECT_REASONS = ("bad_date", "no_symbol", "no_close", "duplicate")
 
+# Clustering of the cleaning chain: one batch and ticker per group.
+BATCH_CLUSTER = ("fetch_id", "symbol")
 
-def typed_feed_quotes(feed: DataFrame) -> DataFrame:
+
+def typed_feed_quotes(feed: DataFrame, cluster_by: tuple[str, ...] = ()) -> DataFrame:
     """Parse the raw texts of long quotes into typed columns.
 
     Adds `trade_date`, normalized `symbol`, double measures, bigint `volume`
     and `adj_present` (whether any adjusted-close text was delivered).  The
     raw stamp and symbol stay available as `raw_ts` and `raw_symbol`.
+
+    With `cluster_by`, rows are first hash-partitioned on those columns
+    (the normalized `symbol` may be one of them) and the parsing runs after
+    the exchange: the shuffle a later window or aggregate needs anyway also
+    spreads the parsing over every task, however few files the scan has.
     """
-    return feed.select(
-        *[c for c in feed.columns if c not in (*MEASURES, "volume", "ts", "symbol")],
+    others = [c for c in feed.columns if c not in (*MEASURES, "volume", "ts", "symbol")]
+    base = feed.select(
+        *others,
         F.col("ts").alias("raw_ts"),
         F.col("symbol").alias("raw_symbol"),
-        parse_trade_date("ts").alias("trade_date"),
         normalize_symbol("symbol").alias("symbol"),
+        *MEASURES,
+        "volume",
+    )
+    if cluster_by:
+        base = base.repartition(*cluster_by)
+    return base.select(
+        *others,
+        "raw_ts",
+        "raw_symbol",
+        parse_trade_date("raw_ts").alias("trade_date"),
+        "symbol",
         *[parse_price(m).alias(m) for m in MEASURES],
         parse_volume("volume").alias("volume"),
         F.col("adj_close").isNotNull().alias("adj_present"),
@@ -96,7 +115,7 @@ def clean_batches(typed: DataFrame, batch_col: str, order_col: str, carry: tuple
 
 def clean_quote_batches(feed: DataFrame) -> DataFrame:
     """Clean every fetch of the long quote feed as one batch (input order: quote_id)."""
-    typed = typed_feed_quotes(feed)
+    typed = typed_feed_quotes(feed, cluster_by=BATCH_CLUSTER)
     return clean_batches(typed, "fetch_id", "quote_id", carry=("fetched_at",)).select(
         "fetch_id", "fetched_at", "symbol", "trade_date", "quote_id", *MEASURES, "volume"
     )
@@ -108,7 +127,7 @@ def rejected_quotes(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
     A quote delivered twice is one row.  With `keep_raw` the raw texts of the
     rejected row are carried along for the quarantine table.
     """
-    classified = classify_quotes(typed_feed_quotes(feed), "fetch_id", "quote_id")
+    classified = classify_quotes(typed_feed_quotes(feed, cluster_by=BATCH_CLUSTER), "fetch_id", "quote_id")
     raw = ["fetched_at", F.col("raw_ts").alias("ts"), F.col("raw_symbol").alias("symbol")] if keep_raw else []
     rejects = classified.where(F.col("reason").isNotNull())
     # Copies of one quote share batch and symbol, so this reuses the clustering.
@@ -122,8 +141,12 @@ def drop_incomplete(typed: DataFrame) -> DataFrame:
 
 
 def distinct_quotes(feed: DataFrame) -> DataFrame:
-    """One row per quote_id; repeated deliveries are verbatim copies."""
-    return feed.dropDuplicates(["quote_id"])
+    """One row per quote_id; repeated deliveries are verbatim copies.
+
+    The explicit clustering is the exchange the de-duplication needs; parsing
+    placed after this runs on the clustered partitions.
+    """
+    return feed.repartition("quote_id").dropDuplicates(["quote_id"])
 
 
 def adj_close_fill_report(feed: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from closecast.sources.tables import read_table, spread_scan
 
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread_scan(read_table(spark, base_dir, "quote_feed"))
+    return read_table(spark, base_dir, "quote_feed")
 
 
 def clean_quote_batches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -23,9 +23,8 @@ def clean_quote_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parse_quote_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trade date of every quote whose stamp is valid (offsets never move the date)."""
-    feed = _feed(spark, base_dir)
-    parsed = feed.select("quote_id", "ts", parse_trade_date("ts").alias("trade_date")).where(F.col("trade_date").isNotNull())
-    return parsed.dropDuplicates(["quote_id"])
+    unique = cleaning.distinct_quotes(_feed(spark, base_dir).select("quote_id", "ts"))
+    return unique.select("quote_id", "ts", parse_trade_date("ts").alias("trade_date")).where(F.col("trade_date").isNotNull())
 
 
 def normalize_feed_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,7 +105,7 @@ def late_quotes(spark: SparkSession, base_dir: str, max_days: int = 7) -> DataFr
 def feed_symbol_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per normalized ticker: quotes, rejects, dates covered and fetches."""
     feed = _feed(spark, base_dir)
-    classified = cleaning.classify_quotes(cleaning.typed_feed_quotes(feed), "fetch_id", "quote_id")
+    classified = cleaning.classify_quotes(cleaning.typed_feed_quotes(feed, cluster_by=cleaning.BATCH_CLUSTER), "fetch_id", "quote_id")
     per_quote = classified.where(F.col("symbol").isNotNull()).dropDuplicates(["fetch_id", "symbol", "quote_id"])
     return per_quote.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n_quotes"),
@@ -127,7 +126,7 @@ def approx_feed_coverage(spark: SparkSession, base_dir: str, lg_nom_entries: int
     above it the relative standard error is about 1/sqrt(2^lg_nom_entries)
     (0.8% for the default), far inside a 5% tolerance.
     """
-    feed = _feed(spark, base_dir)
+    feed = spread_scan(_feed(spark, base_dir))
     typed = feed.select(
         F.to_date("fetched_at").alias("fetch_date"),
         "quote_id",

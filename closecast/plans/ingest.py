@@ -17,12 +17,12 @@ from pyspark.sql import types as T
 
 from closecast.functions import nan_to_null, parse_trade_date, whole_volume
 from closecast.operators import cleaning, reshape, upsert
-from closecast.operators.quality import assert_clean, constraint_report
+from closecast.operators.quality import ConstraintViolation
 from closecast.operators.sequence import sequence_rows
 from closecast.operators.watchlists import parse_watchlists, watched_symbols
 from closecast.plans import sqlparts as _q
 from closecast.sources.store import TableStore, work_root
-from closecast.sources.tables import PRICE_KEY, PRICE_REQUIRED, STOCK_PRICES, read_table, spread_scan, table_path
+from closecast.sources.tables import PRICE_KEY, PRICE_REQUIRED, STOCK_PRICES, read_table, table_path
 
 RUN_TS = "2025-01-11 06:00:00"
 
@@ -74,23 +74,36 @@ def ingest_batches(store: TableStore, cleaned: DataFrame, run_ts, batch_col: str
     """Upsert cleaned batches into the store's stock_prices, in landing order.
 
     The cleaned batches are staged once (they feed both the upsert and the
-    load report).  An empty set of batches writes nothing.  Required columns
-    are checked before the write, which is refused if they are violated.
+    load report).  One aggregate over the stage gives the batch and row
+    counts and the required-column check; an empty set of batches writes
+    nothing, and a violated check refuses the write.
     """
     staged = store.stage("clean_batches", cleaned)
-    if staged.isEmpty():
+    stats = staged.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct(batch_col).alias("b"),
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in PRICE_REQUIRED],
+    ).first()
+    if stats["n"] == 0:
+        store.drop_stage("clean_batches")
         return LoadResult("empty", 0, 0, store.read("stock_prices").count())
-    assert_clean(constraint_report(staged, not_null=PRICE_REQUIRED), "incoming price batch")
+    bad = {c: stats[f"null_{c}"] for c in PRICE_REQUIRED if stats[f"null_{c}"]}
+    if bad:
+        store.drop_stage("clean_batches")
+        raise ConstraintViolation(f"incoming price batch has null required columns: {bad}")
     target = store.read("stock_prices")
+    n_target = target.count()
+    total = None
     if report:
-        n_target = target.count()
-        summary = batch_load_summary(target, staged, batch_col, n_target)
+        summary = store.stage("load_summary", batch_load_summary(target, staged, batch_col, n_target))
         store.replace(f"load_summary_{batch_col}", summary)
+        total = summary.agg(F.max_by("total_rows", "seq")).first()[0]
+        store.drop_stage("load_summary")
     new = upsert.apply_batches(target, staged, run_ts, ["fetched_at", batch_col])
     store.replace("stock_prices", new.select(*[f.name for f in STOCK_PRICES.fields]))
-    stats = staged.agg(F.count_distinct(batch_col).alias("b"), F.count(F.lit(1)).alias("n")).first()
-    total = store.read("stock_prices").count()
     store.drop_stage("clean_batches")
+    if total is None:
+        total = store.read("stock_prices").count()
     return LoadResult("loaded", int(stats["b"]), int(stats["n"]), int(total))
 
 
@@ -130,7 +143,7 @@ def clean_download_batches(typed: DataFrame) -> DataFrame:
 def ingest_quote_feed(spark: SparkSession, base_dir: str, run_ts=RUN_TS) -> DataFrame:
     """Every landed fetch upserted into stock_prices; returns the table after."""
     store = seeded_store(spark, base_dir, "ingest-feed")
-    cleaned = cleaning.clean_quote_batches(spread_scan(read_table(spark, base_dir, "quote_feed")))
+    cleaned = cleaning.clean_quote_batches(read_table(spark, base_dir, "quote_feed"))
     ingest_batches(store, cleaned, run_ts, "fetch_id")
     return store.read("stock_prices")
 
@@ -138,7 +151,7 @@ def ingest_quote_feed(spark: SparkSession, base_dir: str, run_ts=RUN_TS) -> Data
 def fetch_load_summary(spark: SparkSession, base_dir: str, run_ts=RUN_TS) -> DataFrame:
     """Per applied fetch: apply order, rows loaded and stored rows right after."""
     store = seeded_store(spark, base_dir, "ingest-feed-report")
-    cleaned = cleaning.clean_quote_batches(spread_scan(read_table(spark, base_dir, "quote_feed")))
+    cleaned = cleaning.clean_quote_batches(read_table(spark, base_dir, "quote_feed"))
     ingest_batches(store, cleaned, run_ts, "fetch_id", report=True)
     return store.read("load_summary_fetch_id", schema=None)
 
@@ -170,7 +183,7 @@ def refresh_price_snapshot(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS
     old table.
     """
     store = seeded_store(spark, base_dir, "snapshot")
-    cleaned = cleaning.clean_quote_batches(spread_scan(read_table(spark, base_dir, "quote_feed")))
+    cleaned = cleaning.clean_quote_batches(read_table(spark, base_dir, "quote_feed"))
     as_of_date = F.lit(str(as_of)[:10]).cast("date")
     window = cleaned.where((F.col("trade_date") >= F.date_sub(as_of_date, int(lookback_days))) & (F.col("trade_date") < as_of_date))
     winners = upsert.latest_per_key(window, PRICE_KEY, ["fetched_at", "fetch_id"])
@@ -194,7 +207,7 @@ def ingest_watched_window(spark: SparkSession, base_dir: str, as_of=WINDOW_AS_OF
     """
     store = seeded_store(spark, base_dir, "ingest-window")
     symbols = watched_symbols(parse_watchlists(read_table(spark, base_dir, "watchlists")))
-    typed = cleaning.typed_feed_quotes(spread_scan(read_table(spark, base_dir, "quote_feed")))
+    typed = cleaning.typed_feed_quotes(read_table(spark, base_dir, "quote_feed"), cluster_by=cleaning.BATCH_CLUSTER)
     as_of_date = F.lit(str(as_of)[:10]).cast("date")
     requested = typed.where((F.col("trade_date") >= F.date_sub(as_of_date, int(lookback_days))) & (F.col("trade_date") < as_of_date))
     requested = requested.join(symbols, "symbol", "left_semi")
@@ -211,7 +224,7 @@ BATCH_MONTH_START, BATCH_MONTH_END = "2024-12-01", "2025-01-01"
 
 def december_batch(spark: SparkSession, base_dir: str, start=BATCH_MONTH_START, end=BATCH_MONTH_END) -> DataFrame:
     """One incoming batch: fetches landed in [start, end), one row per key, latest fetch wins."""
-    feed = spread_scan(read_table(spark, base_dir, "quote_feed"))
+    feed = read_table(spark, base_dir, "quote_feed")
     landed = feed.where((F.col("fetched_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("fetched_at") < F.lit(end).cast("timestamp_ntz")))
     cleaned = cleaning.clean_quote_batches(landed)
     return upsert.latest_per_key(cleaned, PRICE_KEY, ["fetched_at", "fetch_id"]).select(*BATCH_VALUES)

@@ -25,7 +25,7 @@ from closecast.plans import ingest
 from closecast.plans.forecasting import training_rows
 from closecast.plans import sqlparts as _q
 from closecast.sources.store import TableStore
-from closecast.sources.tables import FINAL_PRICES, FORECAST_KEY, FORECAST_REQUIRED, PRICE_FORECASTS, read_table, spread_scan
+from closecast.sources.tables import FINAL_PRICES, FORECAST_KEY, FORECAST_REQUIRED, PRICE_FORECASTS, read_table
 
 FORECAST_COLUMNS = [f.name for f in PRICE_FORECASTS.fields]
 FINAL_COLUMNS = [f.name for f in FINAL_PRICES.fields]
@@ -160,22 +160,37 @@ def merge_forecasts(spark: SparkSession, base_dir: str, as_of=FORECAST_AS_OF, ru
     return train_and_forecast(spark, base_dir, as_of, run_ts)
 
 
-def replay_daily_runs(spark: SparkSession, base_dir: str, first="2024-12-02", last="2024-12-31", lookback_days: int = 365, horizon: int = 14) -> DataFrame:
+def replay_daily_runs(spark: SparkSession, base_dir: str, first="2024-12-02", last="2024-12-31", lookback_days: int = 365,
+                      horizon: int = 14, runs_per_write: int = 10) -> DataFrame:
     """Forecast history after one run per day from `first` to `last`, in order.
 
     The forecasts of all runs are computed together in one distributed pass
-    (each stored row joins the runs whose window holds it), staged, and then
-    merged one run at a time in as-of order; a run without rows changes
-    nothing.
+    (each stored row joins the runs whose window holds it) and checked once.
+    The merges are then applied one run at a time in as-of order; every
+    `runs_per_write` runs the history is written through a staged copy (and a
+    marker records the last run written), which bounds the plan's lineage and
+    lets a stopped replay resume.  A run without rows changes nothing.
     """
     store = _store(spark, base_dir, "replay")
     symbols = wl.watched_symbols(wl.parse_watchlists(read_table(spark, base_dir, "watchlists")))
     batches = store.stage("replay_batches", all_run_batches(store.read("stock_prices"), symbols, first, last, lookback_days, horizon))
+    report = constraint_report(batches, not_null=FORECAST_REQUIRED, key=("run_date",) + FORECAST_KEY, ranges={"horizon_d": (1, 99999)})
+    assert_clean(report, "replayed forecast batches")
     run_dates = sorted(r[0] for r in batches.select("run_date").distinct().collect())
+    done = (store.read_marker("replay") or {}).get("last_run")
+    history = store.read("price_forecasts")
+    pending = 0
     for d in run_dates:
-        run_ts = f"{d.isoformat()} 06:00:00"
+        if done is not None and d.isoformat() <= done:
+            continue
         batch = batches.where(F.col("run_date") == F.lit(d)).drop("run_date")
-        merge_into_history(store, batch, run_ts)
+        history = upsert.merge_forecasts(history, batch, f"{d.isoformat()} 06:00:00").select(*FORECAST_COLUMNS)
+        pending += 1
+        if pending == runs_per_write or d == run_dates[-1]:
+            store.replace("price_forecasts", history)
+            store.mark("replay", {"last_run": d.isoformat()})
+            history = store.read("price_forecasts")
+            pending = 0
     store.drop_stage("replay_batches")
     return store.read("price_forecasts")
 
@@ -265,7 +280,7 @@ def daily_price_run(spark: SparkSession, base_dir: str, as_of=DAILY_AS_OF, run_t
     """Rows of the final table after the whole daily chain (empty when skipped)."""
     store = _store(spark, base_dir, "daily")
     cfg = RunConfig(as_of=as_of, run_ts=run_ts)
-    result = daily_run(store, spread_scan(read_table(spark, base_dir, "quote_feed")), read_table(spark, base_dir, "watchlists"), cfg)
+    result = daily_run(store, read_table(spark, base_dir, "quote_feed"), read_table(spark, base_dir, "watchlists"), cfg)
     if result.status == "skipped":
         return spark.createDataFrame([], FINAL_PRICES)
     return store.read("final_prices_forecast")
