@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecast.operators import forecast as fc
+from closecast.sources.store import checkpoint_base
 
 GBT = "GBT"
 LAGS = (1, 2, 5, 10, 20)
@@ -33,6 +34,8 @@ MEANS = (5, 20)
 FEATURES = tuple(f"ret_{k}" for k in LAGS) + tuple(f"dev_{k}" for k in MEANS) + ("vol_10", "origin_weekday", "target_weekday", "step")
 MIN_HISTORY = max(LAGS) + 1
 SEED = 42
+# Boosting rounds; each round is a few Spark jobs, so rounds dominate the cost.
+MAX_ITER = 15
 
 
 @dataclass
@@ -91,7 +94,7 @@ def training_examples(rows: DataFrame, max_step: int, series_col: str = "symbol"
 
 def _pipeline() -> Pipeline:
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, stepSize=0.1, seed=SEED, maxBins=32)
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=MAX_ITER, maxDepth=4, stepSize=0.2, seed=SEED, maxBins=32)
     return Pipeline(stages=[assembler, gbt])
 
 
@@ -99,8 +102,8 @@ def fit_gbt(rows: DataFrame, summary: DataFrame, horizon: int, series_col: str =
     """Train one model over all fit series on steps 1..horizon."""
     fit_rows = rows.join(summary.where(F.col("reason").isNull()).select(series_col), series_col, "left_semi")
     examples = training_examples(fit_rows, horizon, series_col).select(*FEATURES, "label")
-    spark = rows.sparkSession
-    examples = examples.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else examples.cache()
+    checkpoint_base(rows.sparkSession)
+    examples = examples.checkpoint(eager=True)
     n = examples.count()
     if n == 0:
         raise ValueError("no training examples: every series is too short for the learned model")

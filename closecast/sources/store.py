@@ -20,19 +20,25 @@ from pyspark.sql import types as T
 from closecast.sources.tables import SCHEMAS, empty_frame
 
 
-def work_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run under the cluster's shared checkpoint folder.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, also registered for `checkpoint()`.
 
-    The folder comes from `spark.checkpoint.dir`, which names storage every
-    executor can reach.  Only when the session leaves it unset (local tests)
-    is a default under the system temporary folder filled in.
+    It comes from `spark.checkpoint.dir`, which names storage every executor
+    can reach.  Only when the session leaves it unset (local tests) is a
+    default under the system temporary folder filled in.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = os.path.join(os.environ.get("TMPDIR", "/tmp"), "closecast-checkpoints")
         spark.conf.set("spark.checkpoint.dir", base)
-    path = os.path.join(base, "closecast", f"{name}-{uuid.uuid4().hex[:12]}")
-    return path
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def work_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run under the shared checkpoint folder."""
+    return os.path.join(checkpoint_base(spark), "closecast", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 class TableStore:
