@@ -31,6 +31,10 @@ DOWNLOAD_TICKERS = ["K3VD", "Q7RT", "Z9XL", "M4PW", "B8NQ", "T2HJ", "R6GY.B", "W
 
 BATCH_VALUES = ["trade_date", "symbol", "open", "high", "low", "close", "adj_close", "volume"]
 
+# Partition column of a month-partitioned price table (yyyy-MM of trade_date).
+MONTH_COLUMN = "trade_month"
+MONTHLY_PRICES = T.StructType(STOCK_PRICES.fields + [T.StructField(MONTH_COLUMN, T.StringType(), True)])
+
 
 @dataclass
 class LoadResult:
@@ -91,7 +95,7 @@ def ingest_batches(store: TableStore, cleaned: DataFrame, run_ts, batch_col: str
     if bad:
         store.drop_stage("clean_batches")
         raise ConstraintViolation(f"incoming price batch has null required columns: {bad}")
-    target = store.read("stock_prices")
+    target = store.read("stock_prices", schema=STOCK_PRICES)
     n_target = target.count()
     total = None
     if report:
@@ -99,8 +103,14 @@ def ingest_batches(store: TableStore, cleaned: DataFrame, run_ts, batch_col: str
         store.replace(f"load_summary_{batch_col}", summary)
         total = summary.agg(F.max_by("total_rows", "seq")).first()[0]
         store.drop_stage("load_summary")
-    new = upsert.apply_batches(target, staged, run_ts, ["fetched_at", batch_col])
-    store.replace("stock_prices", new.select(*[f.name for f in STOCK_PRICES.fields]))
+    if store.partitions("stock_prices") == [MONTH_COLUMN]:
+        # Month-partitioned table: rewrite only the months the batches touch.
+        winners = upsert.latest_per_key(staged, PRICE_KEY, ["fetched_at", batch_col]).select(*BATCH_VALUES)
+        monthly = store.read("stock_prices", schema=MONTHLY_PRICES)
+        store.replace_partitions("stock_prices", upsert.upsert_touched_months(monthly, winners, run_ts), MONTH_COLUMN)
+    else:
+        new = upsert.apply_batches(target, staged, run_ts, ["fetched_at", batch_col])
+        store.replace("stock_prices", new.select(*[f.name for f in STOCK_PRICES.fields]))
     store.drop_stage("clean_batches")
     if total is None:
         total = store.read("stock_prices").count()
@@ -272,7 +282,6 @@ def upsert_prices_by_month(spark: SparkSession, base_dir: str, run_ts=BATCH_RUN_
     return store.read("stock_prices", schema=MONTHLY_PRICES)
 
 
-MONTHLY_PRICES = T.StructType(STOCK_PRICES.fields + [T.StructField("trade_month", T.StringType(), True)])
 
 
 # -- DuckDB statements of what each query returns -------------------------------------------

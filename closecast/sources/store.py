@@ -121,6 +121,11 @@ class TableStore:
         p = self._pointer(name)
         return p["path"] if p else None
 
+    def partitions(self, name: str) -> list[str]:
+        """Partition columns of a table's live version (empty when flat)."""
+        p = self._pointer(name)
+        return list(p.get("partitions", [])) if p else []
+
     def exists(self, name: str) -> bool:
         return self._pointer(name) is not None
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -200,3 +201,34 @@ def test_sequence_rows_matches_global_numbering(spark):
         running += r[2]
         want[(r[0], r[1])] = (i, running)
     assert {(r.b, r.x): (r.seq, r.running_total) for r in out} == want
+
+
+def test_ingest_into_month_partitions_matches_flat_ingest(spark, tmp_path):
+    from closecast.operators.upsert import month_of
+    from closecast.plans.ingest import MONTH_COLUMN, ingest_batches
+    from closecast.sources.store import TableStore
+
+    old = dt.datetime(2024, 1, 5, 6)
+    stored = _prices(spark, [
+        (D(2024, 1, 2), "A", None, None, None, 1.0, None, 5, old),
+        (D(2024, 1, 2), "A", None, None, None, 1.1, None, 5, old),
+        (D(2024, 2, 1), "A", None, None, None, 2.0, None, 5, old),
+        (D(2024, 3, 1), "B", None, None, None, 3.0, None, 5, old),
+    ])
+    at1, at2 = dt.datetime(2024, 2, 2, 22), dt.datetime(2024, 2, 3, 22)
+    cleaned = spark.createDataFrame([
+        (1, at1, "A", D(2024, 1, 2), 1, None, None, None, 9.0, 9.0, None),
+        (2, at2, "A", D(2024, 1, 2), 2, None, None, None, 8.0, 8.0, 7),
+        (2, at2, "C", D(2024, 2, 2), 3, None, None, None, 4.0, 4.0, 7),
+    ], "fetch_id bigint, fetched_at timestamp_ntz, symbol string, trade_date date, quote_id bigint, open double, high double, low double, close double, adj_close double, volume bigint")
+    flat = TableStore(spark, str(tmp_path / "flat"))
+    flat.replace("stock_prices", stored)
+    ingest_batches(flat, cleaned, RUN, "fetch_id", report=False)
+    monthly = TableStore(spark, str(tmp_path / "monthly"))
+    monthly.partition_table("stock_prices", stored.withColumn(MONTH_COLUMN, month_of("trade_date")), MONTH_COLUMN)
+    march = sorted(os.listdir(tmp_path / "monthly" / "stock_prices" / "partitioned" / f"{MONTH_COLUMN}=2024-03"))
+    ingest_batches(monthly, cleaned, RUN, "fetch_id", report=False)
+    a = sorted(map(tuple, flat.read("stock_prices").collect()))
+    b = sorted(map(tuple, monthly.read("stock_prices").drop(MONTH_COLUMN).collect()))
+    assert a == b and len(a) == 4
+    assert sorted(os.listdir(tmp_path / "monthly" / "stock_prices" / "partitioned" / f"{MONTH_COLUMN}=2024-03")) == march
