@@ -39,9 +39,24 @@ def whole_volume(d: Column | str) -> Column:
 def parse_volume(c: Column | str) -> Column:
     """Bigint from decimal text with a whole value (123 and 123.0 give 123).
 
-    Fractional values (123.5) and unreadable text give null.  The integer is
-    taken from the exact decimal reading, not from the double.
+    Fractional values (123.5), values outside the bigint range and
+    unreadable text give null.  Wholeness is decided exactly from the text:
+    writing the number as digits x 10^-scale (scale = fraction length minus
+    exponent), it is whole when the digits are all zero or end in at least
+    `scale` zeros.  No rounding of a long or tiny fraction can make it whole.
     """
     s = _as_col(c).cast("string")
-    d = parse_price(s)
-    return F.when(d == F.floor(d), s.try_cast("decimal(38,10)").try_cast("bigint"))
+    valid = s.rlike(DECIMAL_PATTERN)
+    mantissa = F.regexp_extract(s, r"^[+-]?([0-9.]+)", 1)
+    exponent = F.coalesce(F.regexp_extract(s, r"[eE]([+-]?\d+)$", 1).try_cast("bigint"),
+                          F.when(~s.rlike("[eE]"), F.lit(0)))
+    fraction = F.regexp_extract(mantissa, r"\.(\d*)$", 1)
+    digits = F.regexp_replace(mantissa, r"\.", "")
+    significant = F.regexp_replace(digits, "^0+", "")
+    trailing_zeros = F.length(significant) - F.length(F.regexp_replace(significant, "0+$", ""))
+    scale = F.length(fraction).cast("bigint") - exponent
+    whole = (F.length(significant) == 0) | (scale <= 0) | (trailing_zeros >= scale)
+    value = F.when(F.length(significant) == 0, F.lit(0).cast("bigint")).otherwise(
+        F.when(F.length(significant) - scale <= 19, s.try_cast("decimal(38,0)").try_cast("bigint"))
+    )
+    return F.when(valid & exponent.isNotNull() & whole, value)
