@@ -12,10 +12,13 @@ result:
 4. rows without trade date, symbol or a readable close are dropped;
 5. the first row per symbol and trade date, in input order, survives.
 
-All five steps run over one shuffle: rows are clustered by (batch, symbol),
-which also serves the per-(batch, symbol, trade_date) choice of survivor.  A
-batch is bounded by what one download returns, so no group grows with the
-table, and a hot ticker is spread over its many batches.
+Verbatim repeated deliveries are removed first by an aggregate on the quote
+id, which combines copies map-side: however many copies of one quote land,
+each map task forwards one.  The five steps then run over one more shuffle:
+rows are clustered by (batch, symbol), which also serves the
+per-(batch, symbol, trade_date) choice of survivor.  Once copies are gone a
+(batch, symbol) group is bounded by the dates one download covers, so no
+group grows with the table, and a hot ticker is spread over its batches.
 """
 
 from __future__ import annotations
@@ -115,7 +118,7 @@ def clean_batches(typed: DataFrame, batch_col: str, order_col: str, carry: tuple
 
 def clean_quote_batches(feed: DataFrame) -> DataFrame:
     """Clean every fetch of the long quote feed as one batch (input order: quote_id)."""
-    typed = typed_feed_quotes(feed, cluster_by=BATCH_CLUSTER)
+    typed = typed_feed_quotes(distinct_quotes(feed), cluster_by=BATCH_CLUSTER)
     return clean_batches(typed, "fetch_id", "quote_id", carry=("fetched_at",)).select(
         "fetch_id", "fetched_at", "symbol", "trade_date", "quote_id", *MEASURES, "volume"
     )
@@ -127,11 +130,9 @@ def rejected_quotes(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
     A quote delivered twice is one row.  With `keep_raw` the raw texts of the
     rejected row are carried along for the quarantine table.
     """
-    classified = classify_quotes(typed_feed_quotes(feed, cluster_by=BATCH_CLUSTER), "fetch_id", "quote_id")
+    classified = classify_quotes(typed_feed_quotes(distinct_quotes(feed), cluster_by=BATCH_CLUSTER), "fetch_id", "quote_id")
     raw = ["fetched_at", F.col("raw_ts").alias("ts"), F.col("raw_symbol").alias("symbol")] if keep_raw else []
     rejects = classified.where(F.col("reason").isNotNull())
-    # Copies of one quote share batch and symbol, so this reuses the clustering.
-    rejects = rejects.dropDuplicates(["fetch_id", "symbol", "quote_id"])
     return rejects.select("quote_id", "fetch_id", "reason", *raw)
 
 
@@ -143,10 +144,11 @@ def drop_incomplete(typed: DataFrame) -> DataFrame:
 def distinct_quotes(feed: DataFrame) -> DataFrame:
     """One row per quote_id; repeated deliveries are verbatim copies.
 
-    The explicit clustering is the exchange the de-duplication needs; parsing
-    placed after this runs on the clustered partitions.
+    An aggregate with map-side combining: a quote delivered many times is
+    reduced to one row per map task before the shuffle, so a huge group of
+    copies never reaches one task.
     """
-    return feed.repartition("quote_id").dropDuplicates(["quote_id"])
+    return feed.dropDuplicates(["quote_id"])
 
 
 def adj_close_fill_report(feed: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Global positions and running totals without funnelling rows into one task.
 
 A window ordered over a whole table (no partition key) runs in a single task.
-Here rows are numbered inside coarse, ordered buckets (for example the
-landing day), and each bucket's offset comes from a running total over one
-row per bucket, which is small whatever the table size.  The result equals a
-global `row_number` / cumulative sum in the given order, provided the bucket
-is monotone in that order.
+Here the rows are range-partitioned on the ordering (Spark samples the key
+distribution, so partitions are balanced even when one value range is
+dense), sorted within each partition, and numbered locally.  A partition's
+offset comes from the row counts of the partitions before it: one row per
+partition, a table whose size is the partition count, so broadcasting it is
+safe.  The numbered rows are checkpointed to the shared checkpoint folder
+first, so that the counts and the rows come from the same partitioning even
+if a stage is recomputed.
 """
 
 from __future__ import annotations
@@ -13,29 +16,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closecast.sources.store import checkpoint_base
 
-def sequence_rows(df: DataFrame, order_cols: list[Column | str], bucket: Column, value_col: str | None = None,
-                  seq_col: str = "seq", total_col: str = "running_total") -> DataFrame:
-    """Add a 1-based global position and, optionally, a running sum of `value_col`.
+_LOCAL_BITS = 33
 
-    `bucket` must be non-decreasing along `order_cols` (e.g. the day of a
-    timestamp that leads the ordering).
+
+def sequence_rows(df: DataFrame, order_cols: list[Column | str], value_col: str | None = None,
+                  seq_col: str = "seq", total_col: str = "running_total", partitions: int | None = None) -> DataFrame:
+    """Add a 1-based global position in `order_cols` order and, optionally, a running sum.
+
+    Rows equal in the whole ordering get consecutive positions in an
+    unspecified order among themselves.
     """
+    spark = df.sparkSession
+    checkpoint_base(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    b = df.withColumn("_bucket", bucket)
-    w_in = Window.partitionBy("_bucket").orderBy(*order)
-    b = b.withColumn("_pos", F.row_number().over(w_in))
-    if value_col is not None:
-        b = b.withColumn("_run", F.sum(value_col).over(w_in.rowsBetween(Window.unboundedPreceding, 0)))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ids = ranged.withColumn("_id", F.monotonically_increasing_id())
+    ids = ids.withColumn("_pid", F.shiftright("_id", _LOCAL_BITS)).withColumn(
+        "_pos", F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)) + 1
+    )
+    ids = ids.checkpoint(eager=True)
     aggs = [F.count(F.lit(1)).alias("_cnt")]
     if value_col is not None:
         aggs.append(F.sum(value_col).alias("_tot"))
-    per_bucket = b.groupBy("_bucket").agg(*aggs)
-    wb = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_cnt_before", F.coalesce(F.sum("_cnt").over(wb), F.lit(0)))
+    per_part = ids.groupBy("_pid").agg(*aggs)
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    per_part = per_part.withColumn("_cnt_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
     if value_col is not None:
-        per_bucket = per_bucket.withColumn("_tot_before", F.coalesce(F.sum("_tot").over(wb), F.lit(0)))
-    out = b.join(per_bucket, "_bucket", "inner").withColumn(seq_col, (F.col("_cnt_before") + F.col("_pos")).cast("bigint"))
+        per_part = per_part.withColumn("_tot_before", F.coalesce(F.sum("_tot").over(before), F.lit(0)))
+    out = ids.join(F.broadcast(per_part), "_pid", "inner").withColumn(seq_col, (F.col("_cnt_before") + F.col("_pos")).cast("bigint"))
     if value_col is not None:
-        out = out.withColumn(total_col, F.col("_tot_before") + F.col("_run"))
-    return out.drop("_bucket", "_pos", "_run", "_cnt", "_tot", "_cnt_before", "_tot_before")
+        run = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+        out = out.withColumn(total_col, F.col("_tot_before") + F.sum(value_col).over(run))
+    return out.drop("_id", "_pid", "_pos", "_cnt", "_tot", "_cnt_before", "_tot_before")

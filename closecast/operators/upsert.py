@@ -13,7 +13,7 @@ size is unknown.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.sources.tables import FORECAST_KEY, PRICE_KEY, STOCK_PRICES
@@ -54,9 +54,15 @@ def latest_per_key(rows: DataFrame, keys, order_cols) -> DataFrame:
     every key any batch holds, the row of the last batch holding it.  That is
     computed here in one pass, clustered by the key (not by batch), so a long
     series of batches costs one shuffle instead of one table rewrite each.
+
+    The choice is an aggregate (`max_by` on the ordering), combined map-side:
+    a key held by very many batches is reduced on every executor before its
+    rows meet, so it never lands whole in one task.  The ordering must be
+    unique per key (it is: one row per batch and key).
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_cols])
-    return rows.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
+    values = [c for c in rows.columns if c not in keys]
+    picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order_cols)).alias("_pick"))
+    return picked.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in values]).select(*rows.columns)
 
 
 def apply_batches(target: DataFrame, batches: DataFrame, run_ts, order_cols, keys=PRICE_KEY, columns=PRICE_COLUMNS) -> DataFrame:

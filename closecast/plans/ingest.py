@@ -68,7 +68,7 @@ def batch_load_summary(target: DataFrame, batches: DataFrame, batch_col: str, n_
     delta = first.join(stored, list(PRICE_KEY), "left").select(batch_col, (F.lit(1) - F.coalesce(F.col("_stored"), F.lit(0))).alias("_d"))
     per_batch_delta = delta.groupBy(batch_col).agg(F.sum("_d").alias("_delta"))
     joined = per_batch.join(per_batch_delta, batch_col, "left").withColumn("_delta", F.coalesce(F.col("_delta"), F.lit(0)))
-    seq = sequence_rows(joined, ["fetched_at", batch_col], F.to_date("fetched_at"), value_col="_delta")
+    seq = sequence_rows(joined, ["fetched_at", batch_col], value_col="_delta")
     return seq.select(
         batch_col, "seq", "rows_loaded", (F.lit(n_target) + F.col("running_total")).cast("bigint").alias("total_rows")
     )
@@ -217,7 +217,7 @@ def ingest_watched_window(spark: SparkSession, base_dir: str, as_of=WINDOW_AS_OF
     """
     store = seeded_store(spark, base_dir, "ingest-window")
     symbols = watched_symbols(parse_watchlists(read_table(spark, base_dir, "watchlists")))
-    typed = cleaning.typed_feed_quotes(read_table(spark, base_dir, "quote_feed"), cluster_by=cleaning.BATCH_CLUSTER)
+    typed = cleaning.typed_feed_quotes(cleaning.distinct_quotes(read_table(spark, base_dir, "quote_feed")), cluster_by=cleaning.BATCH_CLUSTER)
     as_of_date = F.lit(str(as_of)[:10]).cast("date")
     requested = typed.where((F.col("trade_date") >= F.date_sub(as_of_date, int(lookback_days))) & (F.col("trade_date") < as_of_date))
     requested = requested.join(symbols, "symbol", "left_semi")

@@ -22,13 +22,13 @@ def sort_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored prices numbered in order of symbol, trade_date, load_ts, close (nulls first).
 
     The position is computed without a single-task global window: rows are
-    numbered within each symbol and offset by the row counts of the symbols
-    before it (one row per symbol).
+    range-partitioned on the ordering, numbered within each partition and
+    offset by the row counts of the partitions before it.
     """
     prices = read_table(spark, base_dir, "stock_prices")
     order = [F.col("symbol").asc_nulls_first(), F.col("trade_date").asc_nulls_first(),
              F.col("load_ts").asc_nulls_first(), F.col("close").asc_nulls_first()]
-    numbered = sequence_rows(prices, order, F.col("symbol"), seq_col="position")
+    numbered = sequence_rows(prices, order, seq_col="position")
     return numbered.select("position", "trade_date", "symbol", "open", "high", "low", "close", "adj_close", "volume", "load_ts")
 
 

@@ -193,7 +193,7 @@ def test_sequence_rows_matches_global_numbering(spark):
     rnd = random.Random(7)
     rows = [(rnd.randint(0, 5), rnd.random(), rnd.randint(-3, 3)) for _ in range(300)]
     df = spark.createDataFrame(rows, "b int, x double, v int").repartition(4)
-    out = sequence_rows(df, ["b", "x"], F.col("b"), value_col="v").collect()
+    out = sequence_rows(df, ["b", "x"], value_col="v", partitions=5).collect()
     ordered = sorted(rows, key=lambda r: (r[0], r[1]))
     running = 0
     want = {}
