@@ -98,11 +98,16 @@ def closes_with_drift_forecast(spark: SparkSession, base_dir: str, as_of=AS_OF,
 def fit_gbt(spark: SparkSession, base_dir: str, as_of=AS_OF, lookback_days: int = LOOKBACK_DAYS, horizon: int = HORIZON) -> DataFrame:
     """Train the gradient-boosted tree model over all watched series.
 
-    Returns the model's description: one row per feature with its
+    The model is saved under a fresh store, replacing any previous model
+    there.  Returns the model's description: one row per feature with its
     importance, plus the number of training examples and trees.
     """
+    from closecast.plans.jobs import save_model
+    from closecast.sources.store import TableStore, work_root
+
     rows = _training(spark, base_dir, as_of, lookback_days)
     fitted = learned.fit_gbt(rows, fc.series_summary(rows), horizon)
+    save_model(TableStore(spark, work_root(spark, "gbt-model")), fitted)
     return learned.describe(spark, fitted)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from closecast.operators import cleaning
 from closecast.operators import forecast as fc
+from closecast.operators import learned
 from closecast.operators import publish as pub
 from closecast.operators import upsert
 from closecast.operators import watchlists as wl
@@ -41,6 +42,7 @@ class RunConfig:
     horizon: int = 14
     calendar: str = "daily"
     on_error: str = "skip"
+    model: str = "drift"
 
 
 @dataclass
@@ -51,16 +53,35 @@ class JobResult:
     details: dict = field(default_factory=dict)
 
 
-def forecast_batch(prices: DataFrame, symbols: DataFrame, cfg: RunConfig) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Training rows, unfit report and forecast rows of one run (lazy)."""
+def forecast_batch(prices: DataFrame, symbols: DataFrame, cfg: RunConfig, store: TableStore | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Training rows, unfit report and forecast rows of one run.
+
+    `drift` stays lazy; `gbt` trains its model here (replacing the one kept
+    in the store, when given) and predicts calendar days.
+    """
     rows = training_rows(prices, symbols, cfg.as_of, cfg.lookback_days)
     summary = fc.series_summary(rows)
-    fit = fc.fit_drift(summary)
-    pred = fc.drift_horizon(fit, cfg.horizon, cfg.calendar)
-    batch = fc.forecast_rows(pred, fc.DRIFT, cfg.horizon, cfg.run_ts)
+    if cfg.model == "drift":
+        pred = fc.drift_horizon(fc.fit_drift(summary), cfg.horizon, cfg.calendar)
+        batch = fc.forecast_rows(pred, fc.DRIFT, cfg.horizon, cfg.run_ts)
+    elif cfg.model == "gbt":
+        fitted = learned.fit_gbt(rows, summary, cfg.horizon)
+        if store is not None:
+            save_model(store, fitted)
+        pred = learned.forecast(fitted, rows, summary, cfg.horizon)
+        batch = fc.forecast_rows(pred, learned.GBT, cfg.horizon, cfg.run_ts)
+    else:
+        raise ValueError(f"unknown model {cfg.model!r}; use 'drift' or 'gbt'")
     return rows, fc.unfit_series(summary), batch
 
 
+def save_model(store: TableStore, fitted: learned.FittedGBT, name: str = "gbt") -> str:
+    """Keep the fitted tree model under the store, replacing the previous one."""
+    path = f"{store.root}/models/{name}"
+    fitted.model.write().overwrite().save(path)
+    return path
+
+
 def merge_into_history(store: TableStore, batch: DataFrame, run_ts) -> None:
     """Merge a forecast batch into the store's price_forecasts via a staged copy."""
     report = constraint_report(
@@ -80,17 +101,18 @@ def train_and_forecast_job(store: TableStore, watchlists: DataFrame, cfg: RunCon
     the run when `on_error="abort"`.
     """
     symbols = wl.watched_symbols(wl.parse_watchlists(watchlists))
-    rows, unfit, batch = forecast_batch(store.read("stock_prices"), symbols, cfg)
+    rows = training_rows(store.read("stock_prices"), symbols, cfg.as_of, cfg.lookback_days)
     key = f"unfit_series_{cfg.as_of}"
     if rows.isEmpty():
         return JobResult("skipped", "no training rows")
-    unfit_staged = store.stage(key, unfit)
+    unfit_staged = store.stage(key, fc.unfit_series(fc.series_summary(rows)))
     n_unfit = unfit_staged.count()
     if n_unfit and cfg.on_error == "abort":
         store.drop_stage(key)
         raise ConstraintViolation(f"{n_unfit} series cannot be fit; nothing was written")
     store.replace("unfit_series", unfit_staged)
     store.drop_stage(key)
+    _, _, batch = forecast_batch(store.read("stock_prices"), symbols, cfg, store)
     staged = store.stage("forecast_batch", batch)
     if staged.isEmpty():
         store.drop_stage("forecast_batch")

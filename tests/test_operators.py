@@ -232,3 +232,28 @@ def test_ingest_into_month_partitions_matches_flat_ingest(spark, tmp_path):
     b = sorted(map(tuple, monthly.read("stock_prices").drop(MONTH_COLUMN).collect()))
     assert a == b and len(a) == 4
     assert sorted(os.listdir(tmp_path / "monthly" / "stock_prices" / "partitioned" / f"{MONTH_COLUMN}=2024-03")) == march
+
+
+def test_daily_forecast_job_with_tree_model(spark, tmp_path):
+    from closecast.plans.jobs import RunConfig, train_and_forecast_job
+    from closecast.sources.store import TableStore
+
+    # Made-up prices: two symbols with 80 weekdays of smooth closes, one watchlist.
+    rows = []
+    for k, sym in enumerate(["AA", "BB"]):
+        d, n = D(2024, 1, 1), 0
+        while n < 80:
+            if d.weekday() < 5:
+                rows.append((d, sym, None, None, None, 50.0 + k + 0.1 * n, None, None, None))
+                n += 1
+            d += dt.timedelta(days=1)
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.replace("stock_prices", _prices(spark, rows))
+    watch = spark.createDataFrame([(1, "w", '["aa", "BB"]', None, None, dt.datetime(2024, 1, 1))],
+                                  "watchlist_id bigint, name string, symbols_raw string, lookback_days int, horizon_days int, updated_at timestamp_ntz")
+    cfg = RunConfig(as_of="2024-06-01", run_ts="2024-06-01 06:00:00", model="gbt")
+    result = train_and_forecast_job(store, watch, cfg)
+    assert result.status == "merged"
+    out = store.read("price_forecasts").collect()
+    assert len(out) == 28 and {r.model_name for r in out} == {"GBT"} and {r.horizon_d for r in out} == {14}
+    assert os.path.isdir(tmp_path / "store" / "models" / "gbt")
