@@ -139,10 +139,18 @@ def publish_final_job(store: TableStore, watchlists: DataFrame, run_ts) -> JobRe
     return JobResult("published")
 
 
+LAYER_TABLES = ("stock_prices", "price_forecasts", "final_prices_forecast")
+
+
+def ensure_layer_tables(store: TableStore) -> None:
+    """Create the price, forecast and final tables with their schemas when absent."""
+    for t in LAYER_TABLES:
+        store.ensure(t)
+
+
 def daily_run(store: TableStore, feed: DataFrame, watchlists: DataFrame, cfg: RunConfig) -> JobResult:
     """Ingest landed quotes, forecast watched symbols, then publish; restartable."""
-    for t in ("stock_prices", "price_forecasts"):
-        store.ensure(t)
+    ensure_layer_tables(store)
     run = f"daily-{cfg.run_ts.replace(' ', 'T').replace(':', '')}"
     if not store.marker(f"{run}-ingest"):
         ingest.ingest_batches(store, cleaning.clean_quote_batches(feed), cfg.run_ts, "fetch_id", report=True)

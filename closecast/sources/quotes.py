@@ -23,7 +23,9 @@ def read_landed_quotes(spark: SparkSession, path: str, fmt: str = "parquet", opt
     """Landed long quotes in Parquet, CSV or JSON, read with the declared schema."""
     reader = spark.read.format(fmt).schema(QUOTE_FEED)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        # Raw texts reach the cleaning chain unchanged, surrounding spaces included.
+        reader = (reader.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+                  .option("ignoreTrailingWhiteSpace", "false"))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load(path)

@@ -257,3 +257,37 @@ def test_daily_forecast_job_with_tree_model(spark, tmp_path):
     out = store.read("price_forecasts").collect()
     assert len(out) == 28 and {r.model_name for r in out} == {"GBT"} and {r.horizon_d for r in out} == {14}
     assert os.path.isdir(tmp_path / "store" / "models" / "gbt")
+
+
+def test_landed_quotes_in_csv_and_json_read_like_parquet(spark, tmp_path):
+    from closecast.sources.quotes import read_landed_quotes
+
+    at = dt.datetime(2024, 3, 1, 22)
+    # Made-up landed quotes with text measures, including junk values.
+    rows = [(1, 7, at, "2024-02-01 00:00:00-05:00", " k3vd", "1", "2", "0.5", "1.5", None, "10"),
+            (2, 7, at, "not-a-date", "Q7RT", "n/a", "", "-", "$1", "1,2", "1.5")]
+    df = spark.createDataFrame(rows, QUOTE_FEED)
+    df.write.parquet(str(tmp_path / "p"))
+    (df.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(str(tmp_path / "c")))
+    df.write.json(str(tmp_path / "j"))
+    want = sorted(map(tuple, read_landed_quotes(spark, str(tmp_path / "p")).collect()))
+    got_json = sorted(map(tuple, read_landed_quotes(spark, str(tmp_path / "j"), "json").collect()))
+    assert got_json == want
+    # CSV cannot tell an empty text from a missing one; everything else round-trips.
+    got_csv = sorted(map(tuple, read_landed_quotes(spark, str(tmp_path / "c"), "csv").collect()))
+    assert [r[:6] for r in got_csv] == [r[:6] for r in want]
+    cleaned = cleaning.clean_quote_batches(read_landed_quotes(spark, str(tmp_path / "j"), "json")).collect()
+    assert [(r.symbol, r.trade_date, r.close) for r in cleaned] == [("K3VD", D(2024, 2, 1), 1.5)]
+
+
+def test_layer_tables_are_created_once(spark, tmp_path):
+    from closecast.plans.jobs import LAYER_TABLES, ensure_layer_tables
+    from closecast.sources.store import TableStore
+
+    store = TableStore(spark, str(tmp_path / "s"))
+    ensure_layer_tables(store)
+    first = {t: store.location(t) for t in LAYER_TABLES}
+    ensure_layer_tables(store)
+    assert {t: store.location(t) for t in LAYER_TABLES} == first
+    assert all(store.read(t).count() == 0 for t in LAYER_TABLES)
