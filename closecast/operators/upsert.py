@@ -123,3 +123,16 @@ def merge_forecasts(target: DataFrame, batch: DataFrame, run_ts, keys=FORECAST_K
         F.when(hit, F.col("_b_h")).otherwise(F.col("horizon_d")).alias("horizon_d"),
         F.when(hit, _ts(run_ts)).otherwise(F.col("load_ts")).alias("load_ts"),
     ).select("symbol", "ts", "predicted_close", "model_name", "trained_at", "horizon_d", "load_ts")
+
+
+def merge_touched_months(target: DataFrame, batch: DataFrame, run_ts, month_col: str = "ts_month", keys=FORECAST_KEY) -> DataFrame:
+    """New contents of the forecast months a batch touches, for a month-partitioned history.
+
+    The result holds, for every month of the batch's forecast dates, the
+    merged rows of that month (other months are absent, so a dynamic
+    partition overwrite leaves their files alone).
+    """
+    months = batch.select(month_of("ts").alias(month_col)).distinct()
+    touched = target.join(months, month_col, "left_semi").drop(month_col)
+    merged = merge_forecasts(touched, batch, run_ts, keys)
+    return merged.withColumn(month_col, month_of("ts"))

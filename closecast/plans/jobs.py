@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from closecast.operators import cleaning
 from closecast.operators import forecast as fc
@@ -29,6 +30,10 @@ from closecast.sources.store import TableStore
 from closecast.sources.tables import FINAL_PRICES, FORECAST_KEY, FORECAST_REQUIRED, PRICE_FORECASTS, read_table
 
 FORECAST_COLUMNS = [f.name for f in PRICE_FORECASTS.fields]
+
+# Partition column of a month-partitioned forecast history (yyyy-MM of ts).
+FORECAST_MONTH = "ts_month"
+MONTHLY_FORECASTS = T.StructType(PRICE_FORECASTS.fields + [T.StructField(FORECAST_MONTH, T.StringType(), True)])
 FINAL_COLUMNS = [f.name for f in FINAL_PRICES.fields]
 
 
@@ -89,6 +94,11 @@ def merge_into_history(store: TableStore, batch: DataFrame, run_ts) -> None:
         not_null=FORECAST_REQUIRED, key=FORECAST_KEY, ranges={"horizon_d": (1, 99999)},
     )
     assert_clean(report, "forecast batch")
+    if store.partitions("price_forecasts") == [FORECAST_MONTH]:
+        # Month-partitioned history: rewrite only the forecast months the batch touches.
+        monthly = store.read("price_forecasts", schema=MONTHLY_FORECASTS)
+        store.replace_partitions("price_forecasts", upsert.merge_touched_months(monthly, batch, run_ts, FORECAST_MONTH), FORECAST_MONTH)
+        return
     merged = upsert.merge_forecasts(store.read("price_forecasts"), batch, run_ts)
     store.replace("price_forecasts", merged.select(*FORECAST_COLUMNS))
 

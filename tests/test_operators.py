@@ -291,3 +291,33 @@ def test_layer_tables_are_created_once(spark, tmp_path):
     ensure_layer_tables(store)
     assert {t: store.location(t) for t in LAYER_TABLES} == first
     assert all(store.read(t).count() == 0 for t in LAYER_TABLES)
+
+
+def test_merge_into_month_partitioned_history_matches_flat(spark, tmp_path):
+    from closecast.operators.upsert import month_of
+    from closecast.plans.jobs import FORECAST_MONTH, merge_into_history
+    from closecast.sources.store import TableStore
+
+    schema = "symbol string, ts date, predicted_close double, model_name string, trained_at timestamp_ntz, horizon_d int, load_ts timestamp_ntz"
+    t0 = dt.datetime(2024, 11, 1, 6)
+    history = spark.createDataFrame([
+        ("A", D(2024, 11, 20), 1.0, "DRIFT", t0, 14, t0),
+        ("A", D(2024, 12, 2), 2.0, "DRIFT", t0, 14, t0),
+        ("A", D(2024, 12, 2), 3.0, "GBT", t0, 14, t0),
+    ], schema)
+    batch = spark.createDataFrame([
+        ("A", D(2024, 12, 2), 5.0, "DRIFT", dt.datetime(2024, 12, 1, 6), 14),
+        ("A", D(2025, 1, 3), 6.0, "DRIFT", dt.datetime(2024, 12, 1, 6), 14),
+    ], "symbol string, ts date, predicted_close double, model_name string, trained_at timestamp_ntz, horizon_d int")
+    flat = TableStore(spark, str(tmp_path / "flat"))
+    flat.replace("price_forecasts", history)
+    merge_into_history(flat, batch, "2024-12-01 06:00:00")
+    monthly = TableStore(spark, str(tmp_path / "monthly"))
+    monthly.partition_table("price_forecasts", history.withColumn(FORECAST_MONTH, month_of("ts")), FORECAST_MONTH)
+    november = tmp_path / "monthly" / "price_forecasts" / "partitioned" / f"{FORECAST_MONTH}=2024-11"
+    before = sorted(os.listdir(november))
+    merge_into_history(monthly, batch, "2024-12-01 06:00:00")
+    a = sorted(map(tuple, flat.read("price_forecasts").collect()))
+    b = sorted(map(tuple, monthly.read("price_forecasts").drop(FORECAST_MONTH).collect()))
+    assert a == b and len(a) == 4
+    assert sorted(os.listdir(november)) == before
