@@ -38,7 +38,7 @@ REJECT_REASONS = ("bad_date", "no_symbol", "no_close", "duplicate")
 BATCH_CLUSTER = ("fetch_id", "symbol")
 
 
-def typed_feed_quotes(feed: DataFrame, cluster_by: tuple[str, ...] = ()) -> DataFrame:
+def typed_feed_quotes(feed: DataFrame, cluster_by: tuple[str, ...] = (), keep_raw: bool = False) -> DataFrame:
     """Parse the raw texts of long quotes into typed columns.
 
     Adds `trade_date`, normalized `symbol`, double measures, bigint `volume`
@@ -49,6 +49,7 @@ def typed_feed_quotes(feed: DataFrame, cluster_by: tuple[str, ...] = ()) -> Data
     (the normalized `symbol` may be one of them) and the parsing runs after
     the exchange: the shuffle a later window or aggregate needs anyway also
     spreads the parsing over every task, however few files the scan has.
+    With `keep_raw`, the raw measure texts are carried as `raw_<name>`.
     """
     others = [c for c in feed.columns if c not in (*MEASURES, "volume", "ts", "symbol")]
     base = feed.select(
@@ -61,10 +62,12 @@ def typed_feed_quotes(feed: DataFrame, cluster_by: tuple[str, ...] = ()) -> Data
     )
     if cluster_by:
         base = base.repartition(*cluster_by)
+    raw = [F.col(m).alias(f"raw_{m}") for m in (*MEASURES, "volume")] if keep_raw else []
     return base.select(
         *others,
         "raw_ts",
         "raw_symbol",
+        *raw,
         parse_trade_date("raw_ts").alias("trade_date"),
         "symbol",
         *[parse_price(m).alias(m) for m in MEASURES],
@@ -127,13 +130,16 @@ def clean_quote_batches(feed: DataFrame) -> DataFrame:
 def rejected_quotes(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Every landed quote_id the cleaning chain does not keep, with its reason.
 
-    A quote delivered twice is one row.  With `keep_raw` the raw texts of the
-    rejected row are carried along for the quarantine table.
+    A quote delivered twice is one row.  With `keep_raw` the rejected row's
+    landed columns (raw texts) are carried along for the quarantine table.
     """
-    classified = classify_quotes(typed_feed_quotes(distinct_quotes(feed), cluster_by=BATCH_CLUSTER), "fetch_id", "quote_id")
-    raw = ["fetched_at", F.col("raw_ts").alias("ts"), F.col("raw_symbol").alias("symbol")] if keep_raw else []
-    rejects = classified.where(F.col("reason").isNotNull())
-    return rejects.select("quote_id", "fetch_id", "reason", *raw)
+    typed = typed_feed_quotes(distinct_quotes(feed), cluster_by=BATCH_CLUSTER, keep_raw=keep_raw)
+    rejects = classify_quotes(typed, "fetch_id", "quote_id").where(F.col("reason").isNotNull())
+    if not keep_raw:
+        return rejects.select("quote_id", "fetch_id", "reason")
+    raw = [F.col(f"raw_{m}").alias(m) for m in (*MEASURES, "volume")]
+    return rejects.select("quote_id", "fetch_id", "reason", "fetched_at",
+                          F.col("raw_ts").alias("ts"), F.col("raw_symbol").alias("symbol"), *raw)
 
 
 def drop_incomplete(typed: DataFrame) -> DataFrame:

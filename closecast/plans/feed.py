@@ -9,7 +9,8 @@ from closecast.functions import normalize_symbol, parse_trade_date
 from closecast.operators import cleaning
 from closecast.plans import sqlparts as _q
 from closecast.sources import quotes as quote_source
-from closecast.sources.tables import read_table, spread_scan
+from closecast.sources.store import TableStore, work_root
+from closecast.sources.tables import read_table, spread_scan, table_path
 
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,9 +69,25 @@ def scan_quotes(spark: SparkSession, base_dir: str, symbols: list[str] | None =
     return quote_source.scan_quotes(_feed(spark, base_dir), SCAN_SYMBOLS if symbols is None else symbols, start, end)
 
 
+def quarantine_rejects(store: TableStore, feed: DataFrame) -> DataFrame:
+    """Write every rejected quote, with its raw landed texts, to the store's quarantine.
+
+    The quarantine sits next to the stored price table; it is replaced
+    through a staged copy.
+    """
+    store.replace("rejected_quotes", cleaning.rejected_quotes(feed, keep_raw=True))
+    return store.read("rejected_quotes", schema=None)
+
+
 def rejected_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every quote the cleaning chain does not keep, with the first reason."""
-    return cleaning.rejected_quotes(_feed(spark, base_dir))
+    """Every quote the cleaning chain does not keep, with the first reason.
+
+    Runs the quarantine job against a fresh store seeded with the stored
+    prices and returns the quarantined (quote_id, fetch_id, reason).
+    """
+    store = TableStore(spark, work_root(spark, "quarantine"))
+    store.seed("stock_prices", table_path(base_dir, "stock_prices"))
+    return quarantine_rejects(store, _feed(spark, base_dir)).select("quote_id", "fetch_id", "reason")
 
 
 def quote_revisions(spark: SparkSession, base_dir: str) -> DataFrame:

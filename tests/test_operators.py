@@ -321,3 +321,19 @@ def test_merge_into_month_partitioned_history_matches_flat(spark, tmp_path):
     b = sorted(map(tuple, monthly.read("price_forecasts").drop(FORECAST_MONTH).collect()))
     assert a == b and len(a) == 4
     assert sorted(os.listdir(november)) == before
+
+
+def test_quarantine_keeps_raw_texts(spark, tmp_path):
+    from closecast.plans.feed import quarantine_rejects
+    from closecast.sources.store import TableStore
+
+    at = dt.datetime(2024, 3, 1, 22)
+    # Made-up feed rows with junk texts that must reach the quarantine unchanged.
+    rows = [(1, 7, at, "2024-02-01", " k3vd", "1", "2", "0.5", "1.5", None, "10"),
+            (2, 7, at, "#VALUE!", "Q7RT", "n/a", "", "-", "$1", "1,2", "1.5"),
+            (3, 7, at, "2024-02-01", "\t", "1", "1", "1", "1", "1", "1")]
+    feed = spark.createDataFrame(rows, QUOTE_FEED)
+    out = {r.quote_id: r for r in quarantine_rejects(TableStore(spark, str(tmp_path / "q")), feed).collect()}
+    assert set(out) == {2, 3}
+    assert (out[2].reason, out[2].ts, out[2].close, out[2].adj_close, out[2].volume) == ("bad_date", "#VALUE!", "$1", "1,2", "1.5")
+    assert (out[3].reason, out[3].symbol) == ("no_symbol", "\t")
