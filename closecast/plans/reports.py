@@ -32,6 +32,24 @@ def sort_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return numbered.select("position", "trade_date", "symbol", "open", "high", "low", "close", "adj_close", "volume", "load_ts")
 
 
+def price_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekdays inside each symbol's stored history that have no stored price.
+
+    One row per symbol and missing Monday-to-Friday date strictly between the
+    symbol's first and last stored dates (exchange holidays are not known, so
+    they show up as gaps).  It tells a refetch what to request.  Each
+    symbol's calendar is expanded only between its own end points, so the
+    work grows with the stored span, and the anti-join runs on (symbol, date).
+    """
+    prices = read_table(spark, base_dir, "stock_prices").select("symbol", "trade_date").where(F.col("trade_date").isNotNull())
+    span = prices.groupBy("symbol").agg(F.min("trade_date").alias("_first"), F.max("trade_date").alias("_last"))
+    days = span.where(F.datediff("_last", "_first") > 1).select(
+        "symbol", F.explode(F.sequence(F.date_add("_first", 1), F.date_sub("_last", 1))).alias("trade_date")
+    )
+    weekdays = days.where(F.weekday("trade_date") < 5)
+    return weekdays.join(prices.distinct(), ["symbol", "trade_date"], "left_anti")
+
+
 def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
     return wl.parse_watchlists(read_table(spark, base_dir, "watchlists"))
 
@@ -176,3 +194,13 @@ LATEST_FORECAST_RUN_SQL = """
 SELECT * FROM price_forecasts f
 WHERE trained_at = (SELECT max(trained_at) FROM price_forecasts g WHERE g.symbol = f.symbol AND g.model_name = f.model_name)
 """
+
+PRICE_GAPS_SQL = """
+WITH s AS (SELECT symbol, min(trade_date) AS first_d, max(trade_date) AS last_d FROM stock_prices
+           WHERE trade_date IS NOT NULL GROUP BY symbol),
+d AS (SELECT symbol, CAST(g AS DATE) AS trade_date FROM s,
+      generate_series(s.first_d + 1, s.last_d - 1, INTERVAL 1 DAY) t(g) WHERE s.last_d - s.first_d > 1)
+SELECT symbol, trade_date FROM d
+WHERE isodow(trade_date) <= 5
+  AND NOT EXISTS (SELECT 1 FROM stock_prices p WHERE p.symbol = d.symbol AND p.trade_date = d.trade_date)
+"""

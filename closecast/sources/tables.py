@@ -1,7 +1,7 @@
 """Declared schemas of the landed and stored tables, and typed readers.
 
 Tables are read with their declared schema, never inferred, so a file that
-drifts from the contract fails loudly instead of changing types downstream.
+drifts from its declared layout fails loudly instead of changing types downstream.
 """
 
 from __future__ import annotations

@@ -11,6 +11,7 @@ from tests.conftest import assert_same_rows, data_root, duck_for, rows_of_duck,
 
 CASES = {
     "lookback_prices": (reports.lookback_prices, reports.LOOKBACK_PRICES_SQL),
+    "price_gaps": (reports.price_gaps, reports.PRICE_GAPS_SQL),
     "sort_prices": (reports.sort_prices, reports.SORT_PRICES_SQL),
     "parse_watchlists": (reports.parse_watchlists, reports.PARSE_WATCHLISTS_SQL),
     "watchlist_members": (reports.watchlist_members, reports.WATCHLIST_MEMBERS_SQL),
