@@ -25,7 +25,11 @@ def valid_stamp(c: Column | str) -> Column:
 
 
 def parse_trade_date(c: Column | str) -> Column:
-    """Trade date written at the start of a stamp, or null when the stamp is invalid."""
+    """Trade date written at the start of a stamp, or null when the stamp is invalid.
+
+    Year 0000 is not a calendar year of any quote (and has no date value in
+    most clients), so it is invalid like month 00 or 30 February.
+    """
     s = _as_col(c).cast("string")
     day = F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd")
-    return F.when(s.rlike(STAMP_PATTERN), day)
+    return F.when(s.rlike(STAMP_PATTERN) & (F.substring(s, 1, 4) != F.lit("0000")), day)

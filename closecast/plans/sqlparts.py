@@ -28,7 +28,8 @@ def norm(x: str) -> str:
 
 def trade_date(x: str) -> str:
     """Date written at the start of a valid stamp, else null."""
-    return f"(CASE WHEN regexp_full_match({x}, '{STAMP_RE}') THEN CAST(try_strptime(substr({x}, 1, 10), '%Y-%m-%d') AS DATE) END)"
+    return (f"(CASE WHEN regexp_full_match({x}, '{STAMP_RE}') AND substr({x}, 1, 4) <> '0000' "
+            f"THEN CAST(try_strptime(substr({x}, 1, 10), '%Y-%m-%d') AS DATE) END)")
 
 
 def price(x: str) -> str:

@@ -337,3 +337,10 @@ def test_quarantine_keeps_raw_texts(spark, tmp_path):
     assert set(out) == {2, 3}
     assert (out[2].reason, out[2].ts, out[2].close, out[2].adj_close, out[2].volume) == ("bad_date", "#VALUE!", "$1", "1,2", "1.5")
     assert (out[3].reason, out[3].symbol) == ("no_symbol", "\t")
+
+
+def test_year_zero_is_not_a_trade_date(spark):
+    from closecast.functions import parse_trade_date
+
+    df = spark.createDataFrame([("0000-01-01",), ("0001-01-01",), ("0000-00-00",)], "v string")
+    assert [r.d for r in df.select(parse_trade_date("v").alias("d")).collect()] == [None, D(1, 1, 1), None]
