@@ -148,6 +148,50 @@ def clean_download_batches(typed: DataFrame) -> DataFrame:
     return cleaning.clean_batches(typed, "download_id", "row_no", carry=("fetched_at",))
 
 
+def ingest_prices(store: TableStore, quotes: DataFrame, run_ts, layout: str = "long", mode: str = "upsert",
+                  symbols: list[str] | None = None, window: tuple | None = None) -> LoadResult:
+    """Landed quotes into the store's stock_prices: the ingest job in one call.
+
+    `layout` is "long" (the quote feed: one row per symbol and stamp), "wide"
+    (flat `<t>_<field>` columns per ticker) or "nested" (one struct per
+    ticker); wide and nested layouts need the requested `symbols`.  With
+    `symbols` and/or `window` = (first_date, end_date) on a long feed, only
+    those rows are requested before cleaning, as a download would return
+    them.  `mode="upsert"` replaces stored rows by key and keeps the rest;
+    `mode="replace"` rebuilds the table from the batches alone (an empty
+    result keeps the old table).
+    """
+    if layout == "long":
+        typed = cleaning.typed_feed_quotes(cleaning.distinct_quotes(quotes), cluster_by=cleaning.BATCH_CLUSTER)
+        if window is not None:
+            lo, hi = (F.lit(str(x)[:10]).cast("date") for x in window)
+            typed = typed.where((F.col("trade_date") >= lo) & (F.col("trade_date") < hi))
+        if symbols is not None:
+            wanted = [s.strip().upper() for s in symbols if s and s.strip()]
+            typed = typed.where(F.col("symbol").isin(wanted))
+        cleaned = cleaning.clean_batches(typed, "fetch_id", "quote_id", carry=("fetched_at",))
+        batch_col = "fetch_id"
+    elif layout in ("wide", "nested"):
+        if not symbols:
+            raise ValueError(f"a {layout} download needs the requested symbols")
+        typed = typed_wide_rows(quotes, symbols) if layout == "wide" else typed_nested_rows(quotes, symbols)
+        cleaned = clean_download_batches(typed)
+        batch_col = "download_id"
+    else:
+        raise ValueError(f"unknown layout {layout!r}; use 'long', 'wide' or 'nested'")
+    if mode == "upsert":
+        return ingest_batches(store, cleaned, run_ts, batch_col)
+    if mode != "replace":
+        raise ValueError(f"unknown mode {mode!r}; use 'upsert' or 'replace'")
+    winners = upsert.latest_per_key(cleaned, PRICE_KEY, ["fetched_at", batch_col])
+    staged = store.stage("snapshot", winners.select(*BATCH_VALUES, F.lit(run_ts).cast("timestamp_ntz").alias("load_ts")))
+    n = staged.count()
+    if n:
+        store.replace("stock_prices", staged)
+    store.drop_stage("snapshot")
+    return LoadResult("replaced" if n else "empty", 0, n, n if n else store.read("stock_prices").count())
+
+
 # -- registered jobs ------------------------------------------------------------------------
 
 def ingest_quote_feed(spark: SparkSession, base_dir: str, run_ts=RUN_TS) -> DataFrame:

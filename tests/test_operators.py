@@ -344,3 +344,31 @@ def test_year_zero_is_not_a_trade_date(spark):
 
     df = spark.createDataFrame([("0000-01-01",), ("0001-01-01",), ("0000-00-00",)], "v string")
     assert [r.d for r in df.select(parse_trade_date("v").alias("d")).collect()] == [None, D(1, 1, 1), None]
+
+
+def test_ingest_prices_modes_and_layouts(spark, tmp_path):
+    from closecast.plans.ingest import ingest_prices
+    from closecast.sources.store import TableStore
+
+    at = dt.datetime(2024, 3, 1, 22)
+    # Made-up landed quotes for two symbols over three days.
+    feed = spark.createDataFrame([
+        (1, 7, at, "2024-02-01", "AA", None, None, None, "1.0", None, "5"),
+        (2, 7, at, "2024-02-02", "AA", None, None, None, "2.0", None, "5"),
+        (3, 7, at, "2024-02-02", "BB", None, None, None, "3.0", None, "5"),
+    ], QUOTE_FEED)
+    old = dt.datetime(2024, 1, 1)
+    stored = _prices(spark, [(D(2024, 1, 5), "CC", None, None, None, 9.0, None, None, old)])
+    store = TableStore(spark, str(tmp_path / "u"))
+    store.replace("stock_prices", stored)
+    res = ingest_prices(store, feed, RUN, symbols=["aa"], window=("2024-02-02", "2024-03-01"))
+    assert res.rows_loaded == 1
+    assert sorted((r.symbol, r.trade_date.day) for r in store.read("stock_prices").collect()) == [("AA", 2), ("CC", 5)]
+    res = ingest_prices(store, feed, RUN, mode="replace")
+    assert sorted((r.symbol, r.trade_date.day) for r in store.read("stock_prices").collect()) == [("AA", 1), ("AA", 2), ("BB", 2)]
+    wide = spark.createDataFrame([(1, 1, at, "2024-02-05", "4.0")], "download_id bigint, row_no int, fetched_at timestamp_ntz, ts string, aa_close string")
+    ingest_prices(store, wide, RUN, layout="wide", symbols=["AA"])
+    got = {(r.symbol, r.trade_date.day): r.adj_close for r in store.read("stock_prices").collect()}
+    assert got[("AA", 5)] == 4.0 and len(got) == 4
+    with pytest.raises(ValueError):
+        ingest_prices(store, wide, RUN, layout="wide")
