@@ -31,8 +31,10 @@ def py_volume(s):
     if s is None or not DECIMAL.fullmatch(s):
         return None
     m = re.search(r"[eE]([+-]?\d+)$", s)
-    if m and abs(int(m.group(1))) >= 2**63:
-        return None
+    mantissa_zero = not any(ch in "123456789" for ch in re.split(r"[eE]", s)[0])
+    if m and abs(int(m.group(1))) >= 10**17:
+        # A huge exponent: zero stays zero, anything else is out of range or fractional.
+        return 0 if mantissa_zero and abs(int(m.group(1))) < 2**63 else None
     sign, digits, exponent = Decimal(s).as_tuple()
     if not any(digits):
         return 0
