@@ -54,11 +54,12 @@ def origin_features(rows: DataFrame, series_col: str = "symbol", date_col: str =
     w = Window.partitionBy(series_col).orderBy(date_col)
     c = F.col(value_col)
     cols = {}
+    # Ratios use try_divide: a zero close gives a null feature, never an error.
     for k in LAGS:
-        cols[f"ret_{k}"] = c / F.lag(c, k).over(w) - 1
+        cols[f"ret_{k}"] = F.try_divide(c, F.lag(c, k).over(w)) - 1
     for k in MEANS:
-        cols[f"dev_{k}"] = c / F.avg(c).over(w.rowsBetween(-(k - 1), 0)) - 1
-    daily = c / F.lag(c, 1).over(w) - 1
+        cols[f"dev_{k}"] = F.try_divide(c, F.avg(c).over(w.rowsBetween(-(k - 1), 0))) - 1
+    daily = F.try_divide(c, F.lag(c, 1).over(w)) - 1
     out = rows.select(series_col, date_col, value_col).withColumn("_daily", daily)
     for name, expr in cols.items():
         out = out.withColumn(name, expr)
@@ -66,7 +67,7 @@ def origin_features(rows: DataFrame, series_col: str = "symbol", date_col: str =
     out = out.withColumn("_n", F.row_number().over(w))
     complete = F.col("_n") >= MIN_HISTORY
     for name in list(cols) + ["vol_10"]:
-        out = out.withColumn(name, F.when(complete & ~F.isnan(F.col(name)), F.col(name)))
+        out = out.withColumn(name, F.when(complete & ~F.isnan(F.col(name)) & (F.abs(F.col(name)) != F.lit(float("inf"))), F.col(name)))
     return out.withColumn("origin_weekday", F.weekday(date_col).cast("double")).drop("_daily", "_n")
 
 
@@ -87,7 +88,7 @@ def training_examples(rows: DataFrame, max_step: int, series_col: str = "symbol"
     stepped = stepped.withColumn("_target_date", F.date_add("trade_date", F.col("step")))
     targets = rows.select(series_col, F.col("trade_date").alias("_target_date"), F.col("close").alias("_target_close"))
     ex = stepped.join(targets, [series_col, "_target_date"], "inner")
-    ex = ex.withColumn("label", F.col("_target_close") / F.col("close") - 1)
+    ex = ex.withColumn("label", F.try_divide(F.col("_target_close"), F.col("close")) - 1)
     ex = ex.withColumn("target_weekday", F.weekday("_target_date").cast("double"))
     return ex.withColumn("step", F.col("step").cast("double")).where(~F.isnan("label") & F.col("label").isNotNull())
 
