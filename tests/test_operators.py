@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 import pytest
@@ -372,3 +373,19 @@ def test_ingest_prices_modes_and_layouts(spark, tmp_path):
     assert got[("AA", 5)] == 4.0 and len(got) == 4
     with pytest.raises(ValueError):
         ingest_prices(store, wide, RUN, layout="wide")
+
+
+def test_tree_model_tolerates_zero_closes(spark):
+    from closecast.operators import learned
+
+    # Made-up series: one with two zero closes, one smooth, 70 days each.
+    rows = []
+    for n in range(70):
+        day = D(2024, 1, 1) + dt.timedelta(days=n)
+        rows.append(("Z", day, 0.0 if n in (30, 31) else 10.0 + n * 0.1))
+        rows.append(("Y", day, 20.0 + n * 0.05))
+    df = spark.createDataFrame(rows, "symbol string, trade_date date, close double")
+    summary = forecast.series_summary(df)
+    fitted = learned.fit_gbt(df, summary, 14)
+    out = learned.forecast(fitted, df, summary, 14).collect()
+    assert len(out) == 28 and all(math.isfinite(r.forecast) for r in out)
