@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from closecast.sources.store import work_root
 
@@ -36,3 +40,32 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of `docs` whose doc_id is not among `ids.doc_id`; rows without an id stay."""
     gone = ids.select(F.col("doc_id").alias("_gone"))
     return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+
+
+#: Documents whose results are handed back to Spark at once.
+ROWS = 256
+
+
+def map_texts(
+    docs: DataFrame,
+    start: Callable[[], Callable[[list], Iterable[tuple]]],
+    schema: pa.Schema,
+    columns: tuple[str, ...] = ("doc_id", "text"),
+) -> DataFrame:
+    """Apply a function to small lists of rows of `columns`, in Arrow batches.
+
+    `start()` runs once in each task and returns the function, which may keep
+    what it has learned from earlier rows; it takes one list for each column and
+    yields tuples laid out as `schema`.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = start()
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                rows = list(work(*(c.to_pylist() for c in part.columns)))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), schema.types)], schema=schema)
+
+    return docs.select(*columns).mapInArrow(run, from_arrow_schema(schema))
