@@ -54,8 +54,8 @@ def _runs(words: np.ndarray, length: int) -> np.ndarray:
 
 def _chosen(hashes: np.ndarray, window: int) -> np.ndarray:
     """Positions that hold the least hash of some `window` in a row."""
-    if len(hashes) <= window:
-        return np.array([hashes.argmin()]) if len(hashes) else np.empty(0, int)
+    if len(hashes) < window:
+        return np.arange(0)
     views = np.lib.stride_tricks.sliding_window_view(hashes, window)
     return np.unique(views.argmin(axis=1) + np.arange(len(views)))
 
@@ -68,6 +68,26 @@ def _paragraph_words(text: str | None, hashes: _Hashes) -> Iterator[tuple[int, n
             yield k, np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
 
 
+def _signatures(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A digest and the band hashes of each paragraph, which lie one after another in `words`."""
+    place = np.arange(len(words)) - np.repeat(starts, sizes)
+    digests = np.add.reduceat(_mixed(words ^ _mixed(place.astype(np.uint64) + FACTOR)), starts)
+    shingles = np.append(_runs(words, SHINGLE), np.uint64(0))
+    cuts = np.column_stack([starts, starts + sizes - SHINGLE + 1]).ravel()
+    least = np.stack([np.minimum.reduceat(_mixed(shingles * s), cuts)[::2] for s in SEEDS], axis=1).reshape(-1, BANDS, BAND_ROWS)
+    return _mixed(digests), _mixed((least * SEEDS[:BAND_ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+
+
+def _stretches(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Digest, paragraph and first word of the chosen stretches that lie within one paragraph."""
+    runs = _runs(words, STRETCH)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    within = owner[: len(runs)] == owner[len(words) - len(runs) :]
+    at = _chosen(np.where(within, runs, np.uint64(2**64 - 1)), STRETCH)
+    at = at[within[at]]
+    return runs[at], owner[at], at - starts[owner[at]]
+
+
 def find_units(docs: DataFrame) -> DataFrame:
     """(doc_id, paragraph, start, n_words, digest, bands) of paragraphs and of chosen stretches, which have no bands."""
 
@@ -77,15 +97,16 @@ def find_units(docs: DataFrame) -> DataFrame:
         def work(ids: list, texts: list) -> Iterator[tuple]:
             if len(hashes) > REMEMBERED:
                 hashes.clear()
-            for i, text in zip(ids, texts):
-                for k, words in _paragraph_words(text, hashes):
-                    least = np.array([(_mixed(_runs(words, SHINGLE) * s)).min() for s in SEEDS]).reshape(BANDS, BAND_ROWS)
-                    bands = _mixed((least * SEEDS[:BAND_ROWS]).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-                    whole = _runs(words, len(words)).view(np.int64)[0]
-                    yield i, k, 0, len(words), whole, bands.view(np.int64)
-                    runs = _runs(words, STRETCH)
-                    for at in _chosen(runs, STRETCH):
-                        yield i, k, at, STRETCH, runs.view(np.int64)[at], None
+            found = [(i, k, words) for i, text in zip(ids, texts) for k, words in _paragraph_words(text, hashes)]
+            if not found:
+                return
+            sizes = np.array([len(w) for _, _, w in found])
+            words, starts = np.concatenate([w for _, _, w in found]), np.cumsum(sizes) - sizes
+            digests, bands = _signatures(words, starts, sizes)
+            for (i, k, own), digest, band in zip(found, digests.view(np.int64).tolist(), bands.view(np.int64)):
+                yield i, k, 0, len(own), digest, band
+            for digest, at, first in zip(*(x.tolist() for x in _stretches(words, starts, sizes))):
+                yield found[at][0], found[at][1], first, STRETCH, digest - (digest >> 63 << 64), None
 
         return work
 

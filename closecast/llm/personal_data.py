@@ -141,7 +141,7 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     first = F.slice("named", 1, F.size(F.filter("kinds", lambda k: k.isin(*base))))
     return found.withColumn("named", named).select(
         "doc_id",
-        *(F.size(F.filter("kinds", lambda k, kind=kind: k == kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        *((F.size("kinds") - F.size(F.array_remove("kinds", kind))).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(F.array_join(first, ","), 256).alias("base_sha256"),
         F.array_join("named", ",").alias("spans"),
     )
