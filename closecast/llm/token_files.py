@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
-import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from closecast.llm.tables import corpus_table, map_texts
 from closecast.sources.store import work_root
@@ -20,40 +21,47 @@ from closecast.sources.store import work_root
 #: Distinct words that a task remembers with their ids.
 REMEMBERED = 600_000
 
-#: What the tokenizer keeps apart in lower-case ASCII words.
-ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+
+class WordIds(dict):
+    """Packed ids of words without white space, each encoded when it is first asked for.
+
+    Goes through the tokenizer's own steps, and remembers what its model makes of
+    each piece, so that a word costs little more with another comma behind it.
+    """
+
+    def __init__(self, tokenizer):
+        self.normalize = tokenizer.normalizer.normalize_str
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.model = tokenizer.model
+        self.pieces: dict[str, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        self[word] = ids = b"".join([self.pieces.get(p) or self.piece(p) for p, _ in self.split(self.normalize(word.decode()))])
+        return ids
+
+    def piece(self, piece: str) -> bytes:
+        self.pieces[piece] = ids = struct.pack(f"<{len(t := self.model.tokenize(piece))}I", *(x.id for x in t))
+        return ids
+
+    def trim(self) -> None:
+        for seen in (self, self.pieces):
+            if len(seen) > REMEMBERED:
+                seen.clear()
 
 
 @functools.cache
 def word_encoder(tokenizer_path: str):
-    """A function from a list of texts to their ids as packed little-endian 32-bit integers.
+    """A function from a UTF-8 text to its ids as packed little-endian 32-bit integers.
 
     The tokenizer drops white space and never joins what stands on both sides of
-    it, so each distinct word is encoded once and its ids are remembered.  ASCII
-    words are first taken apart as the tokenizer does, so that a word costs
-    nothing more with another comma behind it.  A Python worker keeps the
+    it, so each distinct word is encoded once.  A Python worker keeps the
     function, and the words it knows, from task to task.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    known = WordIds(Tokenizer.from_file(tokenizer_path))
 
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
-    known: dict[bytes, bytes] = {}
-    known_parts: dict[str, bytes] = {}
-
-    def encode(texts: list[bytes | None]) -> list[bytes]:
-        for seen in (known, known_parts):
-            if len(seen) > REMEMBERED:
-                seen.clear()
-        words = [(t or b"").split() for t in texts]
-        new = {w: ASCII_PARTS.findall(w.decode().lower()) if w.isascii() else [w.decode()] for ws in words for w in ws if w not in known}
-        parts = list({p for ps in new.values() for p in ps if p not in known_parts})
-        for p, e in zip(parts, tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            known_parts[p] = np.array(e.ids, dtype="<u4").tobytes()
-        for w, ps in new.items():
-            known[w] = b"".join(map(known_parts.__getitem__, ps))
-        return [b"".join(map(known.__getitem__, ws)) for ws in words]
+    def encode(text: bytes | None) -> bytes:
+        known.trim()
+        return b"".join(map(known.__getitem__, (text or b"").split()))
 
     return encode
 
@@ -75,8 +83,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, r
 
         def work(ids: list, texts: list) -> Iterator[tuple]:
             nonlocal at
-            for i, packed in zip(ids, encode(texts)):
-                tokens = np.frombuffer(packed + end, dtype="<i4")
+            for i, text in zip(ids, texts):
+                tokens = np.frombuffer(encode(text) + end, dtype="<i4")
                 yield part, i, at, len(tokens), tokens
                 at += len(tokens)
 
@@ -101,9 +109,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """
     stored = spark.read.parquet(path)
     sizes = stored.groupBy("part").agg(F.sum("n_tokens").alias("n"))
-    # One row for each file.
+    # One row for each file, a few bytes long.
     offsets = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("offset"))
-    return stored.join(offsets, "part").select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids")
+    return stored.join(F.broadcast(offsets), "part").select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids")
 
 
 def checksums(tokens: DataFrame) -> DataFrame:
