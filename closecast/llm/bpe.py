@@ -15,14 +15,11 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.llm.tables import corpus_table, map_texts
+from closecast.llm.tables import Remembered, corpus_table, map_texts
 
 #: Parts of a text that are encoded on their own: contractions, letters, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Distinct words that a task remembers with their ids.
-REMEMBERED = 600_000
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes with their ranks, from a file of base64 tokens and ranks."""
@@ -71,24 +68,15 @@ def encoder(ranks_path: str, pattern: str = SPLIT):
     """
     ranks = read_ranks(ranks_path)
     parts, cut = regex.compile(pattern), re.compile(r" (?=\S)")
-    known: dict[str, bytes] = {}
 
     def ids(text: str) -> bytes:
         return np.array([i for part in parts.findall(text) for i in merge_word(part.encode(), ranks)], dtype="<u4").tobytes()
 
+    known = Remembered(lambda word: ids(" " + word))
+
     def encode(text: str) -> bytes:
         first, *words = cut.split(text)
-        if len(known) > REMEMBERED:
-            known.clear()
-        found = [ids(first)]
-        for word in words:
-            got = known.get(word)
-            if got is None:
-                got = ids(" " + word)
-                if len(word) < 100:
-                    known[word] = got
-            found.append(got)
-        return b"".join(found)
+        return ids(first) + b"".join(map(known.__getitem__, words))
 
     return encode
 

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.llm.tables import corpus_table, map_texts, staged, without
+from closecast.llm.tables import Remembered, corpus_table, map_texts, staged, without
 
 WORD = re.compile(r"\w+")
 
@@ -22,20 +22,16 @@ MASKS = ("1111111100000", "1101100110110", "1010111001101")
 #: Words of benchmark items that are searched for in one pass over the documents.
 BLOCK_WORDS = 1_000_000
 
-#: Distinct words that a task remembers with their hashes.
-REMEMBERED = 500_000
 
+def word_hasher():
+    """A function from a text to the hashes of its words."""
+    hashes = Remembered(xxhash.xxh64_intdigest)
 
-class WordHashes(dict):
-    """Hashes of words, each computed when it is first asked for."""
-
-    def __missing__(self, word: str) -> int:
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
-
-    def of(self, text: str) -> np.ndarray:
+    def hashed(text: str) -> np.ndarray:
         words = WORD.findall(text.lower())
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+
+    return hashed
 
 
 def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
@@ -52,8 +48,8 @@ class Items:
     """Hashed words of some benchmark items with the sorted seeds of their windows."""
 
     def __init__(self, rows: list[tuple[int, str]]):
-        hashes = WordHashes()
-        texts = [(i, hashes.of(t)) for i, t in rows]
+        hashed = word_hasher()
+        texts = [(i, hashed(t)) for i, t in rows]
         self.texts = [(i, w) for i, w in texts if len(w)]
         width = len(MASKS[0])
         # An item shorter than a window is searched for as a whole.
@@ -124,13 +120,11 @@ def find_overlaps(docs: DataFrame, items: DataFrame, shortest: int = 20, alike:
         block = spark.sparkContext.broadcast(rows)
 
         def start():
-            known, hashes = Items(block.value), WordHashes()
+            known, hashed = Items(block.value), word_hasher()
 
             def work(ids: list, texts: list) -> Iterator[tuple]:
-                if len(hashes) > REMEMBERED:
-                    hashes.clear()
                 for i, text in zip(ids, texts):
-                    yield from ((i, *found) for found in known.overlaps(hashes.of(text or ""), shortest, alike))
+                    yield from ((i, *found) for found in known.overlaps(hashed(text or ""), shortest, alike))
 
             return work
 

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.llm.graph import connected_components, linked_in_buckets
-from closecast.llm.tables import corpus_table, map_texts, staged
+from closecast.llm.tables import Remembered, corpus_table, map_texts, staged
 
 #: Words in a shingle, and the share of common shingles from which paragraphs are near-equal.
 SHINGLE, ALIKE = 5, 0.8
 
-#: Bands of MinHash values: two paragraphs alike by 0.8 meet in one with probability 0.997.
-BANDS, BAND_ROWS = 11, 4
+#: Bands of MinHash values: two paragraphs alike by 0.8 meet in one with probability 0.993.
+BANDS, BAND_ROWS = 7, 3
 
 #: Paragraphs of fewer words are left to line-level cleaning.
 SHORTEST = 13
@@ -26,19 +26,10 @@ SHORTEST = 13
 #: hash, so an equal run of 2 * STRETCH - 1 = 49 words or more always has a chosen one in common.
 STRETCH = 25
 
-#: Distinct words that a task remembers with their hashes.
-REMEMBERED = 500_000
-
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.random.default_rng(7).integers(1, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64) | np.uint64(1)
 
 
-class _Hashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * FACTOR
     return x ^ (x >> np.uint64(29))
@@ -60,7 +51,7 @@ def _chosen(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.unique(views.argmin(axis=1) + np.arange(len(views)))
 
 
-def _paragraph_words(text: str | None, hashes: _Hashes) -> Iterator[tuple[int, np.ndarray]]:
+def _paragraph_words(text: str | None, hashes: Remembered) -> Iterator[tuple[int, np.ndarray]]:
     """(number, hashed words) of each paragraph that is long enough."""
     for k, line in enumerate((text or "").lower().encode().split(b"\n")):
         words = line.split()
@@ -92,11 +83,9 @@ def find_units(docs: DataFrame) -> DataFrame:
     """(doc_id, paragraph, start, n_words, digest, bands) of paragraphs and of chosen stretches, which have no bands."""
 
     def start():
-        hashes = _Hashes()
+        hashes = Remembered(xxhash.xxh64_intdigest)
 
         def work(ids: list, texts: list) -> Iterator[tuple]:
-            if len(hashes) > REMEMBERED:
-                hashes.clear()
             found = [(i, k, words) for i, text in zip(ids, texts) for k, words in _paragraph_words(text, hashes)]
             if not found:
                 return
@@ -105,6 +94,12 @@ def find_units(docs: DataFrame) -> DataFrame:
             digests, bands = _signatures(words, starts, sizes)
             for (i, k, own), digest, band in zip(found, digests.view(np.int64).tolist(), bands.view(np.int64)):
                 yield i, k, 0, len(own), digest, band
+            # A passage of 49 words has no room in shorter paragraphs.
+            found = [f for f in found if len(f[2]) >= 2 * STRETCH - 1]
+            if not found:
+                return
+            sizes = np.array([len(w) for _, _, w in found])
+            words, starts = np.concatenate([w for _, _, w in found]), np.cumsum(sizes) - sizes
             for digest, at, first in zip(*(x.tolist() for x in _stretches(words, starts, sizes))):
                 yield found[at][0], found[at][1], first, STRETCH, digest - (digest >> 63 << 64), None
 
@@ -119,7 +114,7 @@ def paragraph_shingles(docs: DataFrame) -> DataFrame:
     """(node, value) with the distinct shingles of each listed paragraph; `docs` has text and wanted (paragraph, node)."""
 
     def start():
-        hashes = _Hashes()
+        hashes = Remembered(xxhash.xxh64_intdigest)
 
         def work(texts: list, wanted: list) -> Iterator[tuple]:
             for text, rows in zip(texts, wanted):
@@ -146,34 +141,39 @@ def alike(values: list, i: int, rest: np.ndarray) -> np.ndarray:
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
-    """(doc_id, paragraph, start, n_words, passage_id, copies, kept) of passages that occur more than once.
+    """(doc_id, paragraph, start, n_words, passage_id, copies, kept) of passages that several documents have.
 
     `docs` has doc_id (unique, not null) and text; null and empty texts have no
     passages.  Paragraphs are lines of 13 words or more, in lower case.  Those
     that share four fifths of their five-word shingles are linked, and what is
     connected by links is one passage.  Equal stretches of 25 words show passages
     of 49 words or more wherever they stand in a paragraph.  `start` and `n_words`
-    count words in the paragraph; `kept` marks the first occurrence, the others
-    can be removed.
+    count words in the paragraph; `kept` marks the document of smallest id, from
+    the others the passage can be removed.
 
     Equal paragraphs are searched for once, and each band's bucket is linked by
     comparing members until all are reached, never by listing all pairs.
     """
     units = staged(find_units(docs), "text-units")
-    distinct = units.where("bands is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "paragraph", "bands")).alias("first"))
-    banded = staged(distinct.select(F.col("digest").alias("node"), "first.doc_id", "first.paragraph", F.explode("first.bands").alias("bucket")), "bands")
-    met = banded.join(banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket").select("node", "doc_id", "paragraph", "bucket")
-    met = staged(met, "bands-met")
-    wanted = met.select("node", "doc_id", "paragraph").distinct().groupBy("doc_id").agg(F.collect_list(F.struct("paragraph", "node")).alias("wanted"))
-    shingles = staged(paragraph_shingles(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")), "shingles")
-    links = linked_in_buckets(met.select("node", "bucket").join(shingles, "node").select("bucket", "node", "value"), alike, "array<bigint>", block=1024)
+    paragraphs, stretches = units.where("bands is not null"), units.where("bands is null").drop("bands")
+    distinct = staged(paragraphs.select(F.col("digest").alias("node"), "bands").distinct(), "paragraphs")
+    banded = distinct.select("node", F.explode("bands").alias("bucket"))
+    met = staged(banded.join(banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket").select("node", "bucket"), "bands-met")
+    first = paragraphs.join(met.select("node").distinct(), F.col("digest") == F.col("node")).groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    where = paragraphs.join(first, (F.col("digest") == first["node"]) & (paragraphs["doc_id"] == first["doc_id"])).select(first["doc_id"], "paragraph", "node")
+    wanted = where.groupBy("doc_id").agg(F.collect_list(F.struct("paragraph", "node")).alias("wanted"))
+    shingles = paragraph_shingles(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id"))
+    shingles = staged(shingles.dropDuplicates(["node"]), "shingles")
+    links = linked_in_buckets(met.join(shingles, "node"), alike, "array<bigint>", block=1024)
     groups = connected_components(links)
-    passages = units.drop("bands").join(groups, units["digest"] == groups["node"], "left").withColumn("passage_id", F.coalesce("component", "digest"))
-    place = F.struct("doc_id", "paragraph", "start")
-    repeated = passages.groupBy("passage_id").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
-    return passages.join(repeated, "passage_id").select(
-        "doc_id", "paragraph", "start", "n_words", "passage_id", "copies", (place == F.col("first")).alias("kept")
-    )
+    near = paragraphs.drop("bands").join(groups, F.col("digest") == F.col("node"), "left").withColumn("passage_id", F.coalesce("component", "digest"))
+    return _shared(near).union(_shared(stretches.withColumn("passage_id", F.col("digest"))))
+
+
+def _shared(units: DataFrame) -> DataFrame:
+    """The units whose passage is in more than one document."""
+    ids = units.groupBy("passage_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return units.join(ids, "passage_id").select("doc_id", "paragraph", "start", "n_words", "passage_id", "copies", (F.col("doc_id") == F.col("first")).alias("kept"))
 
 
 def document_shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,6 +42,25 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
 
 
+class Remembered(dict):
+    """Results of a function by its argument, each worked out when it is first asked for.
+
+    Holds the `most` last used at most, so that a task's memory stays bounded
+    however many distinct words it meets.
+    """
+
+    def __init__(self, compute: Callable, most: int = 300_000):
+        self.compute, self.half, self.older = compute, most // 2, {}
+
+    def __missing__(self, key):
+        if len(self) >= self.half:
+            self.older = dict(self)
+            self.clear()
+        found = self.older.get(key)
+        self[key] = found = self.compute(key) if found is None else found
+        return found
+
+
 #: Documents whose results are handed back to Spark at once.
 ROWS = 256
 

@@ -15,40 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from closecast.llm.tables import corpus_table, map_texts
+from closecast.llm.tables import Remembered, corpus_table, map_texts
 from closecast.sources.store import work_root
 
-#: Distinct words that a task remembers with their ids.
-REMEMBERED = 600_000
-
-
-class WordIds(dict):
-    """Packed ids of words without white space, each encoded when it is first asked for.
-
-    Goes through the tokenizer's own steps, and remembers what its model makes of
-    each piece, so that a word costs little more with another comma behind it.
-    """
-
-    def __init__(self, tokenizer):
-        self.normalize = tokenizer.normalizer.normalize_str
-        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self.model = tokenizer.model
-        self.pieces: dict[str, bytes] = {}
-
-    def __missing__(self, word: bytes) -> bytes:
-        self[word] = ids = b"".join([self.pieces.get(p) or self.piece(p) for p, _ in self.split(self.normalize(word.decode()))])
-        return ids
-
-    def piece(self, piece: str) -> bytes:
-        self.pieces[piece] = ids = struct.pack(f"<{len(t := self.model.tokenize(piece))}I", *(x.id for x in t))
-        return ids
-
-    def trim(self) -> None:
-        for seen in (self, self.pieces):
-            if len(seen) > REMEMBERED:
-                seen.clear()
-
-
 @functools.cache
 def word_encoder(tokenizer_path: str):
     """A function from a UTF-8 text to its ids as packed little-endian 32-bit integers.
@@ -57,13 +26,17 @@ def word_encoder(tokenizer_path: str):
     it, so each distinct word is encoded once.  A Python worker keeps the
     function, and the words it knows, from task to task.
     """
-    known = WordIds(Tokenizer.from_file(tokenizer_path))
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    normalize, split, model = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
 
-    def encode(text: bytes | None) -> bytes:
-        known.trim()
-        return b"".join(map(known.__getitem__, (text or b"").split()))
+    def merged(piece: str) -> bytes:
+        tokens = model.tokenize(piece)
+        return struct.pack(f"<{len(tokens)}I", *(t.id for t in tokens))
 
-    return encode
+    # A word costs little more with another comma behind it.
+    pieces = Remembered(merged)
+    words = Remembered(lambda word: b"".join([pieces[p] for p, _ in split(normalize(word.decode()))]))
+    return lambda text: b"".join(map(words.__getitem__, (text or b"").split()))
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, row_group_mb: int = 32, page_rows: int = 500) -> None:

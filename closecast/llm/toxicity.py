@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.llm.language import held_out
-from closecast.llm.tables import corpus_table, map_texts
+from closecast.llm.tables import Remembered, corpus_table, map_texts
 
 WORD = re.compile(r"[^\W_]+")
 
@@ -27,12 +27,9 @@ WINDOW = 8
 REPORTS = frozenset("said says wrote writes called calls quoted quote word term dijo escribió dit écrit sagte schrieb".split())
 QUOTES = "\"'“”„«»‘’"
 
-#: Distinct words that a task remembers with their matches.
-REMEMBERED = 500_000
 
-
-class FuzzyLexicon(dict):
-    """Finds the lexicon terms within one edit of a word, remembering each word asked for.
+class FuzzyLexicon:
+    """Finds the lexicon terms within one edit of a word.
 
     The terms form a trie.  Its nodes, each with the number of edits spent, are
     the states of a Levenshtein automaton; sets of them are followed together,
@@ -71,7 +68,7 @@ class FuzzyLexicon(dict):
                 after.update((child, 1) for child in self.children[node].values())
         return self._closed(after)
 
-    def __missing__(self, word: str) -> tuple[str, int] | None:
+    def match(self, word: str) -> tuple[str, int] | None:
         """(term, edits) of the closest term, the first in order of equals; a stem goes before."""
         states, found = self.start, None
         for letter in word:
@@ -85,8 +82,7 @@ class FuzzyLexicon(dict):
         else:
             reached = ((edits, self.term[node]) for node, edits in states[0] if self.term[node])
             found = min(((e, t) for e, t in reached if not e or len(t) >= self.shortest and t[-1] != "*"), default=None)
-        self[word] = match = found and (found[1], found[0])
-        return match
+        return found and (found[1], found[0])
 
     def _stem(self, states: frozenset) -> str | None:
         return min((t for node, edits in states if not edits and (t := self.term[node]) and t[-1] == "*"), default=None)
@@ -100,13 +96,13 @@ class ToxicityModel:
     harmless: frozenset[str]
     weights: np.ndarray = field(default_factory=lambda: np.zeros(5))
 
-    def matcher(self) -> FuzzyLexicon:
-        found = FuzzyLexicon(self.terms)
-        found.update(dict.fromkeys(self.harmless.difference(self.terms)))
-        return found
+    def matcher(self) -> Remembered:
+        """(term, edits) by word; () where no term is near."""
+        lexicon, harmless = FuzzyLexicon(self.terms), self.harmless.difference(self.terms)
+        return Remembered(lambda word: () if word in harmless else lexicon.match(word) or ())
 
 
-def features(text: str, lexicon: FuzzyLexicon) -> np.ndarray:
+def features(text: str, lexicon: Remembered) -> np.ndarray:
     """(1, terms, misspelled terms, quoted terms, terms for each word), each damped."""
     words = WORD.findall(text.lower())
     hits = [(i, m[1]) for i, m in enumerate(map(lexicon.__getitem__, words)) if m]
@@ -195,9 +191,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         weights, lexicon = shared.value.weights, shared.value.matcher()
 
         def work(ids: list, texts: list) -> Iterator[tuple]:
-            nonlocal lexicon
-            if len(lexicon) > REMEMBERED:
-                lexicon = shared.value.matcher()
             for i, text in zip(ids, texts):
                 yield i, float(1 / (1 + np.exp(-features(text or "", lexicon) @ weights)))
 
