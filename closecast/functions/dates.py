@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Accepted stamp shape: YYYY-MM-DD, then optionally a space or T and HH:MM:SS
 # (hours 00-23), then optionally an offset +HH:MM, -HH:MM or Z.
-STAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?([+-]\d{2}:\d{2}|Z)?$"
+STAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?([+-]\d{2}:\d{2}|Z)?\z"
 
 
 def _as_col(c: Column | str) -> Column:

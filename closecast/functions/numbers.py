@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A decimal number as written: optional sign, digits with an optional point,
 # optional exponent.  Thousand separators, currency signs, words and two
 # points are rejected.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 _INF = float("inf")
 

@@ -49,7 +49,10 @@ def parse_symbol_list(c: Column | str) -> Column:
     repeats stay.  Null or empty text gives an empty list.
     """
     raw = _as_col(c).cast("string")
-    as_json = F.from_json(raw, "array<string>", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    # What follows the array must be the end of the text, or the second field is never reached.
+    framed = F.concat(F.lit('{"list":'), raw, F.lit(',"end":1}'))
+    read = F.from_json(framed, "list array<string>, end int", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    as_json = F.when(read["end"] == 1, read["list"])
     pieces = F.split(raw, ",", -1)
     entries = F.when(raw.isNull(), F.array().cast("array<string>")).otherwise(F.coalesce(as_json, pieces))
     cleaned = F.transform(entries, lambda e: normalize_symbol(e))

@@ -154,7 +154,7 @@ def distinct_quotes(feed: DataFrame) -> DataFrame:
     reduced to one row per map task before the shuffle, so a huge group of
     copies never reaches one task.
     """
-    return feed.dropDuplicates(["quote_id"])
+    return feed.distinct()
 
 
 def adj_close_fill_report(feed: DataFrame) -> DataFrame:

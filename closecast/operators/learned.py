@@ -25,6 +25,7 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closecast.functions.numbers import nan_to_null
 from closecast.operators import forecast as fc
 from closecast.sources.store import checkpoint_base
 
@@ -34,8 +35,8 @@ MEANS = (5, 20)
 FEATURES = tuple(f"ret_{k}" for k in LAGS) + tuple(f"dev_{k}" for k in MEANS) + ("vol_10", "origin_weekday", "target_weekday", "step")
 MIN_HISTORY = max(LAGS) + 1
 SEED = 42
-# Boosting rounds; each round is a few Spark jobs, so rounds dominate the cost.
-MAX_ITER = 15
+# Boosting rounds and the share of each tree's prediction that is added.
+MAX_ITER, STEP_SIZE = 30, 0.1
 
 
 @dataclass
@@ -54,7 +55,7 @@ def origin_features(rows: DataFrame, series_col: str = "symbol", date_col: str =
     w = Window.partitionBy(series_col).orderBy(date_col)
     c = F.col(value_col)
     cols = {}
-    # Ratios use try_divide: a zero close gives a null feature, never an error.
+    # A ratio to a zero close has no value; it counts as no change, so the series keeps its rows.
     for k in LAGS:
         cols[f"ret_{k}"] = F.try_divide(c, F.lag(c, k).over(w)) - 1
     for k in MEANS:
@@ -67,7 +68,7 @@ def origin_features(rows: DataFrame, series_col: str = "symbol", date_col: str =
     out = out.withColumn("_n", F.row_number().over(w))
     complete = F.col("_n") >= MIN_HISTORY
     for name in list(cols) + ["vol_10"]:
-        out = out.withColumn(name, F.when(complete & ~F.isnan(F.col(name)) & (F.abs(F.col(name)) != F.lit(float("inf"))), F.col(name)))
+        out = out.withColumn(name, F.when(complete, F.coalesce(nan_to_null(name), F.lit(0.0))))
     return out.withColumn("origin_weekday", F.weekday(date_col).cast("double")).drop("_daily", "_n")
 
 
@@ -95,7 +96,7 @@ def training_examples(rows: DataFrame, max_step: int, series_col: str = "symbol"
 
 def _pipeline() -> Pipeline:
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=MAX_ITER, maxDepth=4, stepSize=0.2, seed=SEED, maxBins=32)
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=MAX_ITER, maxDepth=4, stepSize=STEP_SIZE, seed=SEED, maxBins=32)
     return Pipeline(stages=[assembler, gbt])
 
 

@@ -10,7 +10,7 @@ from closecast.operators import cleaning
 from closecast.plans import sqlparts as _q
 from closecast.sources import quotes as quote_source
 from closecast.sources.store import TableStore, work_root
-from closecast.sources.tables import read_table, spread_scan, table_path
+from closecast.sources.tables import read_table, table_path
 
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def approx_feed_coverage(spark: SparkSession, base_dir: str, lg_nom_entries: int
     above it the relative standard error is about 1/sqrt(2^lg_nom_entries)
     (0.8% for the default), far inside a 5% tolerance.
     """
-    feed = spread_scan(_feed(spark, base_dir))
+    feed = _feed(spark, base_dir)
     typed = feed.select(
         F.to_date("fetched_at").alias("fetch_date"),
         "quote_id",

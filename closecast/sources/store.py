@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,14 @@ def checkpoint_base(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, also registered for `checkpoint()`.
 
     It comes from `spark.checkpoint.dir`, which names storage every executor
-    can reach.  Only when the session leaves it unset (local tests) is a
-    default under the system temporary folder filled in.
+    can reach.  Only a local session may leave it unset and gets a folder under
+    the system's temporary one; on a cluster each executor would see another.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = os.path.join(os.environ.get("TMPDIR", "/tmp"), "closecast-checkpoints")
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+        base = os.path.join(tempfile.gettempdir(), "closecast-checkpoints")
         spark.conf.set("spark.checkpoint.dir", base)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
@@ -44,8 +47,8 @@ def work_root(spark: SparkSession, name: str) -> str:
 class TableStore:
     """Versioned Parquet tables under one root folder.
 
-    Each table lives in `<root>/<name>/v<N>/`, and `<root>/<name>/_current`
-    names the live version.  A table may also be seeded with an outside path
+    Each table lives in `<root>/<name>/v<N>/`, and the newest
+    `<root>/<name>/_current.v<N>` names the live version.  A table may also be seeded with an outside path
     (for example a landed file) that serves as its first version and is never
     written to.
     """
@@ -65,12 +68,23 @@ class TableStore:
             self._jvm_fs = (jvm, path.getFileSystem(conf))
         return self._jvm_fs
 
-    def _read_text(self, path: str) -> str | None:
+    def _versions(self, path: str) -> list[int]:
+        """Numbers of the written versions of a small file, in order."""
         jvm, fs = self._fs()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        if not fs.exists(p):
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        if not fs.exists(target.getParent()):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(target.getParent())]
+        head = target.getName() + ".v"
+        return sorted(int(n[len(head):]) for n in names if n.startswith(head) and n[len(head):].isdigit())
+
+    def _read_text(self, path: str) -> str | None:
+        """The newest version of a small file."""
+        versions = self._versions(path)
+        if not versions:
             return None
-        stream = fs.open(p)
+        jvm, fs = self._fs()
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{path}.v{versions[-1]}"))
         try:
             reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
             lines = []
@@ -83,22 +97,28 @@ class TableStore:
             stream.close()
 
     def _write_text(self, path: str, text: str) -> None:
-        """Write a small file atomically: write a sibling, then rename over."""
+        """Write a small file as a new version.
+
+        It is renamed to its own number once it is complete, and no earlier one
+        is touched, so a stop at any point leaves the old or the new text.
+        """
         jvm, fs = self._fs()
-        target = jvm.org.apache.hadoop.fs.Path(path)
         tmp = jvm.org.apache.hadoop.fs.Path(path + f".{uuid.uuid4().hex[:8]}.tmp")
         out = fs.create(tmp, True)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if fs.exists(target):
-            fs.delete(target, False)
-        fs.rename(tmp, target)
+        number = max(self._versions(path), default=0) + 1
+        if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{path}.v{number}")):
+            raise OSError(f"cannot write version {number} of {path}")
 
-    def _exists(self, path: str) -> bool:
+    def is_folder(self, path: str) -> bool:
         jvm, fs = self._fs()
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        fs = target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        statuses = fs.globStatus(target)
+        return bool(statuses) and len(statuses) == 1 and statuses[0].isDirectory()
 
     def _delete_own(self, path: str) -> None:
         """Delete a folder this store created (staging data only)."""
@@ -234,7 +254,7 @@ class TableStore:
 
     def marker(self, key: str) -> bool:
         """True when a step marker was recorded (for restartable jobs)."""
-        return self._exists(f"{self.root}/_markers/{key}")
+        return bool(self._versions(f"{self.root}/_markers/{key}"))
 
     def mark(self, key: str, payload: dict | None = None) -> None:
         self._write_text(f"{self.root}/_markers/{key}", json.dumps(payload or {}))

@@ -89,17 +89,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty DataFrame with the given schema."""
     return spark.createDataFrame([], schema)
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A landed file written as one row group cannot be split, so its whole scan
-    (and any per-row parsing after it) would run in one task.  Only then is
-    the scan redistributed round-robin; a scan over many files or row groups
-    is left as it is and costs nothing extra.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
