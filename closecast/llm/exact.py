@@ -16,6 +16,9 @@ PART_ROWS = 500_000
 
 WHITE_SPACE = " \t\n\v\f\r"
 
+#: Bits of the filter that picks suspects' texts in the scan: 16 MB in all, whatever the input.
+FILTER_BITS = 1 << 27
+
 
 def rice_encode(values: np.ndarray) -> bytes:
     """Sorted, distinct 64-bit values as Golomb codes of their differences.
@@ -88,6 +91,20 @@ def suspects(prints: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
     return dealt.groupBy("part").cogroup(bitmaps.groupBy("part")).applyInPandas(mark, "doc_id long, print long")
 
 
+def likely_members(docs: DataFrame, ids: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+    """All rows of `docs` whose doc_id is in `ids`, and few others, without moving any row of `docs`.
+
+    The ids set bits in bitmaps of a fixed total size, which every task gets.
+    The more ids there are, the more other rows pass.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits)) + 1
+    bitmaps = ids.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bitmap"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substr("_bitmap", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    met = docs.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place) == F.col("_bucket"))
+    return met.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def normalised(text: Column) -> Column:
     """The text without ASCII white space; null counts as empty."""
     return F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
@@ -97,9 +114,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) for every row of `docs` (doc_id, text).
 
     Texts are equal if they are without white space.  Of equal ones the longest
-    original stays, then the smallest doc_id.  Only texts whose fingerprint
-    occurs again are moved, to be compared byte by byte with the first text of
-    that fingerprint; one that differs forms a group with its own equals.  doc_id
+    original stays, then the smallest doc_id.  Texts whose fingerprint occurs
+    again, and the few others that pass the filter of their ids, are moved to be
+    compared byte by byte with the first text of that fingerprint; one that
+    differs forms a group with its own equals.  doc_id
     must be unique and not null.
     """
     text = normalised(F.col("text"))
@@ -109,7 +127,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         "text-marks",
     )
     found = staged(suspects(marks.select("doc_id", "print")), "suspects")
-    texts = docs.join(found, "doc_id").select("doc_id", "print", text.alias("body"))
+    texts = likely_members(docs, found).select("doc_id", F.xxhash64(text).alias("print"), text.alias("body"))
     first = texts.groupBy("print").agg(F.min(F.struct("doc_id", "body")).alias("first"))
     equal = texts.join(first, "print").select("doc_id", F.when(F.col("body") == F.col("first.body"), F.col("first.doc_id")).alias("like"))
     members = staged(marks.join(equal, "doc_id").withColumn("like", F.coalesce(F.col("like").cast("string"), "text_sha256")), "suspects-compared")

@@ -72,6 +72,13 @@ def test_exact_duplicates(documents):
         assert got[i]["text_sha256"] == hashlib.sha256(bare[i].encode()).hexdigest()
 
 
+def test_filter_of_ids_loses_none(spark):
+    docs, ids = spark.range(20_000).withColumnRenamed("id", "doc_id"), range(0, 20_000, 97)
+    for bits, most in ((1 << 27, 220), (1 << 8, 20_000)):
+        got = {r["doc_id"] for r in exact.likely_members(docs, docs.where("doc_id % 97 = 0"), bits).collect()}
+        assert got >= set(ids) and len(got) <= most
+
+
 def test_simhash_components_match_all_pairs(documents):
     rows = [*enumerate(ODD)]
     for k in range(12):
