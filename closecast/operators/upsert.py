@@ -81,6 +81,11 @@ def month_of(c: str = "trade_date") -> Column:
     return F.date_format(F.col(c), "yyyy-MM")
 
 
+def _in_months(target: DataFrame, month_col: str, months: DataFrame) -> DataFrame:
+    """Target rows of the given months, as plain values so that the scan opens no other partition."""
+    return target.where(F.col(month_col).isin([r[0] for r in months.distinct().collect()]))
+
+
 def upsert_touched_months(target: DataFrame, batch: DataFrame, run_ts, month_col: str = "trade_month", keys=PRICE_KEY) -> DataFrame:
     """New contents of the months a batch touches, for a month-partitioned table.
 
@@ -90,8 +95,7 @@ def upsert_touched_months(target: DataFrame, batch: DataFrame, run_ts, month_col
     absent, so a dynamic partition overwrite leaves their files alone.
     """
     stamped = batch.withColumn("load_ts", _ts(run_ts)).withColumn(month_col, month_of("trade_date"))
-    months = stamped.select(month_col).distinct()
-    touched = target.join(months, month_col, "left_semi")
+    touched = _in_months(target, month_col, stamped.select(month_col))
     survivors = touched.join(stamped.select(*keys), list(keys), "left_anti")
     cols = PRICE_COLUMNS + [month_col]
     return survivors.select(*cols).unionByName(stamped.select(*cols))
@@ -132,7 +136,6 @@ def merge_touched_months(target: DataFrame, batch: DataFrame, run_ts, month_col:
     merged rows of that month (other months are absent, so a dynamic
     partition overwrite leaves their files alone).
     """
-    months = batch.select(month_of("ts").alias(month_col)).distinct()
-    touched = target.join(months, month_col, "left_semi").drop(month_col)
+    touched = _in_months(target, month_col, batch.select(month_of("ts"))).drop(month_col)
     merged = merge_forecasts(touched, batch, run_ts, keys)
     return merged.withColumn(month_col, month_of("ts"))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from closecast.functions import nan_to_null, parse_trade_date, whole_volume
 from closecast.operators import cleaning, reshape, upsert
-from closecast.operators.quality import ConstraintViolation
+from closecast.operators.quality import assert_clean, constraint_report
 from closecast.operators.sequence import sequence_rows
 from closecast.operators.watchlists import parse_watchlists, watched_symbols
 from closecast.plans import sqlparts as _q
@@ -74,6 +74,11 @@ def batch_load_summary(target: DataFrame, batches: DataFrame, batch_col: str, n_
     )
 
 
+def check_batch(batch: DataFrame, key=PRICE_KEY) -> None:
+    """Refuse incoming prices that lack a required value or hold a key twice; stored rows aren't looked at."""
+    assert_clean(constraint_report(batch, not_null=PRICE_REQUIRED, key=key), "incoming price batch")
+
+
 def ingest_batches(store: TableStore, cleaned: DataFrame, run_ts, batch_col: str, report: bool = True) -> LoadResult:
     """Upsert cleaned batches into the store's stock_prices, in landing order.
 
@@ -86,15 +91,11 @@ def ingest_batches(store: TableStore, cleaned: DataFrame, run_ts, batch_col: str
     stats = staged.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct(batch_col).alias("b"),
-        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in PRICE_REQUIRED],
     ).first()
     if stats["n"] == 0:
         store.drop_stage("clean_batches")
         return LoadResult("empty", 0, 0, store.read("stock_prices").count())
-    bad = {c: stats[f"null_{c}"] for c in PRICE_REQUIRED if stats[f"null_{c}"]}
-    if bad:
-        store.drop_stage("clean_batches")
-        raise ConstraintViolation(f"incoming price batch has null required columns: {bad}")
+    check_batch(staged, (batch_col, *PRICE_KEY))
     target = store.read("stock_prices", schema=STOCK_PRICES)
     n_target = target.count()
     total = None
@@ -119,22 +120,33 @@ def ingest_batches(store: TableStore, cleaned: DataFrame, run_ts, batch_col: str
 
 # -- landed layouts into typed long rows ------------------------------------------------------
 
+def _single(symbols: list[str]) -> bool:
+    """Whether a download is of one ticker, whose columns then need no prefix."""
+    return len(reshape.requested_symbols(symbols)) == 1
+
+
 def typed_wide_rows(wide: DataFrame, symbols: list[str]) -> DataFrame:
     """Wide text downloads as typed long rows; columns resolved once per run."""
-    resolution = reshape.resolve_columns(wide.columns, symbols, bare_fallback=False)
+    wide = reshape.plain_names(wide)
+    resolution = reshape.resolve_columns(wide.columns, symbols, bare_fallback=_single(symbols))
     long = reshape.unpivot_wide(wide, symbols, resolution=resolution)
     return cleaning.typed_feed_quotes(long)
 
 
 def typed_nested_rows(nested: DataFrame, symbols: list[str]) -> DataFrame:
     """Nested struct downloads as typed long rows; NaN counts as null everywhere."""
-    flat = reshape.flatten_nested(nested)
-    resolution = reshape.resolve_columns(flat.columns, symbols, bare_fallback=False)
+    flat = reshape.plain_names(reshape.flatten_nested(nested))
+    resolution = reshape.resolve_columns(flat.columns, symbols, bare_fallback=_single(symbols))
     long = reshape.unpivot_wide(flat, symbols, resolution=resolution, value_type=T.DoubleType())
+    return typed_number_rows(long.withColumn("raw_symbol", F.col("symbol")))
+
+
+def typed_number_rows(long: DataFrame) -> DataFrame:
+    """Long rows whose measures are numbers already; NaN counts as null."""
     return long.select(
         "download_id", "row_no", "fetched_at",
         F.col("ts").alias("raw_ts"),
-        F.col("symbol").alias("raw_symbol"),
+        "raw_symbol",
         parse_trade_date("ts").alias("trade_date"),
         "symbol",
         *[nan_to_null(m).alias(m) for m in cleaning.MEASURES],
@@ -187,6 +199,7 @@ def ingest_prices(store: TableStore, quotes: DataFrame, run_ts, layout: str = "l
     staged = store.stage("snapshot", winners.select(*BATCH_VALUES, F.lit(run_ts).cast("timestamp_ntz").alias("load_ts")))
     n = staged.count()
     if n:
+        check_batch(staged)
         store.replace("stock_prices", staged)
     store.drop_stage("snapshot")
     return LoadResult("replaced" if n else "empty", 0, n, n if n else store.read("stock_prices").count())
@@ -244,6 +257,7 @@ def refresh_price_snapshot(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS
     snapshot = winners.select(*BATCH_VALUES, F.lit(run_ts).cast("timestamp_ntz").alias("load_ts"))
     staged = store.stage("snapshot", snapshot)
     if not staged.isEmpty():
+        check_batch(staged)
         store.replace("stock_prices", staged)
     store.drop_stage("snapshot")
     return store.read("stock_prices")
@@ -294,6 +308,7 @@ def upsert_prices(spark: SparkSession, base_dir: str, run_ts=BATCH_RUN_TS) -> Da
     store = seeded_store(spark, base_dir, "upsert")
     batch = store.stage("batch", december_batch(spark, base_dir))
     if not batch.isEmpty():
+        check_batch(batch)
         store.replace("stock_prices", upsert.upsert_replace(store.read("stock_prices"), batch, run_ts))
     store.drop_stage("batch")
     return store.read("stock_prices")
@@ -304,6 +319,7 @@ def append_prices(spark: SparkSession, base_dir: str, run_ts=BATCH_RUN_TS) -> Da
     store = seeded_store(spark, base_dir, "append")
     batch = store.stage("batch", december_batch(spark, base_dir))
     if not batch.isEmpty():
+        check_batch(batch, key=())
         store.replace("stock_prices", upsert.append_rows(store.read("stock_prices"), batch, run_ts))
     store.drop_stage("batch")
     return store.read("stock_prices")
@@ -320,6 +336,7 @@ def upsert_prices_by_month(spark: SparkSession, base_dir: str, run_ts=BATCH_RUN_
     store.partition_table("stock_prices", prices.withColumn("trade_month", upsert.month_of("trade_date")), "trade_month")
     batch = store.stage("batch", december_batch(spark, base_dir))
     if not batch.isEmpty():
+        check_batch(batch)
         target = store.read("stock_prices", schema=MONTHLY_PRICES)
         store.replace_partitions("stock_prices", upsert.upsert_touched_months(target, batch, run_ts), "trade_month")
     store.drop_stage("batch")
@@ -328,6 +345,29 @@ def upsert_prices_by_month(spark: SparkSession, base_dir: str, run_ts=BATCH_RUN_
 
 
 
+#: What decides which of a key's stored rows stays, most important first; the largest does.
+REPAIR_ORDER = ["load_ts", "close", "adj_close", "open", "high", "low", "volume"]
+
+
+def repair_price_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored prices with one row per symbol and trade date, that of the latest load.
+
+    The other rows go to the table `removed_prices`, and `price_key_repair`
+    tells how many rows stayed and went.
+    """
+    store = seeded_store(spark, base_dir, "repair-keys")
+    stored, columns = store.read("stock_prices"), [f.name for f in STOCK_PRICES.fields]
+    best = stored.groupBy(*PRICE_KEY).agg(F.max(F.struct(*REPAIR_ORDER)).alias("best")).select(*PRICE_KEY, "best.*")
+    kept = store.stage("kept_prices", best.select(*columns))
+    removed = store.stage("removed_prices", stored.select(*columns).exceptAll(kept))
+    store.replace("removed_prices", removed)
+    store.replace("price_key_repair", spark.createDataFrame([(kept.count(), removed.count())], "kept long, removed long"))
+    store.replace("stock_prices", kept)
+    for name in ("kept_prices", "removed_prices"):
+        store.drop_stage(name)
+    return store.read("stock_prices")
+
+
 # -- DuckDB statements of what each query returns -------------------------------------------
 
 INGEST_QUOTE_FEED_SQL = _q.apply_batches(_q.CLEAN_FEED, "fetch_id", RUN_TS)
@@ -424,3 +464,7 @@ def wide_unpivot_sql(tickers: list[str]) -> str:
 INGEST_WIDE_QUOTES_SQL = _download_sql(_typed_unpivot(wide_unpivot_sql(DOWNLOAD_TICKERS)))
 
 INGEST_NESTED_QUOTES_SQL = _download_sql(_nested_unpivot())
+REPAIR_PRICE_KEYS_SQL = f"""
+SELECT * FROM stock_prices QUALIFY row_number() OVER (PARTITION BY symbol, trade_date
+    ORDER BY {", ".join(c + " DESC NULLS LAST" for c in REPAIR_ORDER)}) = 1
+"""

@@ -195,6 +195,15 @@ def train_and_forecast(spark: SparkSession, base_dir: str, as_of=FORECAST_AS_OF,
     return store.read("price_forecasts")
 
 
+def forecast_history_by_month(spark: SparkSession, base_dir: str, as_of=FORECAST_AS_OF, run_ts=FORECAST_RUN_TS) -> DataFrame:
+    """The same run on a history kept in forecast-month partitions; months that it doesn't touch keep their files."""
+    store = _store(spark, base_dir, "forecast-by-month")
+    history = read_table(spark, base_dir, "price_forecasts").withColumn(FORECAST_MONTH, upsert.month_of("ts"))
+    store.partition_table("price_forecasts", history, FORECAST_MONTH)
+    train_and_forecast_job(store, read_table(spark, base_dir, "watchlists"), RunConfig(as_of=as_of, run_ts=run_ts))
+    return store.read("price_forecasts", schema=MONTHLY_FORECASTS).withColumnRenamed(FORECAST_MONTH, "forecast_month")
+
+
 def merge_forecasts(spark: SparkSession, base_dir: str, as_of=FORECAST_AS_OF, run_ts=FORECAST_RUN_TS) -> DataFrame:
     """Forecast history after merging one run's drift batch (same as a run)."""
     return train_and_forecast(spark, base_dir, as_of, run_ts)
@@ -330,6 +339,7 @@ def daily_price_run(spark: SparkSession, base_dir: str, as_of=DAILY_AS_OF, run_t
 
 TRAIN_AND_FORECAST_SQL = _q.merge(_q.drift_batch(FORECAST_AS_OF, FORECAST_RUN_TS), FORECAST_RUN_TS)
 
+FORECAST_HISTORY_BY_MONTH_SQL = f"SELECT *, strftime(ts, '%Y-%m') AS forecast_month FROM ({TRAIN_AND_FORECAST_SQL})"
 MERGE_FORECASTS_SQL = TRAIN_AND_FORECAST_SQL
 
 REPLAY_DAILY_RUNS_SQL = f"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from closecast.plans import ingest, jobs
+from closecast.plans import ingest, jobs, reports, service
 from tests.conftest import assert_same_rows, data_root, duck_for, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -20,6 +20,10 @@ CASES = {
     "upsert_prices_by_month": (ingest.upsert_prices_by_month, ingest.UPSERT_PRICES_BY_MONTH_SQL),
     "ingest_wide_quotes": (ingest.ingest_wide_quotes, ingest.INGEST_WIDE_QUOTES_SQL),
     "ingest_nested_quotes": (ingest.ingest_nested_quotes, ingest.INGEST_NESTED_QUOTES_SQL),
+    "ingest_service_downloads": (service.ingest_service_downloads, service.INGEST_SERVICE_DOWNLOADS_SQL),
+    "daily_returns": (reports.daily_returns, reports.DAILY_RETURNS_SQL),
+    "repair_price_keys": (ingest.repair_price_keys, ingest.REPAIR_PRICE_KEYS_SQL),
+    "forecast_history_by_month": (jobs.forecast_history_by_month, jobs.FORECAST_HISTORY_BY_MONTH_SQL),
     "train_and_forecast": (jobs.train_and_forecast, jobs.TRAIN_AND_FORECAST_SQL),
     "replay_daily_runs": (jobs.replay_daily_runs, jobs.REPLAY_DAILY_RUNS_SQL),
     "publish_final_prices": (jobs.publish_final_prices, jobs.PUBLISH_FINAL_PRICES_SQL),

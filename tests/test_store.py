@@ -9,6 +9,8 @@ from closecast.functions.dates import parse_trade_date
 from closecast.functions.numbers import parse_price
 from closecast.functions.symbols import parse_symbol_list
 from closecast.operators import learned
+from closecast.operators.quality import ConstraintViolation
+from closecast.plans import ingest
 from closecast.sources import TableStore
 
 
@@ -48,3 +50,21 @@ def test_a_zero_close_leaves_usable_features(spark, zero):
     rows = [("A", i, 0.0 if i == 60 + zero else 10.0 + i) for i in range(60)]
     frame = spark.createDataFrame(rows, "symbol string, i int, close double").select("symbol", F.date_add(F.lit("2024-01-01"), F.col("i")).alias("trade_date"), "close")
     assert learned._usable(learned.origin_features(frame)).count() == 60 - learned.MIN_HISTORY + 1
+
+
+def test_one_ticker_download_with_plain_names_loads(spark, tmp_path):
+    saved = spark.createDataFrame(
+        [(1, 0, "2024-01-05", 1.0, 2.0, 1.0, 1.5, 1.4, 10.0)],
+        "download_id long, row_no int, ts string, Open double, High double, Low double, Close double, `Adj Close` double, Volume double",
+    ).withColumn("fetched_at", F.lit("2024-01-06").cast("timestamp_ntz"))
+    store = TableStore(spark, str(tmp_path))
+    assert ingest.ingest_prices(store, saved, "2024-01-06", layout="nested", symbols=["aapl"]).rows_loaded == 1
+    row = store.read("stock_prices").first()
+    assert (row["symbol"], row["close"], row["adj_close"], row["volume"]) == ("AAPL", 1.5, 1.4, 10)
+
+
+def test_a_batch_that_holds_a_key_twice_is_refused(spark):
+    twice = spark.sql("select 'A' as symbol, date'2024-01-05' as trade_date from range(2)")
+    ingest.check_batch(twice, key=())
+    with pytest.raises(ConstraintViolation):
+        ingest.check_batch(twice)
