@@ -92,7 +92,7 @@ def upsert_touched_months(target: DataFrame, batch: DataFrame, run_ts, month_col
     The result holds, for every month present in the batch, the surviving
     stored rows of that month plus the batch rows; a touched month is never
     rewritten with the batch rows alone.  Months the batch does not touch are
-    absent, so a dynamic partition overwrite leaves their files alone.
+    absent, so that replacing partitions leaves their files alone.
     """
     stamped = batch.withColumn("load_ts", _ts(run_ts)).withColumn(month_col, month_of("trade_date"))
     touched = _in_months(target, month_col, stamped.select(month_col))
@@ -133,8 +133,8 @@ def merge_touched_months(target: DataFrame, batch: DataFrame, run_ts, month_col:
     """New contents of the forecast months a batch touches, for a month-partitioned history.
 
     The result holds, for every month of the batch's forecast dates, the
-    merged rows of that month (other months are absent, so a dynamic
-    partition overwrite leaves their files alone).
+    merged rows of that month (other months are absent, so that replacing
+    partitions leaves their files alone).
     """
     touched = _in_months(target, month_col, batch.select(month_of("ts"))).drop(month_col)
     merged = merge_forecasts(touched, batch, run_ts, keys)

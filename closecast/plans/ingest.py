@@ -200,7 +200,10 @@ def ingest_prices(store: TableStore, quotes: DataFrame, run_ts, layout: str = "l
     n = staged.count()
     if n:
         check_batch(staged)
-        store.replace("stock_prices", staged)
+        if store.partitions("stock_prices") == [MONTH_COLUMN]:
+            store.partition_table("stock_prices", staged.withColumn(MONTH_COLUMN, upsert.month_of("trade_date")), MONTH_COLUMN)
+        else:
+            store.replace("stock_prices", staged)
     store.drop_stage("snapshot")
     return LoadResult("replaced" if n else "empty", 0, n, n if n else store.read("stock_prices").count())
 

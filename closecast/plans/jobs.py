@@ -153,9 +153,13 @@ LAYER_TABLES = ("stock_prices", "price_forecasts", "final_prices_forecast")
 
 
 def ensure_layer_tables(store: TableStore) -> None:
-    """Create the price, forecast and final tables with their schemas when absent."""
-    for t in LAYER_TABLES:
-        store.ensure(t)
+    """Create the price, forecast and final tables when absent.
+
+    Prices and forecasts are kept by month, so that a run writes only the months it touches.
+    """
+    store.ensure("stock_prices", ingest.MONTHLY_PRICES, ingest.MONTH_COLUMN)
+    store.ensure("price_forecasts", MONTHLY_FORECASTS, FORECAST_MONTH)
+    store.ensure("final_prices_forecast")
 
 
 def daily_run(store: TableStore, feed: DataFrame, watchlists: DataFrame, cfg: RunConfig) -> JobResult:

@@ -16,10 +16,14 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closecast.sources.tables import SCHEMAS, empty_frame
 
+#: Names the folder that one write adds to a partition.
+VERSION_COLUMN = "table_version"
+
 
 def checkpoint_base(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, also registered for `checkpoint()`.
@@ -154,12 +158,15 @@ class TableStore:
         if not self.exists(name):
             self._write_text(f"{self.root}/{name}/_current", json.dumps({"version": 0, "path": path, "partitions": []}))
 
-    def ensure(self, name: str, schema: T.StructType | None = None, partition_by: list[str] | None = None) -> None:
+    def ensure(self, name: str, schema: T.StructType | None = None, partition_col: str | None = None) -> None:
         """Create an empty table with its declared schema when it is absent."""
         if self.exists(name):
             return
-        schema = schema or SCHEMAS[name]
-        self.replace(name, empty_frame(self.spark, schema), partition_by=partition_by)
+        empty = empty_frame(self.spark, schema or SCHEMAS[name])
+        if partition_col:
+            self.partition_table(name, empty, partition_col)
+        else:
+            self.replace(name, empty)
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The live version of a table (an empty frame when it does not exist)."""
@@ -172,7 +179,12 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(p["path"])
+        if "folders" not in p:
+            return reader.parquet(p["path"])
+        if not p["folders"] and schema is not None:
+            return empty_frame(self.spark, schema)
+        live = reader.option("basePath", p["path"]).parquet(*(f"{p['path']}/{value}/{label}" for value, label in p["folders"].items()))
+        return live.select(*schema.fieldNames()) if schema is not None else live.drop(VERSION_COLUMN)
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Materialize an intermediate result under the store and read it back.
@@ -191,7 +203,7 @@ class TableStore:
         for path in self._stages.pop(name, []):
             self._delete_own(path)
 
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def replace(self, name: str, df: DataFrame) -> str:
         """Replace a table's contents through a staged copy and return the new path.
 
         The new rows are written to a fresh version folder; only when that
@@ -200,57 +212,43 @@ class TableStore:
         """
         version = self.version(name) + 1
         path = f"{self.root}/{name}/v{version}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         self._write_text(
             f"{self.root}/{name}/_current",
-            json.dumps({"version": version, "path": path, "partitions": list(partition_by or [])}),
+            json.dumps({"version": version, "path": path, "partitions": []}),
         )
         return path
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_col: str) -> str:
-        """Rewrite only the partitions present in `rows`, through a staged copy.
+    def partition_table(self, name: str, df: DataFrame, partition_col: str) -> str:
+        """Replace a table's contents, keeping one folder for each value of a column."""
+        return self._write_partitions(name, df, partition_col, {})
 
-        `rows` must hold the complete new contents of every partition it
-        touches.  They are first written to a staging folder (so the plan may
-        read the table itself), then Spark's dynamic partition overwrite swaps
-        in exactly those partitions; files of other partitions are not
-        touched.  The table lives at one fixed path once partitioned.
-        """
+    def replace_partitions(self, name: str, rows: DataFrame, partition_col: str) -> str:
+        """Replace only the partitions present in `rows`, which holds their complete new contents."""
         p = self._pointer(name)
-        fixed = f"{self.root}/{name}/partitioned"
-        if p is None or p["path"] != fixed:
-            raise ValueError(f"table {name} is not stored partitioned; call partition_table first")
-        staged = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:8]}"
-        rows.write.mode("errorifexists").partitionBy(partition_col).parquet(staged)
-        (
-            self.spark.read.parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(fixed)
-        )
-        self._delete_own(staged)
-        self._write_text(
-            f"{self.root}/{name}/_current",
-            json.dumps({"version": int(p["version"]) + 1, "path": fixed, "partitions": [partition_col]}),
-        )
-        return fixed
+        if p is None or "folders" not in p or p["partitions"] != [partition_col]:
+            raise ValueError(f"table {name} is not stored by {partition_col}; call partition_table first")
+        return self._write_partitions(name, rows, partition_col, p["folders"])
 
-    def partition_table(self, name: str, df: DataFrame, partition_col: str) -> str:
-        """Store a table's rows partitioned by one column at its fixed path."""
-        fixed = f"{self.root}/{name}/partitioned"
-        staged = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").partitionBy(partition_col).parquet(staged)
-        self.spark.read.parquet(staged).write.mode("overwrite").partitionBy(partition_col).parquet(fixed)
-        self._delete_own(staged)
+    def _write_partitions(self, name: str, rows: DataFrame, partition_col: str, kept: dict[str, str]) -> str:
+        """Write `rows` beside the files of earlier versions, then name each partition's live folder.
+
+        No earlier file is touched, so the plan may read the table itself, and
+        a stop at any point leaves the old or the new contents of all partitions.
+        """
+        version = self.version(name) + 1
+        label = f"{VERSION_COLUMN}={version}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{name}/partitioned"
+        stamped = rows.withColumn(VERSION_COLUMN, F.lit(label.partition("=")[2]))
+        stamped.write.mode("append").partitionBy(partition_col, VERSION_COLUMN).parquet(path)
+        jvm, fs = self._fs()
+        written = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/*/{label}")) or []
+        folders = kept | {s.getPath().getParent().getName(): label for s in written}
         self._write_text(
             f"{self.root}/{name}/_current",
-            json.dumps({"version": self.version(name) + 1, "path": fixed, "partitions": [partition_col]}),
+            json.dumps({"version": version, "path": path, "partitions": [partition_col], "folders": folders}),
         )
-        return fixed
+        return path
 
     def marker(self, key: str) -> bool:
         """True when a step marker was recorded (for restartable jobs)."""

@@ -10,7 +10,7 @@ from closecast.functions.numbers import parse_price
 from closecast.functions.symbols import parse_symbol_list
 from closecast.operators import learned
 from closecast.operators.quality import ConstraintViolation
-from closecast.plans import ingest
+from closecast.plans import ingest, jobs
 from closecast.sources import TableStore
 
 
@@ -34,6 +34,38 @@ def test_a_stop_before_the_rename_keeps_the_old_table(spark, tmp_path, monkeypat
     assert again.read("numbers", spark.range(1).schema).count() == 5
 
 
+def test_a_stop_while_months_are_replaced_keeps_all_old_ones(spark, tmp_path, monkeypatch):
+    rows = lambda n, *months: spark.createDataFrame([(n, m) for m in months], "n int, month string")
+    store = TableStore(spark, str(tmp_path))
+    store.partition_table("numbers", rows(1, "2024-01", "2024-02", "2024-03"), "month")
+
+    def stopped(path, text):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "_write_text", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            store.replace_partitions("numbers", rows(2, "2024-01", "2024-02"), "month")
+    again = TableStore(spark, str(tmp_path))
+    contents = lambda: {(r["month"], r["n"]) for r in again.read("numbers", rows(1, "").schema).collect()}
+    assert contents() == {("2024-01", 1), ("2024-02", 1), ("2024-03", 1)}
+    again.replace_partitions("numbers", rows(3, "2024-02", "2024-04"), "month")
+    assert contents() == {("2024-01", 1), ("2024-02", 3), ("2024-03", 1), ("2024-04", 3)}
+
+
+def test_a_replaced_price_table_stays_stored_by_month(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    jobs.ensure_layer_tables(store)
+    assert store.read("stock_prices").count() == 0
+    quotes = spark.createDataFrame(
+        [(1, 1, "2024-01-05", "A", "1.5"), (2, 1, "2024-02-05", "A", "2.5")], "quote_id long, fetch_id long, ts string, symbol string, close string"
+    ).selectExpr("*", "timestamp_ntz'2024-03-01' as fetched_at", *(f"cast(null as string) as {c}" for c in ("open", "high", "low", "adj_close", "volume")))
+    for mode in ("replace", "upsert"):
+        ingest.ingest_prices(store, quotes, "2024-03-01", mode=mode)
+        assert store.partitions("stock_prices") == [ingest.MONTH_COLUMN]
+        assert sorted(r["close"] for r in store.read("stock_prices").collect()) == [1.5, 2.5]
+
+
 def test_text_after_the_value_is_not_ignored(spark):
     row = spark.range(1).select(
         parse_trade_date(F.lit("2024-01-05\n")).alias("date"),
