@@ -293,17 +293,22 @@ BATCH_RUN_TS = "2025-01-01 06:00:00"
 BATCH_MONTH_START, BATCH_MONTH_END = "2024-12-01", "2025-01-01"
 
 
-def december_batch(spark: SparkSession, base_dir: str, start=BATCH_MONTH_START, end=BATCH_MONTH_END) -> DataFrame:
-    """One incoming batch: fetches landed in [start, end), one row per key, latest fetch wins."""
+def december_batch(spark: SparkSession, base_dir: str, start=BATCH_MONTH_START, end=BATCH_MONTH_END, unread: tuple[str, ...] = ()) -> DataFrame:
+    """One incoming batch: fetches landed in [start, end), one row per key, latest fetch wins.
+
+    Measures named in `unread` are left null, so that the scan needn't read them.
+    """
     feed = read_table(spark, base_dir, "quote_feed")
     landed = feed.where((F.col("fetched_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("fetched_at") < F.lit(end).cast("timestamp_ntz")))
+    landed = landed.withColumns({c: F.lit(None).cast("string") for c in unread})
     cleaned = cleaning.clean_quote_batches(landed)
     return upsert.latest_per_key(cleaned, PRICE_KEY, ["fetched_at", "fetch_id"]).select(*BATCH_VALUES)
 
 
 def delete_batch_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored rows whose (symbol, trade_date) the incoming batch does not hold."""
-    return upsert.delete_matching(read_table(spark, base_dir, "stock_prices"), december_batch(spark, base_dir))
+    keys = december_batch(spark, base_dir, unread=("open", "high", "low", "adj_close", "volume"))
+    return upsert.delete_matching(read_table(spark, base_dir, "stock_prices"), keys)
 
 
 def upsert_prices(spark: SparkSession, base_dir: str, run_ts=BATCH_RUN_TS) -> DataFrame:
