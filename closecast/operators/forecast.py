@@ -25,19 +25,23 @@ def _non_finite(c: Column) -> Column:
     return F.isnan(c) | (F.abs(c) == F.lit(float("inf")))
 
 
-def series_summary(rows: DataFrame, series_col: str = "symbol", date_col: str = "trade_date", value_col: str = "close") -> DataFrame:
+def series_days(rows: DataFrame, series_col: str = "symbol", date_col: str = "trade_date", value_col: str = "close") -> DataFrame:
+    """One row per series and date with what `summarize_days` needs of its stored rows."""
+    return rows.groupBy(series_col, date_col).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(_non_finite(F.col(value_col)).cast("int")).alias("_bad"),
+        F.max(value_col).alias("_v"),
+    )
+
+
+def summarize_days(days: DataFrame, series_col: str = "symbol", date_col: str = "trade_date") -> DataFrame:
     """Per series: row and date counts, quality flags, end points and unfit reason.
 
     Columns: series_col, n_rows, n_points (distinct dates), first_date,
     first_close, last_date, last_close, reason (null when the series can be
     fit).  End points are only meaningful for fit series (dates are unique).
     """
-    per_day = rows.groupBy(series_col, date_col).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max(_non_finite(F.col(value_col)).cast("int")).alias("_bad"),
-        F.max(value_col).alias("_v"),
-    )
-    s = per_day.groupBy(series_col).agg(
+    s = days.groupBy(series_col).agg(
         F.sum("_n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_points"),
         F.max("_n").alias("_max_n"),
@@ -55,6 +59,11 @@ def series_summary(rows: DataFrame, series_col: str = "symbol", date_col: str =
     return s.withColumn("reason", reason).drop("_max_n", "_any_bad")
 
 
+def series_summary(rows: DataFrame, series_col: str = "symbol", date_col: str = "trade_date", value_col: str = "close") -> DataFrame:
+    """The summary of each series' stored rows (see `summarize_days`)."""
+    return summarize_days(series_days(rows, series_col, date_col, value_col), series_col, date_col)
+
+
 def unfit_series(summary: DataFrame, series_col: str = "symbol") -> DataFrame:
     """Series the forecaster skips, with the first reason that applies."""
     return summary.where(F.col("reason").isNotNull()).select(series_col, "reason", "n_rows")

@@ -16,6 +16,7 @@ seed, so a run over the same rows gives the same predictions.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -82,10 +83,10 @@ def _usable(df: DataFrame) -> DataFrame:
     return df.where(cond)
 
 
-def training_examples(rows: DataFrame, max_step: int, series_col: str = "symbol") -> DataFrame:
+def training_examples(rows: DataFrame, steps: Iterable[int], series_col: str = "symbol") -> DataFrame:
     """(origin, step) examples with the relative change to the target-day close."""
     feats = _usable(origin_features(rows, series_col))
-    stepped = feats.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(int(max_step)))))
+    stepped = feats.withColumn("step", F.explode(F.array(*(F.lit(int(s)) for s in steps))))
     stepped = stepped.withColumn("_target_date", F.date_add("trade_date", F.col("step")))
     targets = rows.select(series_col, F.col("trade_date").alias("_target_date"), F.col("close").alias("_target_close"))
     ex = stepped.join(targets, [series_col, "_target_date"], "inner")
@@ -100,17 +101,18 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[assembler, gbt])
 
 
-def fit_gbt(rows: DataFrame, summary: DataFrame, horizon: int, series_col: str = "symbol") -> FittedGBT:
-    """Train one model over all fit series on steps 1..horizon."""
+def fit_gbt(rows: DataFrame, summary: DataFrame, horizon: int, series_col: str = "symbol", later_steps: Iterable[int] = ()) -> FittedGBT:
+    """Train one model over all fit series on steps 1..horizon, and on single later steps if asked."""
+    steps = sorted({*range(1, int(horizon) + 1), *later_steps})
     fit_rows = rows.join(summary.where(F.col("reason").isNull()).select(series_col), series_col, "left_semi")
-    examples = training_examples(fit_rows, horizon, series_col).select(*FEATURES, "label")
+    examples = training_examples(fit_rows, steps, series_col).select(*FEATURES, "label")
     checkpoint_base(rows.sparkSession)
     examples = examples.checkpoint(eager=True)
     n = examples.count()
     if n == 0:
         raise ValueError("no training examples: every series is too short for the learned model")
     model = _pipeline().fit(examples)
-    return FittedGBT(model=model, n_examples=n, max_step=int(horizon))
+    return FittedGBT(model=model, n_examples=n, max_step=steps[-1])
 
 
 def forecast(fitted: FittedGBT, rows: DataFrame, summary: DataFrame, horizon: int, series_col: str = "symbol") -> DataFrame:
@@ -150,7 +152,8 @@ def backtest(rows: DataFrame, holdout: int = 14, series_col: str = "symbol") ->
 
     The model is trained on the non-held-out rows of every series; each
     held-out date is predicted from the series' last training row with
-    step = days since that row.
+    step = days since that row.  Beyond `holdout` days only steps that occur
+    are trained on, so one ticker's long suspension adds few examples.
     """
     split = fc.holdout_split(rows, holdout, series_col=series_col)
     train = split.where(~F.col("held_out")).drop("held_out")
@@ -158,13 +161,13 @@ def backtest(rows: DataFrame, holdout: int = 14, series_col: str = "symbol") ->
     fit = summary.where(F.col("reason").isNull()).select(series_col, "last_date", "last_close")
     test = split.where(F.col("held_out") & F.col("close").isNotNull() & ~F.isnan("close")).join(fit, series_col, "inner")
     test = test.withColumn("step", F.datediff("trade_date", "last_date"))
-    max_step = test.agg(F.max("step")).first()[0]
+    steps = [r["step"] for r in test.select("step").distinct().collect()]
     drift = fc.score_drift_holdout(rows, holdout, series_col).select(
         series_col, "n_holdout", F.col("mae").alias("mae_drift"), F.col("mape").alias("mape_drift")
     )
-    if max_step is None:
+    if not steps:
         return drift.withColumn("mae_gbt", F.lit(None).cast("double")).withColumn("mape_gbt", F.lit(None).cast("double"))
-    fitted = fit_gbt(train, summary, int(max_step), series_col)
+    fitted = fit_gbt(train, summary, holdout, series_col, steps)
     feats = _usable(origin_features(train.join(fit.select(series_col), series_col, "left_semi"), series_col))
     origin = feats.join(fit.select(series_col, "last_date"), series_col).where(F.col("trade_date") == F.col("last_date"))
     origin = origin.select(series_col, *[c for c in FEATURES if c not in ("step", "target_weekday")], F.col("close").alias("origin_close"))

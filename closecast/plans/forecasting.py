@@ -135,7 +135,8 @@ def forecast_per_watchlist(spark: SparkSession, base_dir: str, as_of=AS_OF) -> D
 
     A fit depends only on (symbol, lookback), so fits are computed once per
     distinct pair and then joined to the watchlists: stored rows are never
-    copied per watchlist, however many lists share a ticker.
+    copied per watchlist, however many lists share a ticker.  The longest
+    lookback bounds what is read.
     """
     parsed = wl.parse_watchlists(read_table(spark, base_dir, "watchlists"))
     members = parsed.select(
@@ -144,13 +145,15 @@ def forecast_per_watchlist(spark: SparkSession, base_dir: str, as_of=AS_OF) -> D
     pairs = members.select("symbol", "lookback_days").distinct()
     prices = read_table(spark, base_dir, "stock_prices")
     as_of_date = F.lit(str(as_of)[:10]).cast("date")
-    rows = (
-        prices.where(F.col("close").isNotNull() & (F.col("trade_date") < as_of_date))
+    longest = pairs.agg(F.max("lookback_days")).first()[0] or 0
+    recent = prices.where(F.col("close").isNotNull() & (F.col("trade_date") < as_of_date) & (F.col("trade_date") >= F.date_sub(as_of_date, longest)))
+    days = (
+        fc.series_days(wl.restrict_symbols(recent, pairs.select("symbol").distinct()))
         .join(pairs, "symbol", "inner")
         .where(F.col("trade_date") >= F.date_sub(as_of_date, F.col("lookback_days")))
         .withColumn("series", F.struct("symbol", "lookback_days"))
     )
-    fit = fc.fit_drift(fc.series_summary(rows, series_col="series"), series_col="series")
+    fit = fc.fit_drift(fc.summarize_days(days, series_col="series"), series_col="series")
     fit = fit.select("series.symbol", "series.lookback_days", "first_date", "first_close", "last_date", "last_close", "n_points", "slope")
     joined = members.join(fit, ["symbol", "lookback_days"], "inner")
     pred = fc.drift_horizon(joined, 0, "daily", horizon_col="horizon_days")

@@ -251,9 +251,9 @@ def replay_daily_runs(spark: SparkSession, base_dir: str, first="2024-12-02", la
 def all_run_batches(prices: DataFrame, symbols: DataFrame, first, last, lookback_days: int, horizon: int) -> DataFrame:
     """Drift forecast rows of every daily run in [first, last], tagged with run_date.
 
-    A stored row on date d belongs to the runs with as_of in (d, d + lookback];
-    expanding each row to those runs (at most the number of runs) lets one
-    aggregation fit every (run, series) pair.
+    Stored rows are combined per symbol and date first.  A date d belongs to the
+    runs with as_of in (d, d + lookback]; expanding each date to those runs (at
+    most the number of runs) lets one aggregation fit every (run, series) pair.
     """
     first_d, last_d = dt.date.fromisoformat(str(first)[:10]), dt.date.fromisoformat(str(last)[:10])
     lo = F.lit(first_d.isoformat()).cast("date")
@@ -263,12 +263,12 @@ def all_run_batches(prices: DataFrame, symbols: DataFrame, first, last, lookback
         & (F.col("trade_date") >= F.date_sub(lo, int(lookback_days)))
         & (F.col("trade_date") < hi)
     )
-    rows = wl.restrict_symbols(rows, symbols)
+    days = fc.series_days(wl.restrict_symbols(rows, symbols))
     start = F.greatest(F.date_add("trade_date", 1), lo)
     end = F.least(F.date_add("trade_date", int(lookback_days)), hi)
-    expanded = rows.where(start <= end).withColumn("run_date", F.explode(F.sequence(start, end)))
+    expanded = days.where(start <= end).withColumn("run_date", F.explode(F.sequence(start, end)))
     expanded = expanded.withColumn("series", F.struct("run_date", "symbol"))
-    fit = fc.fit_drift(fc.series_summary(expanded, series_col="series"), series_col="series")
+    fit = fc.fit_drift(fc.summarize_days(expanded, series_col="series"), series_col="series")
     pred = fc.drift_horizon(fit, horizon, "daily", series_col="series")
     return pred.select(
         F.col("series.symbol").alias("symbol"),
