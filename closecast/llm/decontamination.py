@@ -1,7 +1,8 @@
-"""Passages of benchmark items inside documents, found by spaced seeds and checked word by word."""
+"""Passages of benchmark items inside documents, found by short runs of equal words and checked word by word."""
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -15,10 +16,6 @@ from closecast.llm.tables import Remembered, corpus_table, map_texts, staged, wi
 
 WORD = re.compile(r"\w+")
 
-#: Positions of a window that count (1) and that are ignored (0).  Whatever single
-#: word of a passage is changed, some window beside or across it still agrees.
-MASKS = ("1111111100000", "1101100110110", "1010111001101")
-
 #: Words of benchmark items that are searched for in one pass over the documents.
 BLOCK_WORDS = 1_000_000
 
@@ -34,42 +31,52 @@ def word_hasher():
     return hashed
 
 
-def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
-    """One hash for each window of hashed words, over the positions that `mask` counts."""
-    n = len(words) - len(mask) + 1
-    total = np.zeros(max(n, 0), dtype=np.uint64)
-    for at, counts in enumerate(mask):
-        if counts == "1" and n > 0:
-            total = total * np.uint64(0x100000001B3) + words[at : at + n]
+def seed_length(n_words: int, shortest: int, alike: float) -> int:
+    """Words that are equal in a row in every stretch that follows an item of `n_words`, wherever its changed words stand.
+
+    The changed words of a stretch cut its equal ones into one run more than they are.
+    """
+    runs = []
+    for n in range(min(shortest, n_words), n_words + 1):
+        equal = math.ceil(n * (alike - 1e-9))
+        runs.append(math.ceil(equal / (n - equal + 1)))
+    return max(1, min(runs))
+
+
+def seed_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """One hash for each run of `length` hashed words."""
+    n = max(len(words) - length + 1, 0)
+    total = np.zeros(n, dtype=np.uint64)
+    for at in range(length if n else 0):
+        total = total * np.uint64(0x100000001B3) + words[at : at + n]
     return total ^ (total >> np.uint64(31))
 
 
 class Items:
-    """Hashed words of some benchmark items with the sorted seeds of their windows."""
+    """Hashed words of some benchmark items with the sorted seeds that no stretch following them can lack."""
 
-    def __init__(self, rows: list[tuple[int, str]]):
+    def __init__(self, rows: list[tuple[int, str]], shortest: int, alike: float):
         hashed = word_hasher()
         texts = [(i, hashed(t)) for i, t in rows]
         self.texts = [(i, w) for i, w in texts if len(w)]
-        width = len(MASKS[0])
-        # An item shorter than a window is searched for as a whole.
-        self.masks = [*MASKS, *("1" * n for n in sorted({len(w) for _, w in self.texts if len(w) < width}))]
+        self.shortest, self.alike = shortest, alike
+        by_size = {n: seed_length(n, shortest, alike) for n in {len(w) for _, w in self.texts}}
         self.seeds = []
-        for mask in self.masks:
-            own = [(k, seed_hashes(w, mask)) for k, (_, w) in enumerate(self.texts) if (len(w) >= width if len(mask) == width else len(w) == len(mask))]
-            seeds = np.concatenate([s for _, s in own]) if own else np.empty(0, np.uint64)
-            item = np.concatenate([np.full(len(s), k) for k, s in own]) if own else np.empty(0, int)
-            at = np.concatenate([np.arange(len(s)) for _, s in own]) if own else np.empty(0, int)
+        for length in sorted(set(by_size.values())):
+            own = [(k, seed_hashes(w, length)) for k, (_, w) in enumerate(self.texts) if by_size[len(w)] == length]
+            seeds = np.concatenate([s for _, s in own])
+            item = np.concatenate([np.full(len(s), k) for k, s in own])
+            at = np.concatenate([np.arange(len(s)) for _, s in own])
             order = np.argsort(seeds, kind="stable")
             near = np.zeros(1 << 20, dtype=bool)
             near[(seeds & np.uint64(0xFFFFF)).astype(np.int64)] = True
-            self.seeds.append((mask, seeds[order], item[order], at[order], near))
+            self.seeds.append((length, seeds[order], item[order], at[order], near))
 
-    def overlaps(self, words: np.ndarray, shortest: int, alike: float) -> Iterator[tuple[int, int, int, int]]:
+    def overlaps(self, words: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(item id, first word, end, equal words) of stretches of `words` that follow an item."""
         lines = set()
-        for mask, seeds, item, at, near in self.seeds:
-            own = seed_hashes(words, mask)
+        for length, seeds, item, at, near in self.seeds:
+            own = seed_hashes(words, length)
             where = np.flatnonzero(near[(own & np.uint64(0xFFFFF)).astype(np.int64)])
             low, high = np.searchsorted(seeds, own[where], "left"), np.searchsorted(seeds, own[where], "right")
             for p, a, b in zip(where[low < high].tolist(), low[low < high].tolist(), high[low < high].tolist()):
@@ -78,7 +85,9 @@ class Items:
             i, text = self.texts[k]
             first, end = max(0, -shift), min(len(text), len(words) - shift)
             equal = text[first:end] == words[first + shift : end + shift]
-            if found := best_stretch(equal, min(shortest, len(text)), alike):
+            least = min(self.shortest, len(text))
+            # Most lines share a few words only.
+            if np.count_nonzero(equal) >= least * (self.alike - 1e-9) and (found := best_stretch(equal, least, self.alike)):
                 a, b, n = found
                 yield i, first + shift + a, first + shift + b, n
 
@@ -120,11 +129,11 @@ def find_overlaps(docs: DataFrame, items: DataFrame, shortest: int = 20, alike:
         block = spark.sparkContext.broadcast(rows)
 
         def start():
-            known, hashed = Items(block.value), word_hasher()
+            known, hashed = Items(block.value, shortest, alike), word_hasher()
 
             def work(ids: list, texts: list) -> Iterator[tuple]:
                 for i, text in zip(ids, texts):
-                    yield from ((i, *found) for found in known.overlaps(hashed(text or ""), shortest, alike))
+                    yield from ((i, *found) for found in known.overlaps(hashed(text or "")))
 
             return work
 

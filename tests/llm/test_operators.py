@@ -128,6 +128,16 @@ def test_benchmark_passages_with_changed_words(spark, documents):
         assert {(r["doc_id"], r["item_id"]) for r in got} == {(1, 0), (2, 0), (6, 3)}
 
 
+@pytest.mark.parametrize("size, changes", [(5, 1), (10, 2), (13, 2), (15, 3), (17, 3), (20, 4)])
+def test_benchmark_passages_with_words_changed_anywhere(size, changes):
+    item = " ".join(WORDS[:size])
+    items, words = decontamination.Items([(7, item)], 20, 0.8), decontamination.word_hasher()(f"before {item} after")
+    for places in itertools.combinations(range(1, size + 1), changes):
+        altered = words.copy()
+        altered[list(places)] = 0
+        assert [f[0] for f in items.overlaps(altered)] == [7], places
+
+
 def test_languages_of_held_out_texts(spark, odd):
     """Two made-up languages with their own syllables."""
     make = lambda i: " ".join(random.Random(i).choices([w for w in WORDS if (w[1] in "ae") == i % 2], k=40))
