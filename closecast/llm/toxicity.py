@@ -29,18 +29,20 @@ QUOTES = "\"'“”„«»‘’"
 
 
 class FuzzyLexicon:
-    """Finds the lexicon terms within one edit of a word.
+    """Finds the lexicon terms within one edit of a word: a letter more, less or another, or two neighbours swapped.
 
     The terms form a trie.  Its nodes, each with the number of edits spent, are
     the states of a Levenshtein automaton; sets of them are followed together,
-    and each step is worked out when it first occurs.  Most words leave all
-    terms behind after a few letters.  Terms of fewer than `shortest` letters
-    match as they are.
+    and each step is worked out when it first occurs.  In the middle of a swap a
+    state has the letter that must come next in place of the number.  Most words
+    leave all terms behind after a few letters.  Terms of fewer than `shortest`
+    letters match as they are, and so do stems, which end in *.
     """
 
     def __init__(self, terms: list[str], shortest: int = 5):
         self.children: list[dict[str, int]] = [{}]
         self.term: list[str | None] = [None]
+        self.stem: list[str | None] = [None]
         for term in terms:
             node = 0
             for letter in term.rstrip("*"):
@@ -48,24 +50,30 @@ class FuzzyLexicon:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
                     self.term.append(None)
+                    self.stem.append(None)
                 node = self.children[node][letter]
-            self.term[node] = term
+            (self.stem if term[-1] == "*" else self.term)[node] = term
         self.shortest = shortest
         self.start = (self._closed({(0, 0)}), None)
         self.steps: dict[tuple[tuple, str], tuple[frozenset, str | None]] = {}
 
-    def _closed(self, states: set[tuple[int, int]]) -> frozenset:
+    def _closed(self, states: set[tuple[int, int | str]]) -> frozenset:
         """With the states that leaving out one letter of a term reaches."""
-        return frozenset(states | {(child, 1) for node, edits in states if not edits for child in self.children[node].values()})
+        return frozenset(states | {(child, 1) for node, edits in states if edits == 0 for child in self.children[node].values()})
 
     def _step(self, states: frozenset, letter: str) -> frozenset:
         after = set()
         for node, edits in states:
+            if isinstance(edits, str):
+                if letter == edits:
+                    after.add((node, 1))
+                continue
             if letter in self.children[node]:
                 after.add((self.children[node][letter], edits))
             if not edits:
                 after.add((node, 1))
                 after.update((child, 1) for child in self.children[node].values())
+                after.update((self.children[child][letter], first) for first, child in self.children[node].items() if letter in self.children[child])
         return self._closed(after)
 
     def match(self, word: str) -> tuple[str, int] | None:
@@ -80,12 +88,12 @@ class FuzzyLexicon:
                 found = states[1] and (0, states[1])
                 break
         else:
-            reached = ((edits, self.term[node]) for node, edits in states[0] if self.term[node])
-            found = min(((e, t) for e, t in reached if not e or len(t) >= self.shortest and t[-1] != "*"), default=None)
+            reached = ((edits, self.term[node]) for node, edits in states[0] if self.term[node] and edits in (0, 1))
+            found = min(((e, t) for e, t in reached if not e or len(t) >= self.shortest), default=None)
         return found and (found[1], found[0])
 
     def _stem(self, states: frozenset) -> str | None:
-        return min((t for node, edits in states if not edits and (t := self.term[node]) and t[-1] == "*"), default=None)
+        return min((t for node, edits in states if edits == 0 and (t := self.stem[node])), default=None)
 
 
 @dataclass
@@ -125,6 +133,8 @@ def choose_terms(rows: list[tuple[int, str]], most_terms: int = 500, fewest: int
     times likelier there than elsewhere.  Places count by the word before, so
     that copies of a text count once.  A stem, of four letters or more, stands
     for the words that begin with it where it marks more places than any of them.
+    Words that mark label 1 stay terms beside their stem, so that their
+    misspellings are found too; they don't count among the `most_terms`.
     """
     seen, total = [Counter(), Counter()], Counter()
     places: list[set[tuple[str, str]]] = [set(), set()]
@@ -145,7 +155,8 @@ def choose_terms(rows: list[tuple[int, str]], most_terms: int = 500, fewest: int
         single = w[-1] == "*" and any(v.startswith(stem) and marks[v] >= 0.9 * marks[w] for v in marks if v[-1] != "*")
         if not covered and not single and len(terms) < most_terms:
             terms.add(w)
-    return sorted(terms), frozenset(w for w, n in common.items() if n >= 2)
+    inflected = {w for w in marks if w[-1] != "*" and any(w[:n] + "*" in terms for n in range(4, len(w) + 1))}
+    return sorted(terms | inflected), frozenset(w for w, n in common.items() if n >= 2)
 
 
 def train(rows: list[tuple[int, str]]) -> ToxicityModel:

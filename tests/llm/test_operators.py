@@ -175,6 +175,30 @@ def test_toxicity_of_misspelled_and_quoted_terms(spark, documents):
     assert got[1] > 0.5 > max(got[2], got[3], got[4])
 
 
+def test_toxicity_of_misspelled_inflected_terms():
+    """Invented insults stand for real ones; both forms are common, so their stem is a term."""
+    rows = [(i % 2, f"{text(i, 20)} {('grumpfish', 'grumpfishes')[i // 2 % 2] if i % 2 else ''} {text(i + 500, 20)}") for i in range(80)]
+    model = toxicity.train(rows)
+    assert any(t[-1] == "*" for t in model.terms)
+    found = model.matcher()
+    for word in ("gumpfish", "gurmpfish", "grrumpfishes", "brumpfishes", "grmupfishes"):
+        assert found[word] and found[word][1] == 1, word
+    assert found["grumpfishy"][1] == 0 and not found["gurmpfsh"] and not found["lantern"]
+
+
+def test_swapped_letters_are_one_edit():
+    terms = ["abcde", "bacdef", "edcba"]
+    lexicon = toxicity.FuzzyLexicon(terms)
+
+    def near(term: str) -> set[str]:
+        cuts = [(term[:i], term[i:]) for i in range(len(term) + 1)]
+        return {a + c + b[k:] for a, b in cuts for c in ["", *"abcdefg"] for k in (0, 1)} | {a + b[1] + b[0] + b[2:] for a, b in cuts if len(b) > 1}
+
+    for word in set().union(*map(near, terms), *(near(w) for t in terms for w in near(t))):
+        want = min(((word != t, t) for t in terms if word in near(t)), default=None)
+        assert lexicon.match(word) == (want and (want[1], int(want[0]))), word
+
+
 def test_empty_tables(documents, spark):
     none = documents([])
     path = bpe.default_ranks()
