@@ -117,6 +117,10 @@ def test_passages_inside_and_near_equal_paragraphs(documents):
     assert by[1] & by[2] and by[3] & by[4] and not by[5] | by[6] | by[7]
 
 
+def test_bands_bring_like_paragraphs_together():
+    assert (1 - passages.ALIKE**passages.BAND_ROWS) ** passages.BANDS < 0.004
+
+
 def test_benchmark_passages_with_changed_words(spark, documents):
     item = text(1, 40)
     changed = item.split()
