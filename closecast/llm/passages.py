@@ -1,8 +1,9 @@
-"""Passages that documents share: near-equal paragraphs, and equal stretches inside any paragraph."""
+"""Passages that documents share: near-equal paragraphs, and equal stretches anywhere in the text."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ SHINGLE, ALIKE = 5, 0.8
 #: Bands of MinHash values: two paragraphs alike by 0.8 meet in one with probability 0.997.
 BANDS, BAND_ROWS = 11, 4
 
-#: Paragraphs of fewer words are left to line-level cleaning.
+#: Lines of fewer words are no paragraphs of their own, but count in stretches.
 SHORTEST = 13
 
 #: Words in a stretch.  One of every STRETCH stretches in a row is chosen by its
@@ -51,12 +52,13 @@ def _chosen(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.unique(views.argmin(axis=1) + np.arange(len(views)))
 
 
-def _paragraph_words(text: str | None, hashes: Remembered) -> Iterator[tuple[int, np.ndarray]]:
-    """(number, hashed words) of each paragraph that is long enough."""
-    for k, line in enumerate((text or "").lower().encode().split(b"\n")):
-        words = line.split()
-        if len(words) >= SHORTEST:
-            yield k, np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+def _lines(text: str | None) -> list[list[bytes]]:
+    """The words of each line."""
+    return [line.split() for line in (text or "").lower().encode().split(b"\n")]
+
+
+def _hashed(lines: list[list[bytes]], hashes: Remembered) -> np.ndarray:
+    return np.fromiter(map(hashes.__getitem__, chain.from_iterable(lines)), np.uint64)
 
 
 def _signatures(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,14 +71,14 @@ def _signatures(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tup
     return _mixed(digests), _mixed((least * SEEDS[:BAND_ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
 
 
-def _stretches(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Digest, paragraph and first word of the chosen stretches that lie within one paragraph."""
+def _stretches(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Digest and first word of the chosen stretches that lie within one document, which follow one another in `words`."""
     runs = _runs(words, STRETCH)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     within = owner[: len(runs)] == owner[len(words) - len(runs) :]
     at = _chosen(np.where(within, runs, np.uint64(2**64 - 1)), STRETCH)
     at = at[within[at]]
-    return runs[at], owner[at], at - starts[owner[at]]
+    return runs[at], at
 
 
 def find_units(docs: DataFrame) -> DataFrame:
@@ -86,22 +88,21 @@ def find_units(docs: DataFrame) -> DataFrame:
         hashes = Remembered(xxhash.xxh64_intdigest)
 
         def work(ids: list, texts: list) -> Iterator[tuple]:
-            found = [(i, k, words) for i, text in zip(ids, texts) for k, words in _paragraph_words(text, hashes)]
-            if not found:
-                return
-            sizes = np.array([len(w) for _, _, w in found])
-            words, starts = np.concatenate([w for _, _, w in found]), np.cumsum(sizes) - sizes
-            digests, bands = _signatures(words, starts, sizes)
-            for (i, k, own), digest, band in zip(found, digests.view(np.int64).tolist(), bands.view(np.int64)):
-                yield i, k, 0, len(own), digest, band
-            # A passage of 49 words has no room in shorter paragraphs.
-            found = [f for f in found if len(f[2]) >= 2 * STRETCH - 1]
-            if not found:
-                return
-            sizes = np.array([len(w) for _, _, w in found])
-            words, starts = np.concatenate([w for _, _, w in found]), np.cumsum(sizes) - sizes
-            for digest, at, first in zip(*(x.tolist() for x in _stretches(words, starts, sizes))):
-                yield found[at][0], found[at][1], first, STRETCH, digest - (digest >> 63 << 64), None
+            texts = [_lines(text) for text in texts]
+            lines = [line for text in texts for line in text]
+            words, sizes = _hashed(lines, hashes), np.array([len(line) for line in lines])
+            place = [(i, k) for i, text in zip(ids, texts) for k in range(len(text))]
+            long = np.flatnonzero(sizes >= SHORTEST)
+            if len(long):
+                own = sizes[long]
+                digests, bands = _signatures(words[np.repeat(sizes >= SHORTEST, sizes)], np.cumsum(own) - own, own)
+                for at, n, digest, band in zip(long.tolist(), own.tolist(), digests.view(np.int64).tolist(), bands.view(np.int64)):
+                    yield *place[at], 0, n, digest, band
+            digests, at = _stretches(words, np.array([sum(map(len, text)) for text in texts]))
+            line = np.repeat(np.arange(len(sizes)), sizes)[at]
+            first = at - (np.cumsum(sizes) - sizes)[line]
+            for digest, k, start in zip(digests.view(np.int64).tolist(), line.tolist(), first.tolist()):
+                yield *place[k], start, STRETCH, digest, None
 
         return work
 
@@ -119,9 +120,9 @@ def paragraph_shingles(docs: DataFrame) -> DataFrame:
         def work(texts: list, wanted: list) -> Iterator[tuple]:
             for text, rows in zip(texts, wanted):
                 nodes = {r["paragraph"]: r["node"] for r in rows}
-                for k, words in _paragraph_words(text, hashes):
-                    if k in nodes:
-                        yield nodes[k], np.unique(_runs(words, SHINGLE)).view(np.int64)
+                lines = _lines(text)
+                for k, node in nodes.items():
+                    yield node, np.unique(_runs(_hashed(lines[k : k + 1], hashes), SHINGLE)).view(np.int64)
 
         return work
 
@@ -147,8 +148,9 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     passages.  Paragraphs are lines of 13 words or more, in lower case.  Those
     that share four fifths of their five-word shingles are linked, and what is
     connected by links is one passage.  Equal stretches of 25 words show passages
-    of 49 words or more wherever they stand in a paragraph.  `start` and `n_words`
-    count words in the paragraph; `kept` marks the document of smallest id, from
+    of 49 words or more wherever they stand in the text; line breaks count as
+    spaces there.  `start` counts words in the line `paragraph`, and the `n_words`
+    from there may run on over the next lines; `kept` marks the document of smallest id, from
     the others the passage can be removed.
 
     Equal paragraphs are searched for once, and each band's bucket is linked by

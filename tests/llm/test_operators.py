@@ -117,6 +117,13 @@ def test_passages_inside_and_near_equal_paragraphs(documents):
     assert by[1] & by[2] and by[3] & by[4] and not by[5] | by[6] | by[7]
 
 
+def test_passages_across_short_lines(documents):
+    shared = text(1, 60).split()
+    verses = "\n".join(" ".join(shared[i : i + 6]) for i in range(0, 60, 6))
+    got = passages.shared_passages(documents([(1, f"{text(2, 30)}\n{verses}"), (2, f"{text(3, 9)} {' '.join(shared[:31])}\n\n{' '.join(shared[31:])} {text(4, 40)}"), (3, text(5, 90))])).collect()
+    assert {r["doc_id"] for r in got} == {1, 2}
+
+
 def test_bands_bring_like_paragraphs_together():
     assert (1 - passages.ALIKE**passages.BAND_ROWS) ** passages.BANDS < 0.004
 
