@@ -8,7 +8,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closecast.llm.graph import connected_components, linked_in_buckets
@@ -82,7 +82,10 @@ def _stretches(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def find_units(docs: DataFrame) -> DataFrame:
-    """(doc_id, paragraph, start, n_words, digest, bands) of paragraphs and of chosen stretches, which have no bands."""
+    """(doc_id, paragraph, start, n_words, digest, bands) of paragraphs and of chosen stretches.
+
+    Stretches have no paragraph and no bands; their start counts the words of the document.
+    """
 
     def start():
         hashes = Remembered(xxhash.xxh64_intdigest)
@@ -98,11 +101,12 @@ def find_units(docs: DataFrame) -> DataFrame:
                 digests, bands = _signatures(words[np.repeat(sizes >= SHORTEST, sizes)], np.cumsum(own) - own, own)
                 for at, n, digest, band in zip(long.tolist(), own.tolist(), digests.view(np.int64).tolist(), bands.view(np.int64)):
                     yield *place[at], 0, n, digest, band
-            digests, at = _stretches(words, np.array([sum(map(len, text)) for text in texts]))
-            line = np.repeat(np.arange(len(sizes)), sizes)[at]
-            first = at - (np.cumsum(sizes) - sizes)[line]
-            for digest, k, start in zip(digests.view(np.int64).tolist(), line.tolist(), first.tolist()):
-                yield *place[k], start, STRETCH, digest, None
+            sizes = np.array([sum(map(len, text)) for text in texts])
+            digests, at = _stretches(words, sizes)
+            owner = np.repeat(np.arange(len(sizes)), sizes)[at]
+            first = at - (np.cumsum(sizes) - sizes)[owner]
+            for digest, k, start in zip(digests.view(np.int64).tolist(), owner.tolist(), first.tolist()):
+                yield ids[k], None, start, STRETCH, digest, None
 
         return work
 
@@ -111,23 +115,84 @@ def find_units(docs: DataFrame) -> DataFrame:
     return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), start, schema)
 
 
-def paragraph_shingles(docs: DataFrame) -> DataFrame:
-    """(node, value) with the distinct shingles of each listed paragraph; `docs` has text and wanted (paragraph, node)."""
+def read_again(docs: DataFrame) -> DataFrame:
+    """(node, edge, value, places) of what is listed for each text.
+
+    `docs` has doc_id, text, wanted (paragraph, node) and edges.  A listed
+    paragraph yields its distinct shingles, without an edge.  Edge 2 * i yields
+    the hashed words before word i of the document, nearest first, with the
+    places (line * 2^32 + word in the line) of word i and of those before it;
+    edge 2 * i + 1 yields the words from word i on.  More than STRETCH - 1 words
+    are never needed; the node is the document then.
+    """
 
     def start():
         hashes = Remembered(xxhash.xxh64_intdigest)
 
-        def work(texts: list, wanted: list) -> Iterator[tuple]:
-            for text, rows in zip(texts, wanted):
-                nodes = {r["paragraph"]: r["node"] for r in rows}
+        def work(ids: list, texts: list, wanted: list, edges: list) -> Iterator[tuple]:
+            for i, text, rows, ends in zip(ids, texts, wanted, edges):
                 lines = _lines(text)
-                for k, node in nodes.items():
-                    yield node, np.unique(_runs(_hashed(lines[k : k + 1], hashes), SHINGLE)).view(np.int64)
+                for r in rows:
+                    yield r["node"], None, np.unique(_runs(_hashed(lines[r["paragraph"] : r["paragraph"] + 1], hashes), SHINGLE)).view(np.int64), None
+                if not ends:
+                    continue
+                words, sizes = _hashed(lines, hashes).view(np.int64), np.array([len(line) for line in lines])
+                line = np.repeat(np.arange(len(sizes)), sizes)
+                places = (line << 32) + np.arange(len(words)) - (np.cumsum(sizes) - sizes)[line]
+                for edge in ends:
+                    at = edge // 2
+                    low = max(at - STRETCH + 1, 0)
+                    if edge % 2:
+                        yield i, edge, words[at : at + STRETCH - 1], None
+                    else:
+                        yield i, edge, words[low:at][::-1].copy(), places[low : at + 1][::-1].copy()
 
         return work
 
-    schema = pa.schema([("node", pa.int64()), ("value", pa.list_(pa.int64()))])
-    return map_texts(docs, start, schema, ("text", "wanted"))
+    long = pa.int64()
+    schema = pa.schema([("node", long), ("edge", long), ("value", pa.list_(long)), ("places", pa.list_(long))])
+    return map_texts(docs, start, schema, ("doc_id", "text", "wanted", "edges"))
+
+
+def stretch_runs(stretches: DataFrame) -> DataFrame:
+    """(doc_id, first_id, shift, start, end) of equal stretches without a gap, against the first document that holds them.
+
+    Word i of the document is word i + shift of the first one.
+    """
+    first = stretches.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
+    met = stretches.join(first, "digest").where("doc_id > first.doc_id").selectExpr("doc_id", "first.doc_id as first_id", "first.start - start as shift", "start")
+    along = Window.partitionBy("doc_id", "first_id", "shift").orderBy("start")
+    met = met.withColumn("apart", F.coalesce(F.col("start") - F.lag("start").over(along) > STRETCH, F.lit(True)).cast("int"))
+    runs = met.withColumn("run", F.sum("apart").over(along)).groupBy("doc_id", "first_id", "shift", "run")
+    return runs.agg(F.min("start").alias("start"), (F.max("start") + STRETCH).alias("end")).drop("run")
+
+
+def run_edges(runs: DataFrame) -> DataFrame:
+    """Both edges of each run, in its document and in the first one."""
+    sides = runs.withColumn("edge", F.explode(F.expr("array(2L * start, 2L * end + 1)")))
+    return sides.withColumn("first_edge", F.expr("edge + 2L * shift"))
+
+
+def whole_runs(edges: DataFrame, seen: DataFrame) -> DataFrame:
+    """Every occurrence of the runs, lengthened to where the two texts stop agreeing.
+
+    Equal texts choose equal stretches, so fewer than STRETCH words are missing on either side.
+    """
+    own = seen.selectExpr("node as doc_id", "edge", "value", "places")
+    first = seen.selectExpr("node as first_id", "edge as first_edge", "value as first_value", "places as first_places")
+    more = edges.join(own, ["doc_id", "edge"]).join(first, ["first_id", "first_edge"]).withColumn(
+        "more", F.expr("cast(coalesce(nullif(array_position(zip_with(value, first_value, (x, y) -> x <=> y), false), 0) - 1, size(value)) as int)")
+    )
+    runs = more.groupBy("doc_id", "first_id", "shift", "start", "end").agg(
+        F.expr("cast(end - start + sum(more) as int) as n_words"), F.expr("max(places[more]) as place"), F.expr("max(first_places[more]) as first_place")
+    )
+    runs = staged(runs.select("doc_id", "place", "n_words", "first_id", "first_place", F.xxhash64("first_id", "first_place", "n_words").alias("passage_id")), "equal-runs")
+    kept = runs.groupBy("passage_id", "first_id", "first_place", "n_words").agg((F.count("*") + 1).alias("copies"))
+    others = runs.join(kept.select("passage_id", "copies"), "passage_id").withColumn("kept", F.lit(False))
+    kept = kept.selectExpr("first_id as doc_id", "first_place as place", "n_words", "passage_id", "copies", "true as kept")
+    return others.select(kept.columns).union(kept).selectExpr(
+        "doc_id", "cast(shiftright(place, 32) as int) as paragraph", "cast(place & 4294967295 as int) as start", "n_words", "passage_id", "copies", "kept"
+    )
 
 
 def alike(values: list, i: int, rest: np.ndarray) -> np.ndarray:
@@ -149,7 +214,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     that share four fifths of their five-word shingles are linked, and what is
     connected by links is one passage.  Equal stretches of 25 words show passages
     of 49 words or more wherever they stand in the text; line breaks count as
-    spaces there.  `start` counts words in the line `paragraph`, and the `n_words`
+    spaces there.  Such a passage is returned from where the text begins to agree
+    with the first document that holds the stretch to where it stops.  `start` counts words in the line `paragraph`, and the `n_words`
     from there may run on over the next lines; `kept` marks the document of smallest id, from
     the others the passage can be removed.
 
@@ -163,13 +229,16 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     met = staged(banded.join(banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket").select("node", "bucket"), "bands-met")
     first = paragraphs.join(met.select("node").distinct(), F.col("digest") == F.col("node")).groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     where = paragraphs.join(first, (F.col("digest") == first["node"]) & (paragraphs["doc_id"] == first["doc_id"])).select(first["doc_id"], "paragraph", "node")
-    wanted = where.groupBy("doc_id").agg(F.collect_list(F.struct("paragraph", "node")).alias("wanted"))
-    shingles = paragraph_shingles(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id"))
-    shingles = staged(shingles.dropDuplicates(["node"]), "shingles")
+    edges = run_edges(staged(stretch_runs(stretches), "stretch-runs"))
+    ends = edges.select("doc_id", "edge").union(edges.select("first_id", "first_edge")).distinct()
+    wanted = where.select("doc_id", F.struct("paragraph", "node").alias("paragraph"), F.lit(None).cast("long").alias("edge"))
+    wanted = wanted.unionByName(ends, allowMissingColumns=True).groupBy("doc_id").agg(F.collect_list("paragraph").alias("wanted"), F.collect_list("edge").alias("edges"))
+    seen = staged(read_again(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")), "texts-again")
+    shingles = seen.where("edge is null").select("node", "value").dropDuplicates(["node"])
     links = linked_in_buckets(met.join(shingles, "node"), alike, "array<bigint>", block=1024)
     groups = connected_components(links)
     near = paragraphs.drop("bands").join(groups, F.col("digest") == F.col("node"), "left").withColumn("passage_id", F.coalesce("component", "digest"))
-    return _shared(near).union(_shared(stretches.withColumn("passage_id", F.col("digest"))))
+    return _shared(near).union(whole_runs(edges, seen.where("edge is not null")))
 
 
 def _shared(units: DataFrame) -> DataFrame:

@@ -124,6 +124,16 @@ def test_passages_across_short_lines(documents):
     assert {r["doc_id"] for r in got} == {1, 2}
 
 
+def test_whole_passages_are_returned(documents):
+    rows, want = [], set()
+    for k, n in enumerate((49, 51, 60, 100, 333)):
+        shared = text(50 + k, n)
+        rows += [(10 * k + 1, f"{text(k, 30)}\none {shared} two"), (10 * k + 2, f"three {shared}"), (10 * k + 3, f"{shared}\nfour {text(k + 20, 30)}")]
+        want |= {(10 * k + 1, 1, 1, n, True), (10 * k + 2, 0, 1, n, False), (10 * k + 3, 0, 0, n, False)}
+    got = passages.shared_passages(documents(rows)).where("copies = 3").collect()
+    assert want <= {(r["doc_id"], r["paragraph"], r["start"], r["n_words"], r["kept"]) for r in got}
+
+
 def test_bands_bring_like_paragraphs_together():
     assert (1 - passages.ALIKE**passages.BAND_ROWS) ** passages.BANDS < 0.004
 
