@@ -12,9 +12,14 @@ collected into one task.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closecast.functions.trading_days import next_trading_days
+
 DRIFT = "DRIFT"
 
 # Reasons a series cannot be fit, in the order they are tested.
@@ -95,11 +100,13 @@ def next_weekday(date_col: Column, step: Column) -> Column:
     return F.date_add(date_col, (-wd + F.lit(7) * F.floor(k / 5) + k % 5).cast("int"))
 
 
-def drift_horizon(fit: DataFrame, horizon: int, calendar: str = "daily", series_col: str = "symbol", horizon_col: str | None = None) -> DataFrame:
+def drift_horizon(fit: DataFrame, horizon: int, calendar: str = "daily", series_col: str = "symbol", horizon_col: str | None = None,
+                  closed: Sequence[dt.date] = ()) -> DataFrame:
     """Future (series, ts, step, forecast) rows of fitted drift lines.
 
     `calendar="daily"` predicts the calendar days after the last date;
-    `"weekdays"` predicts Monday-to-Friday dates (holidays are not skipped).
+    `"weekdays"` predicts Monday-to-Friday dates (holidays are not skipped), and
+    `"exchange"` those of them that aren't among the `closed` days.
     The forecast is last_close + slope * elapsed days, neither rounded nor
     clamped.  With `horizon_col`, each row's own horizon is used instead.
     """
@@ -107,15 +114,19 @@ def drift_horizon(fit: DataFrame, horizon: int, calendar: str = "daily", series_
         n = F.lit(check_horizon(horizon))
     else:
         n = F.col(horizon_col)
-    stepped = fit.withColumn("step", F.explode(F.sequence(F.lit(1), n)))
+    if calendar == "exchange":
+        days = next_trading_days(F.col("last_date"), n, closed)
+        stepped = fit.select("*", F.posexplode(days).alias("step", "_day")).withColumn("step", F.col("step") + 1)
+    else:
+        stepped = fit.withColumn("step", F.explode(F.sequence(F.lit(1), n)))
     if calendar == "daily":
         ts = F.date_add(F.col("last_date"), F.col("step"))
         forecast = F.col("last_close") + F.col("slope") * F.col("step")
-    elif calendar == "weekdays":
-        ts = next_weekday(F.col("last_date"), F.col("step"))
+    elif calendar in ("weekdays", "exchange"):
+        ts = F.col("_day") if calendar == "exchange" else next_weekday(F.col("last_date"), F.col("step"))
         forecast = F.col("last_close") + F.col("slope") * F.datediff(ts, F.col("last_date"))
     else:
-        raise ValueError(f"unknown calendar {calendar!r}; use 'daily' or 'weekdays'")
+        raise ValueError(f"unknown calendar {calendar!r}; use 'daily', 'weekdays' or 'exchange'")
     keep = [c for c in fit.columns if c not in ("first_date", "first_close", "last_date", "last_close", "n_points", "slope")]
     return stepped.select(*keep, ts.alias("ts"), F.col("step").cast("int").alias("step"), forecast.alias("forecast"))
 

@@ -30,10 +30,14 @@ def delete_matching(target: DataFrame, batch: DataFrame, keys=PRICE_KEY) -> Data
     return target.join(batch.select(*keys).distinct(), list(keys), "left_anti")
 
 
+def stamped_rows(batch: DataFrame, run_ts, columns=PRICE_COLUMNS) -> DataFrame:
+    """Batch rows as the table stores them, with the load time."""
+    return batch.withColumn("load_ts", _ts(run_ts)).select(*columns)
+
+
 def append_rows(target: DataFrame, batch: DataFrame, run_ts, columns=PRICE_COLUMNS) -> DataFrame:
     """Target plus batch rows stamped with the load time; no key check."""
-    stamped = batch.withColumn("load_ts", _ts(run_ts)).select(*columns)
-    return target.select(*columns).unionByName(stamped)
+    return target.select(*columns).unionByName(stamped_rows(batch, run_ts, columns))
 
 
 def upsert_replace(target: DataFrame, batch: DataFrame, run_ts, keys=PRICE_KEY, columns=PRICE_COLUMNS) -> DataFrame:

@@ -322,13 +322,21 @@ def upsert_prices(spark: SparkSession, base_dir: str, run_ts=BATCH_RUN_TS) -> Da
     return store.read("stock_prices")
 
 
+def add_prices(store: TableStore, batch: DataFrame, run_ts) -> None:
+    """Add a batch to stock_prices in new files, without a key check."""
+    rows = upsert.stamped_rows(batch, run_ts)
+    if store.partitions("stock_prices") == [MONTH_COLUMN]:
+        rows = rows.withColumn(MONTH_COLUMN, upsert.month_of("trade_date"))
+    store.append("stock_prices", rows)
+
+
 def append_prices(spark: SparkSession, base_dir: str, run_ts=BATCH_RUN_TS) -> DataFrame:
     """Stored prices plus the incoming batch, stamped, without a key check."""
     store = seeded_store(spark, base_dir, "append")
     batch = store.stage("batch", december_batch(spark, base_dir))
     if not batch.isEmpty():
         check_batch(batch, key=())
-        store.replace("stock_prices", upsert.append_rows(store.read("stock_prices"), batch, run_ts))
+        add_prices(store, batch, run_ts)
     store.drop_stage("batch")
     return store.read("stock_prices")
 

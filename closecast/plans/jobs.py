@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from closecast.functions.trading_days import closed_days
 from closecast.operators import cleaning
 from closecast.operators import forecast as fc
 from closecast.operators import learned
@@ -39,13 +40,17 @@ FINAL_COLUMNS = [f.name for f in FINAL_PRICES.fields]
 
 @dataclass
 class RunConfig:
-    """Settings of one daily run; dates are explicit, never the wall clock."""
+    """Settings of one daily run; dates are explicit, never the wall clock.
+
+    `calendar` is "daily", "weekdays" or "exchange", which skips the `closed` days too.
+    """
 
     as_of: str
     run_ts: str
     lookback_days: int = 365
     horizon: int = 14
     calendar: str = "daily"
+    closed: tuple[dt.date, ...] = ()
     on_error: str = "skip"
     model: str = "drift"
 
@@ -67,7 +72,7 @@ def forecast_batch(prices: DataFrame, symbols: DataFrame, cfg: RunConfig, store:
     rows = training_rows(prices, symbols, cfg.as_of, cfg.lookback_days)
     summary = fc.series_summary(rows)
     if cfg.model == "drift":
-        pred = fc.drift_horizon(fc.fit_drift(summary), cfg.horizon, cfg.calendar)
+        pred = fc.drift_horizon(fc.fit_drift(summary), cfg.horizon, cfg.calendar, closed=cfg.closed)
         batch = fc.forecast_rows(pred, fc.DRIFT, cfg.horizon, cfg.run_ts)
     elif cfg.model == "gbt":
         fitted = learned.fit_gbt(rows, summary, cfg.horizon)
@@ -208,6 +213,18 @@ def forecast_history_by_month(spark: SparkSession, base_dir: str, as_of=FORECAST
     return store.read("price_forecasts", schema=MONTHLY_FORECASTS).withColumnRenamed(FORECAST_MONTH, "forecast_month")
 
 
+def forecast_trading_days(spark: SparkSession, base_dir: str, as_of=FORECAST_AS_OF, run_ts=FORECAST_RUN_TS, exchange: str = "XONE") -> DataFrame:
+    """Drift forecasts for the next days on which the exchange is open, merged into the history too."""
+    store = _store(spark, base_dir, "forecast-trading-days")
+    closed = closed_days(read_table(spark, base_dir, "exchange_holidays"), exchange)
+    cfg = RunConfig(as_of=as_of, run_ts=run_ts, calendar="exchange", closed=tuple(closed))
+    symbols = wl.watched_symbols(wl.parse_watchlists(read_table(spark, base_dir, "watchlists")))
+    fit = fc.fit_drift(fc.series_summary(training_rows(store.read("stock_prices"), symbols, cfg.as_of, cfg.lookback_days)))
+    predicted = store.stage("trading_day_forecasts", fc.drift_horizon(fit, cfg.horizon, cfg.calendar, closed=cfg.closed))
+    merge_into_history(store, fc.forecast_rows(predicted, fc.DRIFT, cfg.horizon, cfg.run_ts), cfg.run_ts)
+    return predicted
+
+
 def merge_forecasts(spark: SparkSession, base_dir: str, as_of=FORECAST_AS_OF, run_ts=FORECAST_RUN_TS) -> DataFrame:
     """Forecast history after merging one run's drift batch (same as a run)."""
     return train_and_forecast(spark, base_dir, as_of, run_ts)
@@ -344,6 +361,14 @@ def daily_price_run(spark: SparkSession, base_dir: str, as_of=DAILY_AS_OF, run_t
 TRAIN_AND_FORECAST_SQL = _q.merge(_q.drift_batch(FORECAST_AS_OF, FORECAST_RUN_TS), FORECAST_RUN_TS)
 
 FORECAST_HISTORY_BY_MONTH_SQL = f"SELECT *, strftime(ts, '%Y-%m') AS forecast_month FROM ({TRAIN_AND_FORECAST_SQL})"
+
+FORECAST_TRADING_DAYS_SQL = f"""
+WITH f AS ({_q.fit(_q.training(FORECAST_AS_OF))}),
+d AS (SELECT f.*, CAST(last_date + CAST(k AS INTEGER) AS DATE) AS ts FROM f, range(1, 100) r(k)),
+o AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS step FROM d
+      WHERE isodow(ts) <= 5 AND ts NOT IN (SELECT holiday_date FROM exchange_holidays WHERE exchange = 'XONE'))
+SELECT symbol, ts, CAST(step AS INTEGER) AS step, last_close + slope * CAST(ts - last_date AS DOUBLE) AS forecast FROM o WHERE step <= 14
+"""
 MERGE_FORECASTS_SQL = TRAIN_AND_FORECAST_SQL
 
 REPLAY_DAILY_RUNS_SQL = f"""

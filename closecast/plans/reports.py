@@ -32,6 +32,33 @@ def daily_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     return before.where("prev_date is not null").withColumn("daily_return", change)
 
 
+#: Returns that a day's volatility is measured over: those of a trading month.
+VOLATILITY_ROWS = 21
+
+
+def volatility(returns: DataFrame, rows: int = VOLATILITY_ROWS) -> DataFrame:
+    """Each return against the standard deviation of the `rows` returns before it.
+
+    `returns` has one row per symbol and trade_date; null returns don't count.
+    Rows are counted, not days, so gaps don't shorten the frame, and dates with
+    fewer earlier returns are left out.  `score` is null where the earlier
+    returns are all equal.
+    """
+    before = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(-rows, -1)
+    value = F.col("daily_return")
+    # Rounding could leave a little where equal returns have no deviation.
+    deviation = F.when(F.min(value).over(before) == F.max(value).over(before), 0.0).otherwise(F.stddev_samp(value).over(before))
+    framed = returns.where(value.isNotNull()).select(
+        "symbol", "trade_date", "daily_return", deviation.alias("volatility"), F.count(value).over(before).alias("_earlier")
+    )
+    return framed.where(F.col("_earlier") == rows).drop("_earlier").withColumn("score", F.when(F.col("volatility") != 0, value / F.col("volatility")))
+
+
+def volatility_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How unusual each day's return was against the symbol's volatility over the trading month before."""
+    return volatility(daily_returns(spark, base_dir))
+
+
 def sort_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored prices numbered in order of symbol, trade_date, load_ts, close (nulls first).
 
@@ -50,8 +77,8 @@ def price_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekdays inside each symbol's stored history that have no stored price.
 
     One row per symbol and missing Monday-to-Friday date strictly between the
-    symbol's first and last stored dates (exchange holidays are not known, so
-    they show up as gaps).  It tells a refetch what to request.  Each
+    symbol's first and last stored dates, exchange holidays included
+    (`backfill_price_gaps` leaves those out).  It tells a refetch what to request.  Each
     symbol's calendar is expanded only between its own end points, so the
     work grows with the stored span, and the anti-join runs on (symbol, date).
     """
@@ -225,3 +252,10 @@ WITH c AS (SELECT symbol, trade_date, close FROM stock_prices WHERE close IS NOT
 p AS (SELECT *, lag(trade_date) OVER w AS prev_date, lag(close) OVER w AS prev_close FROM c WINDOW w AS (PARTITION BY symbol ORDER BY trade_date))
 SELECT *, CASE WHEN prev_close <> 0 THEN close / prev_close - 1 END AS daily_return FROM p WHERE prev_date IS NOT NULL
 """
+
+VOLATILITY_MONITOR_SQL = f"""
+WITH r AS (SELECT symbol, trade_date, daily_return FROM ({DAILY_RETURNS_SQL}) WHERE daily_return IS NOT NULL),
+v AS (SELECT *, count(*) OVER w AS earlier, CASE WHEN min(daily_return) OVER w = max(daily_return) OVER w THEN 0 ELSE stddev_samp(daily_return) OVER w END AS volatility
+      FROM r WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 21 PRECEDING AND 1 PRECEDING))
+SELECT symbol, trade_date, daily_return, volatility, daily_return / nullif(volatility, 0) AS score FROM v WHERE earlier = 21
+"""

@@ -180,10 +180,10 @@ class TableStore:
         if schema is not None:
             reader = reader.schema(schema)
         if "folders" not in p:
-            return reader.parquet(p["path"])
+            return reader.parquet(p["path"], *p.get("added", []))
         if not p["folders"] and schema is not None:
             return empty_frame(self.spark, schema)
-        live = reader.option("basePath", p["path"]).parquet(*(f"{p['path']}/{value}/{label}" for value, label in p["folders"].items()))
+        live = reader.option("basePath", p["path"]).parquet(*(f"{p['path']}/{value}/{label}" for value, labels in p["folders"].items() for label in labels))
         return live.select(*schema.fieldNames()) if schema is not None else live.drop(VERSION_COLUMN)
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
@@ -219,6 +219,24 @@ class TableStore:
         )
         return path
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table in files of their own; the files it has are neither read nor touched.
+
+        The pointer moves once they are complete, so a stop leaves the table
+        with all of the new rows or with none.  `rows` has the table's columns,
+        that of its partitions included.
+        """
+        p = self._pointer(name)
+        if p is None:
+            self.replace(name, rows)
+        elif "folders" in p:
+            self._write_partitions(name, rows, p["partitions"][0], p["folders"], beside=True)
+        else:
+            version = self.version(name) + 1
+            path = f"{self.root}/{name}/v{version}-{uuid.uuid4().hex[:8]}"
+            rows.write.mode("errorifexists").parquet(path)
+            self._write_text(f"{self.root}/{name}/_current", json.dumps(p | {"version": version, "added": [*p.get("added", []), path]}))
+
     def partition_table(self, name: str, df: DataFrame, partition_col: str) -> str:
         """Replace a table's contents, keeping one folder for each value of a column."""
         return self._write_partitions(name, df, partition_col, {})
@@ -230,8 +248,10 @@ class TableStore:
             raise ValueError(f"table {name} is not stored by {partition_col}; call partition_table first")
         return self._write_partitions(name, rows, partition_col, p["folders"])
 
-    def _write_partitions(self, name: str, rows: DataFrame, partition_col: str, kept: dict[str, str]) -> str:
-        """Write `rows` beside the files of earlier versions, then name each partition's live folder.
+    def _write_partitions(self, name: str, rows: DataFrame, partition_col: str, kept: dict[str, list[str]], beside: bool = False) -> str:
+        """Write `rows` beside the files of earlier versions, then name each partition's live folders.
+
+        These are the new one alone or, with `beside`, the earlier ones too.
 
         No earlier file is touched, so the plan may read the table itself, and
         a stop at any point leaves the old or the new contents of all partitions.
@@ -243,7 +263,8 @@ class TableStore:
         stamped.write.mode("append").partitionBy(partition_col, VERSION_COLUMN).parquet(path)
         jvm, fs = self._fs()
         written = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/*/{label}")) or []
-        folders = kept | {s.getPath().getParent().getName(): label for s in written}
+        touched = [s.getPath().getParent().getName() for s in written]
+        folders = kept | {value: [*(kept.get(value, []) if beside else []), label] for value in touched}
         self._write_text(
             f"{self.root}/{name}/_current",
             json.dumps({"version": version, "path": path, "partitions": [partition_col], "folders": folders}),

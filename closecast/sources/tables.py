@@ -43,6 +43,8 @@ WATCHLISTS = _struct(
     ("horizon_days", _I), ("updated_at", _TS),
 )
 
+EXCHANGE_HOLIDAYS = _struct(("holiday_date", _DATE), ("exchange", _S))
+
 # Wide and nested downloads carry one column (or struct) per ticker, so their
 # full schema depends on the tickers of a download; only the fixed part is
 # declared and ticker columns are resolved by name while building the plan.
@@ -54,6 +56,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "price_forecasts": PRICE_FORECASTS,
     "final_prices_forecast": FINAL_PRICES,
     "watchlists": WATCHLISTS,
+    "exchange_holidays": EXCHANGE_HOLIDAYS,
 }
 
 # Declared keys and required columns of the stored layers.

@@ -42,7 +42,7 @@ def spark():
     session.stop()
 
 
-TABLES = ("quote_feed", "single_downloads", "multi_downloads", "wide_quotes", "nested_quotes", "watchlists", "stock_prices", "price_forecasts")
+TABLES = ("quote_feed", "single_downloads", "multi_downloads", "wide_quotes", "nested_quotes", "watchlists", "stock_prices", "price_forecasts", "exchange_holidays")
 
 
 def duck_for(base_dir: str):

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from closecast.plans import ingest, jobs, reports, service
+from closecast.plans import backfill, best_forecasts, ingest, jobs, reports, service
 from tests.conftest import assert_same_rows, data_root, duck_for, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -22,6 +22,10 @@ CASES = {
     "ingest_nested_quotes": (ingest.ingest_nested_quotes, ingest.INGEST_NESTED_QUOTES_SQL),
     "ingest_service_downloads": (service.ingest_service_downloads, service.INGEST_SERVICE_DOWNLOADS_SQL),
     "daily_returns": (reports.daily_returns, reports.DAILY_RETURNS_SQL),
+    "volatility_monitor": (reports.volatility_monitor, reports.VOLATILITY_MONITOR_SQL),
+    "backfill_price_gaps": (backfill.backfill_price_gaps, backfill.BACKFILL_PRICE_GAPS_SQL),
+    "publish_best_forecasts": (best_forecasts.publish_best_forecasts, best_forecasts.PUBLISH_BEST_FORECASTS_SQL),
+    "forecast_trading_days": (jobs.forecast_trading_days, jobs.FORECAST_TRADING_DAYS_SQL),
     "repair_price_keys": (ingest.repair_price_keys, ingest.REPAIR_PRICE_KEYS_SQL),
     "forecast_history_by_month": (jobs.forecast_history_by_month, jobs.FORECAST_HISTORY_BY_MONTH_SQL),
     "train_and_forecast": (jobs.train_and_forecast, jobs.TRAIN_AND_FORECAST_SQL),
