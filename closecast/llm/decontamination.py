@@ -1,4 +1,4 @@
-"""Passages of benchmark items inside documents, found by short runs of equal words and checked word by word."""
+"""Passages of benchmark items inside documents, found by spaced seeds and checked word by word."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.llm.tables import Remembered, corpus_table, map_texts, staged, without
+from closecast.llm.tables import Remembered, corpus_table, map_texts, without
 
 WORD = re.compile(r"\w+")
 
@@ -31,24 +31,41 @@ def word_hasher():
     return hashed
 
 
-def seed_length(n_words: int, shortest: int, alike: float) -> int:
-    """Words that are equal in a row in every stretch that follows an item of `n_words`, wherever its changed words stand.
+#: Masks by the words that a stretch has at least: 1 counts a word, 0 ignores it.
+#: Wherever a fifth of the words of such a stretch is changed, one mask of its
+#: row fits somewhere without meeting a changed word.
+SPACED = {
+    20: ("11110111", "1101000011011", "111010010101", "10000010011111", "1100101111"),
+    15: ("1101111", "11100100011", "11101011", "11000001111"),
+    10: ("111011", "11010011", "11100101"),
+    5: ("1011", "10101"),
+}
 
-    The changed words of a stretch cut its equal ones into one run more than they are.
+
+def seed_masks(n_words: int, shortest: int, alike: float) -> tuple[str, ...]:
+    """Masks such that every stretch that follows an item of `n_words` shares a seed with it, whichever words are changed.
+
+    Where the table doesn't reach, the mask is the longest run of equal words
+    that no stretch can lack: its changed words cut the equal ones into one run
+    more than they are.
     """
+    least = min(shortest, n_words)
+    if alike >= 0.8 and least >= 5 and (least >= 20 or least == n_words):
+        return SPACED[max(n for n in SPACED if n <= least)]
     runs = []
-    for n in range(min(shortest, n_words), n_words + 1):
+    for n in range(least, n_words + 1):
         equal = math.ceil(n * (alike - 1e-9))
         runs.append(math.ceil(equal / (n - equal + 1)))
-    return max(1, min(runs))
+    return ("1" * max(1, min(runs)),)
 
 
-def seed_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """One hash for each run of `length` hashed words."""
-    n = max(len(words) - length + 1, 0)
+def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
+    """One hash for each place of a mask over hashed words."""
+    n = max(len(words) - len(mask) + 1, 0)
     total = np.zeros(n, dtype=np.uint64)
-    for at in range(length if n else 0):
-        total = total * np.uint64(0x100000001B3) + words[at : at + n]
+    for at, counted in enumerate(mask if n else ""):
+        if counted == "1":
+            total = total * np.uint64(0x100000001B3) + words[at : at + n]
     return total ^ (total >> np.uint64(31))
 
 
@@ -60,23 +77,23 @@ class Items:
         texts = [(i, hashed(t)) for i, t in rows]
         self.texts = [(i, w) for i, w in texts if len(w)]
         self.shortest, self.alike = shortest, alike
-        by_size = {n: seed_length(n, shortest, alike) for n in {len(w) for _, w in self.texts}}
+        by_size = {n: seed_masks(n, shortest, alike) for n in {len(w) for _, w in self.texts}}
         self.seeds = []
-        for length in sorted(set(by_size.values())):
-            own = [(k, seed_hashes(w, length)) for k, (_, w) in enumerate(self.texts) if by_size[len(w)] == length]
+        for mask in sorted(set().union(*by_size.values())):
+            own = [(k, seed_hashes(w, mask)) for k, (_, w) in enumerate(self.texts) if mask in by_size[len(w)]]
             seeds = np.concatenate([s for _, s in own])
             item = np.concatenate([np.full(len(s), k) for k, s in own])
             at = np.concatenate([np.arange(len(s)) for _, s in own])
             order = np.argsort(seeds, kind="stable")
             near = np.zeros(1 << 20, dtype=bool)
             near[(seeds & np.uint64(0xFFFFF)).astype(np.int64)] = True
-            self.seeds.append((length, seeds[order], item[order], at[order], near))
+            self.seeds.append((mask, seeds[order], item[order], at[order], near))
 
     def overlaps(self, words: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(item id, first word, end, equal words) of stretches of `words` that follow an item."""
         lines = set()
-        for length, seeds, item, at, near in self.seeds:
-            own = seed_hashes(words, length)
+        for mask, seeds, item, at, near in self.seeds:
+            own = seed_hashes(words, mask)
             where = np.flatnonzero(near[(own & np.uint64(0xFFFFF)).astype(np.int64)])
             low, high = np.searchsorted(seeds, own[where], "left"), np.searchsorted(seeds, own[where], "right")
             for p, a, b in zip(where[low < high].tolist(), low[low < high].tolist(), high[low < high].tolist()):
@@ -155,4 +172,4 @@ def document_benchmark_overlaps(spark: SparkSession, base_dir: str) -> DataFrame
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark item."""
-    return without(docs, staged(find_overlaps(docs, corpus_table(spark, base_dir, "benchmark")).select("doc_id").distinct(), "overlaps"))
+    return without(docs, find_overlaps(docs, corpus_table(spark, base_dir, "benchmark")).select("doc_id").distinct())

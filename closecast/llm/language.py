@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.llm.tables import corpus_table, map_texts, staged, without
+from closecast.llm.tables import corpus_table, map_texts, without
 
 #: Documents of each language that the models learn from, about.
 SAMPLE = 400
@@ -195,4 +195,4 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that fit none of the languages that the documents are labelled with."""
     found = identify_languages(docs, learn_languages(docs.where(~held_out())))
-    return without(docs, staged(found.where("rejected").select("doc_id"), "rejected"))
+    return without(docs, found.where("rejected"))

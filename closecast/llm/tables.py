@@ -36,9 +36,23 @@ def unused_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+#: Numbers that a join sends to every executor at most; larger sides are shuffled.
+SENT_NUMBERS = 2_000_000
+
+
+def sent_if_small(side: DataFrame, numbers: int) -> DataFrame:
+    """One side of a join, marked for broadcast if it holds few enough `numbers`.
+
+    Spark would only learn the size after it has begun to move the other side,
+    with its texts.
+    """
+    return F.broadcast(side) if numbers <= SENT_NUMBERS else side
+
+
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of `docs` whose doc_id is not among `ids.doc_id`; rows without an id stay."""
-    gone = ids.select(F.col("doc_id").alias("_gone"))
+    gone = staged(ids.select(F.col("doc_id").alias("_gone")), "removed-ids")
+    gone = sent_if_small(gone, gone.count())
     return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
 
 

@@ -101,11 +101,15 @@ def test_components_of_a_long_path(spark):
     assert got == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
 
 
-def test_boilerplate_lines_go_and_others_stay(spark):
-    rows = [(i, f"Menu\n{text(i, 9)}\n\nMenu", "big") for i in range(40)] + [(90, "Menu\nonly here", "small"), (91, None, None), (92, "Menu", "big")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    got = {r["doc_id"]: r["text"] for r in lines.drop_boilerplate(docs).collect()}
-    assert got == {**{i: f"{text(i, 9)}\n" for i in range(40)}, 90: "Menu\nonly here", 91: None, 92: ""}
+@pytest.mark.parametrize("sent", [0, 1000])
+def test_boilerplate_lines_go_and_others_stay(spark, monkeypatch, sent):
+    monkeypatch.setattr("closecast.llm.tables.SENT_NUMBERS", sent)
+    rows = [(i, f" Menu\n{text(i, 9)}\n\nMenu", "big") for i in range(40)]
+    rows += [(90, "Menu\nonly here", "small"), (91, None, None), (92, "Menu", "big"), (93, "", "big"), (94, "Menu\n", "big"), (95, None, "big"), (96, "long " * 50_000, "big")]
+    docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, source string, _host long")
+    got = {r["doc_id"]: (r["text"], r["gone"]) for r in lines.drop_boilerplate(docs, count="gone").collect()}
+    assert got == {**{i: (f"{text(i, 9)}\n", 2) for i in range(40)}, 90: ("Menu\nonly here", 0), 91: (None, 0), 92: ("", 1), 93: ("", 0), 94: ("", 1), 95: (None, 0), 96: ("long " * 50_000, 0)}
+    assert lines.drop_boilerplate(docs.limit(0)).count() == 0
 
 
 def test_passages_inside_and_near_equal_paragraphs(documents):
@@ -159,6 +163,44 @@ def test_benchmark_passages_with_words_changed_anywhere(size, changes):
         assert [f[0] for f in items.overlaps(altered)] == [7], places
 
 
+@pytest.mark.parametrize("size", [20, 25, 30])
+def test_masks_meet_every_stretch(size):
+    """Longer stretches hold a shorter one that is as alike, or they have a multiple of five words."""
+    changed = np.array([sum(1 << i for i in c) for c in itertools.combinations(range(size), size // 5)])
+    for n in range(20, size):
+        for at in range(size - n + 1):
+            changed = changed[np.bitwise_count(changed & (((1 << n) - 1) << at)) > n // 5]
+    for mask in decontamination.SPACED[20]:
+        for at in range(size - len(mask) + 1):
+            changed = changed[changed & (int(mask, 2) << at) != 0]
+    assert not len(changed)
+
+
+def test_benchmark_spans_equal_a_search_over_all_alignments():
+    """Few distinct words, so that much is equal by chance."""
+    rng, hashed = random.Random(5), decontamination.word_hasher()
+    items = [(i, " ".join(rng.choices(WORDS[:30], k=n))) for i, n in enumerate((3, 7, 12, 16, 24, 45))]
+    known, hits = decontamination.Items(items, 20, 0.8), 0
+    for _ in range(250):
+        _, text = rng.choice(items)
+        words = [w if rng.random() > 0.15 else rng.choice(WORDS) for w in text.split()]
+        words = hashed(" ".join(rng.choices(WORDS[:30], k=rng.randrange(20)) + words[rng.randrange(3) :] + rng.choices(WORDS[:30], k=9)))
+        want = set()
+        for i, item in items:
+            own = hashed(item)
+            least = min(20, len(own))
+            for shift in range(-len(own) + 1, len(words)):
+                first, end = max(0, -shift), min(len(own), len(words) - shift)
+                equal = own[first:end] == words[first + shift : end + shift]
+                found = [(b - a, -a, int(equal[a:b].sum())) for a in range(len(equal)) for b in range(a + least, len(equal) + 1) if equal[a:b].sum() >= 0.8 * (b - a) - 1e-9]
+                if found:
+                    size, a, n = max(found)
+                    want.add((i, first + shift - a, first + shift - a + size, n))
+        assert set(known.overlaps(words)) == want
+        hits += len(want)
+    assert hits > 100
+
+
 def test_languages_of_held_out_texts(spark, odd):
     """Two made-up languages with their own syllables."""
     make = lambda i: " ".join(random.Random(i).choices([w for w in WORDS if (w[1] in "ae") == i % 2], k=40))
