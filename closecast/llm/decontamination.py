@@ -38,7 +38,7 @@ SPACED = {
     20: ("11110111", "1101000011011", "111010010101", "10000010011111", "1100101111"),
     15: ("1101111", "11100100011", "11101011", "11000001111"),
     10: ("111011", "11010011", "11100101"),
-    5: ("1011", "10101"),
+    5: ("1111", "10111", "11011", "11101"),
 }
 
 
