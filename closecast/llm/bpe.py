@@ -99,6 +99,22 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     return map_texts(docs.withColumn("doc_id", F.col("doc_id").cast("long")), start, pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())]))
 
 
+def encode_checked(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """`encode` with `text`, the bytes that the ids decode to, from one pass in the same workers."""
+
+    def start():
+        packed = encoder(ranks_path)
+        pieces = {rank: token for token, rank in read_ranks(ranks_path).items()}
+
+        def work(ids: list, texts: list) -> Iterator[tuple]:
+            for i, own in zip(ids, (packed(t or "") for t in texts)):
+                yield i, own, b"".join(map(pieces.__getitem__, np.frombuffer(own, dtype="<u4").tolist()))
+
+        return work
+
+    return map_texts(docs.withColumn("doc_id", F.col("doc_id").cast("long")), start, pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("text", pa.binary())]))
+
+
 def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
     """(doc_id, ids, text) with the UTF-8 bytes that the packed ids stand for."""
 
@@ -131,7 +147,6 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids, decoded_sha256) of every document, with the digest of the text decoded from its ids."""
-    path = default_ranks()
-    return decode(encode(docs, path), path).select(
+    return encode_checked(docs, default_ranks()).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.sha2("text", 256).alias("decoded_sha256")
     )

@@ -35,7 +35,7 @@ def test_bpe_matches_the_reference_encoder(odd):
     path = bpe.default_ranks()
     plain = tiktoken.Encoding("plain", pat_str=bpe.SPLIT, mergeable_ranks=bpe.read_ranks(path), special_tokens={})
     rows = bpe.decode(bpe.encode(odd, path), path).collect()
-    assert len(rows) == len(ODD)
+    assert len(rows) == len(ODD) and sorted(rows) == sorted(bpe.encode_checked(odd, path).collect())
     for r in rows:
         t = ODD[r["doc_id"]] or ""
         assert np.frombuffer(r["ids"], "<u4").tolist() == plain.encode_ordinary(t) and bytes(r["text"]) == t.encode()
