@@ -39,6 +39,11 @@ def normalize_symbol(c: Column | str) -> Column:
     return F.when(F.length(s) > 0, s)
 
 
+#: Stands after a text that is read as JSON, and nowhere in it.
+_END = "end of list"
+_STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+
+
 def parse_symbol_list(c: Column | str) -> Column:
     """Parse watchlist text into an array of normalized tickers.
 
@@ -49,10 +54,10 @@ def parse_symbol_list(c: Column | str) -> Column:
     repeats stay.  Null or empty text gives an empty list.
     """
     raw = _as_col(c).cast("string")
-    # What follows the array must be the end of the text, or the second field is never reached.
-    framed = F.concat(F.lit('{"list":'), raw, F.lit(',"end":1}'))
-    read = F.from_json(framed, "list array<string>, end int", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
-    as_json = F.when(read["end"] == 1, read["list"])
+    # Read inside another array, a text is one value if only the mark follows it.
+    framed = F.from_json(F.concat(F.lit("["), raw, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
+    whole = (F.size(framed) == 2) & (framed[1] == _END) & ~F.contains(raw, F.lit(_END))
+    as_json = F.when(F.ltrim(raw, F.lit(" \t\n\r")).startswith("[") & whole, F.from_json(raw, "array<string>", _STRICT))
     pieces = F.split(raw, ",", -1)
     entries = F.when(raw.isNull(), F.array().cast("array<string>")).otherwise(F.coalesce(as_json, pieces))
     cleaned = F.transform(entries, lambda e: normalize_symbol(e))

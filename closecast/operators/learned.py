@@ -83,6 +83,11 @@ def _usable(df: DataFrame) -> DataFrame:
     return df.where(cond)
 
 
+def with_short_histories(summary: DataFrame, fewest: int = MIN_HISTORY) -> DataFrame:
+    """A series summary that also calls series unfit whose dates are too few for this model."""
+    return summary.withColumn("reason", F.coalesce("reason", F.when(F.col("n_points") < fewest, "short_history")))
+
+
 def training_examples(rows: DataFrame, steps: Iterable[int], series_col: str = "symbol") -> DataFrame:
     """(origin, step) examples with the relative change to the target-day close."""
     feats = _usable(origin_features(rows, series_col))

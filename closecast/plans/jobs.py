@@ -63,14 +63,21 @@ class JobResult:
     details: dict = field(default_factory=dict)
 
 
+def summarize(rows: DataFrame, cfg: RunConfig) -> DataFrame:
+    """The summary of each series, with the reason if the run's model can't forecast it."""
+    summary = fc.series_summary(rows)
+    return learned.with_short_histories(summary) if cfg.model == "gbt" else summary
+
+
 def forecast_batch(prices: DataFrame, symbols: DataFrame, cfg: RunConfig, store: TableStore | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Training rows, unfit report and forecast rows of one run.
 
     `drift` stays lazy; `gbt` trains its model here (replacing the one kept
-    in the store, when given) and predicts calendar days.
+    in the store, when given) and predicts calendar days.  Every series with
+    training rows is either forecast or in the report.
     """
     rows = training_rows(prices, symbols, cfg.as_of, cfg.lookback_days)
-    summary = fc.series_summary(rows)
+    summary = summarize(rows, cfg)
     if cfg.model == "drift":
         pred = fc.drift_horizon(fc.fit_drift(summary), cfg.horizon, cfg.calendar, closed=cfg.closed)
         batch = fc.forecast_rows(pred, fc.DRIFT, cfg.horizon, cfg.run_ts)
@@ -120,7 +127,7 @@ def train_and_forecast_job(store: TableStore, watchlists: DataFrame, cfg: RunCon
     key = f"unfit_series_{cfg.as_of}"
     if rows.isEmpty():
         return JobResult("skipped", "no training rows")
-    unfit_staged = store.stage(key, fc.unfit_series(fc.series_summary(rows)))
+    unfit_staged = store.stage(key, fc.unfit_series(summarize(rows, cfg)))
     n_unfit = unfit_staged.count()
     if n_unfit and cfg.on_error == "abort":
         store.drop_stage(key)
@@ -231,7 +238,7 @@ def merge_forecasts(spark: SparkSession, base_dir: str, as_of=FORECAST_AS_OF, ru
 
 
 def replay_daily_runs(spark: SparkSession, base_dir: str, first="2024-12-02", last="2024-12-31", lookback_days: int = 365,
-                      horizon: int = 14, runs_per_write: int = 10) -> DataFrame:
+                      horizon: int = 14, runs_per_write: int = 10, store: TableStore | None = None) -> DataFrame:
     """Forecast history after one run per day from `first` to `last`, in order.
 
     The forecasts of all runs are computed together in one distributed pass
@@ -239,9 +246,10 @@ def replay_daily_runs(spark: SparkSession, base_dir: str, first="2024-12-02", la
     The merges are then applied one run at a time in as-of order; every
     `runs_per_write` runs the history is written through a staged copy (and a
     marker records the last run written), which bounds the plan's lineage and
-    lets a stopped replay resume.  A run without rows changes nothing.
+    lets a stopped replay resume: call it again with the same `store`.  A run
+    without rows changes nothing.
     """
-    store = _store(spark, base_dir, "replay")
+    store = store or _store(spark, base_dir, "replay")
     symbols = wl.watched_symbols(wl.parse_watchlists(read_table(spark, base_dir, "watchlists")))
     batches = store.stage("replay_batches", all_run_batches(store.read("stock_prices"), symbols, first, last, lookback_days, horizon))
     report = constraint_report(batches, not_null=FORECAST_REQUIRED, key=("run_date",) + FORECAST_KEY, ranges={"horizon_d": (1, 99999)})
@@ -257,6 +265,7 @@ def replay_daily_runs(spark: SparkSession, base_dir: str, first="2024-12-02", la
         history = upsert.merge_forecasts(history, batch, f"{d.isoformat()} 06:00:00").select(*FORECAST_COLUMNS)
         pending += 1
         if pending == runs_per_write or d == run_dates[-1]:
+            # A stop between these two repeats some merges, which changes nothing.
             store.replace("price_forecasts", history)
             store.mark("replay", {"last_run": d.isoformat()})
             history = store.read("price_forecasts")

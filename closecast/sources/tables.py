@@ -45,9 +45,10 @@ WATCHLISTS = _struct(
 
 EXCHANGE_HOLIDAYS = _struct(("holiday_date", _DATE), ("exchange", _S))
 
-# Wide and nested downloads carry one column (or struct) per ticker, so their
-# full schema depends on the tickers of a download; only the fixed part is
-# declared and ticker columns are resolved by name while building the plan.
+# Wide and nested downloads carry columns (or a struct) per ticker, so which
+# columns there are depends on the tickers of a download.  The fixed part and
+# the type of ticker columns are declared; their names are resolved while
+# building the plan.
 DOWNLOAD_HEADER = _struct(("download_id", _L), ("row_no", _I), ("fetched_at", _TS), ("ts", _S))
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -67,6 +68,31 @@ FORECAST_REQUIRED = ("symbol", "ts", "predicted_close", "model_name", "trained_a
 FINAL_KEY = ("symbol", "ts", "source")
 
 
+def download_schema(name: str, stored: T.StructType) -> T.StructType:
+    """The declared schema of wide or nested downloads with the columns of one stored table.
+
+    Ticker columns of wide downloads are texts, those of nested ones structs of
+    numbers.  A missing header column or one of another type is an error.
+    """
+    header = {f.name: f.dataType for f in DOWNLOAD_HEADER.fields}
+    missing = [c for c in header if c not in stored.names]
+    if missing:
+        raise ValueError(f"{name} lacks header columns {missing}")
+
+    def declared(field: T.StructField) -> T.DataType:
+        if field.name in header:
+            return header[field.name]
+        if name == "wide_quotes":
+            return _S
+        return _struct(*((n, _D) for n in getattr(field.dataType, "names", ["close"])))
+
+    schema = _struct(*((f.name, declared(f)) for f in stored.fields))
+    wrong = [f"{a.name} is {a.dataType.simpleString()}, not {b.dataType.simpleString()}" for a, b in zip(stored.fields, schema.fields) if a.dataType.simpleString() != b.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"{name} has columns of another type than declared: {'; '.join(wrong)}")
+    return schema
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of a table stored as `<name>.parquet` under a folder."""
     return os.path.join(base_dir, f"{name}.parquet")
@@ -75,18 +101,15 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read a table under `base_dir` with its declared schema.
 
-    Tables without a fixed schema (wide and nested downloads) are read as
-    stored and checked for their declared header columns.
+    Wide and nested downloads, whose columns depend on their tickers, are read
+    with what is declared of those.
     """
     path = table_path(base_dir, name)
     schema = SCHEMAS.get(name)
     if schema is not None:
         return spark.read.schema(schema).parquet(path)
     df = spark.read.parquet(path)
-    missing = [f.name for f in DOWNLOAD_HEADER.fields if f.name not in df.columns]
-    if name in ("wide_quotes", "nested_quotes") and missing:
-        raise ValueError(f"{name} lacks header columns {missing}")
-    return df
+    return spark.read.schema(download_schema(name, df.schema)).parquet(path) if name in ("wide_quotes", "nested_quotes") else df
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -97,6 +97,8 @@ tickers = st.builds(lambda a, b, c: a + b + c, st.text(alphabet=WHITE_SPACE + "
 lists = st.one_of(
     st.lists(st.one_of(tickers, st.none(), st.integers(-5, 5)), max_size=5).map(json.dumps),
     st.lists(tickers, max_size=5).map(",".join),
+    # Texts that start as an array and go on.
+    st.builds(lambda a, b: json.dumps(a) + b, st.lists(tickers, max_size=3), st.sampled_from([',"k":["B"]', ',"list":["C"]', ',["B"]', "]", "}", " x", ",1],[2", ","])),
     st.sampled_from(["[]", "", '"K3VD"', '{"symbols": ["K3VD"]}', "['A', 'B']"]),
 )
 
