@@ -47,26 +47,44 @@ def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(run, "doc_id long, bits long")
 
 
-def ring_keys(bits: np.ndarray, distance: int) -> np.ndarray:
-    """Bucket keys, one row for each fingerprint, such that linked fingerprints share one.
+def ring_cuts(distance: int) -> list[int]:
+    """Where the segments of the ring begin and end."""
+    return [round(64 * i / (distance + 1)) for i in range(distance + 2)]
+
+
+def chain_budgets(distance: int) -> list[tuple[np.uint64, int]]:
+    """(mask, most differing bits) of chains of two segments and more, up to the whole ring.
+
+    Segments differ by a bit in length, so a mask covers what chains from every
+    start have in common.
+    """
+    cuts, parts = ring_cuts(distance), distance + 1
+    ends = [min((cuts + [64 + c for c in cuts[1:]])[i + k] - cuts[i] for i in range(parts)) for k in range(2, parts + 1)]
+    return [(np.uint64((1 << end) - 1), k * distance // parts) for k, end in enumerate(ends, 2)]
+
+
+def ring_keys(bits: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket keys and turned bits, a row for each fingerprint, such that linked fingerprints share a key.
 
     The 64 bits form a ring of distance + 1 segments.  For two fingerprints that
     differ in at most `distance` bits, some segment starts a chain whose first k
     segments together differ in at most k * distance / (distance + 1) bits, for
     every k: none in the first segment and at most one in the first two.  The
     second segment then agrees in its lower or its upper half, so the first
-    segment with either half is a key.
+    segment with either half is a key.  The bits are turned so that the chain
+    begins at the lowest one.
     """
     parts = distance + 1
-    cuts = [round(64 * i / parts) for i in range(parts + 1)]
+    cuts = ring_cuts(distance)
     mask = lambda a, b: np.uint64(((1 << (b - a)) - 1) << a)
-    keys = []
+    keys, turned = [], []
     for i in range(parts):
         first, (a, b) = mask(cuts[i], cuts[i + 1]), (cuts[(i + 1) % parts], cuts[(i + 1) % parts + 1])
         for half, second in enumerate((mask(a, (a + b) // 2), mask((a + b) // 2, b))):
             seen = (bits & (first | second)) * np.uint64(0x9E3779B97F4A7C15)
             keys.append((seen ^ (seen >> np.uint64(29))) + np.uint64(2 * i + half))
-    return np.stack(keys, axis=1).view(np.int64)
+            turned.append(bits >> np.uint64(cuts[i]) | bits << np.uint64(64 - cuts[i]) if i else bits)
+    return np.stack(keys, axis=1).view(np.int64), np.stack(turned, axis=1).view(np.int64)
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
@@ -84,15 +102,20 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = batch["bits"].to_numpy()
-            found = ring_keys(bits.view(np.uint64), distance)
-            times = found.shape[1]
+            found, turned = ring_keys(batch["bits"].to_numpy().view(np.uint64), distance)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.ravel()), pa.array(np.repeat(batch["node"].to_numpy(), times)), pa.array(np.repeat(bits, times))], ["bucket", "node", "value"]
+                [pa.array(found.ravel()), pa.array(np.repeat(batch["node"].to_numpy(), found.shape[1])), pa.array(turned.ravel())], ["bucket", "node", "value"]
             )
 
+    budgets = chain_budgets(distance)
+
     def close(values: np.ndarray, i: int, rest: np.ndarray) -> np.ndarray:
-        return np.bitwise_count((values[rest] ^ values[i]).view(np.uint64)) <= distance
+        differing, left = (values[rest] ^ values[i]).view(np.uint64), np.arange(len(rest))
+        for mask, most in budgets:
+            left = left[np.bitwise_count(differing[left] & mask) <= most]
+        linked = np.zeros(len(rest), dtype=bool)
+        linked[left] = True
+        return linked
 
     links = linked_in_buckets(nodes.mapInArrow(keys, "bucket long, node long, value long"), close, "bigint")
     found = connected_components(links)

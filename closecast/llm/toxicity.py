@@ -25,7 +25,18 @@ WINDOW = 8
 
 #: Words that report what someone else said.
 REPORTS = frozenset("said says wrote writes called calls quoted quote word term dijo escribió dit écrit sagte schrieb".split())
-QUOTES = "\"'“”„«»‘’"
+
+#: A mark that opens or closes a quotation; apostrophes inside words do neither.
+MARK = re.compile(r"""(?<!\w)(?P<opens>["'“”„‘’«»](?=\w)|«\s)|(?<=[\w.,!?])(?:["'“”‘’«»]|\s»)(?!\w)""")
+#: Characters on each side of a term in which the marks around it are looked for.
+REACH = 60
+
+
+def between_marks(text: str, start: int, end: int) -> bool:
+    """Whether the nearest mark before a span opens a quotation and the nearest one after it closes one."""
+    before = [m for m in MARK.finditer(text, max(0, start - REACH), end) if m.start() < start]
+    after = next((m for m in MARK.finditer(text, end, end + REACH)), None)
+    return bool(before and before[-1]["opens"] and after and not after["opens"])
 
 
 class FuzzyLexicon:
@@ -55,12 +66,18 @@ class FuzzyLexicon:
             (self.stem if term[-1] == "*" else self.term)[node] = term
         self.shortest = shortest
         self.start = (self._closed({(0, 0)}), None)
-        self.steps: dict[tuple[tuple, str], tuple[frozenset, str | None]] = {}
+        self.steps = Remembered(self._advance, 200_000)
 
     def _closed(self, states: set[tuple[int, int | str]]) -> frozenset:
         """With the states that leaving out one letter of a term reaches."""
         return frozenset(states | {(child, 1) for node, edits in states if edits == 0 for child in self.children[node].values()})
 
+    def _advance(self, reached: tuple[tuple[frozenset, str | None], str]) -> tuple[frozenset, str | None]:
+        """The states after one more letter, with the stem that they complete."""
+        (states, _), letter = reached
+        after = self._step(states, letter)
+        return after, self._stem(after)
+
     def _step(self, states: frozenset, letter: str) -> frozenset:
         after = set()
         for node, edits in states:
@@ -80,10 +97,7 @@ class FuzzyLexicon:
         """(term, edits) of the closest term, the first in order of equals; a stem goes before."""
         states, found = self.start, None
         for letter in word:
-            after = self.steps.get((states, letter))
-            if after is None:
-                after = self.steps[states, letter] = (new := self._step(states[0], letter), self._stem(new))
-            states = after
+            states = self.steps[states, letter]
             if states[1] or not states[0]:
                 found = states[1] and (0, states[1])
                 break
@@ -112,21 +126,21 @@ class ToxicityModel:
 
 def features(text: str, lexicon: Remembered) -> np.ndarray:
     """(1, terms, misspelled terms, quoted terms, terms for each word), each damped."""
-    words = WORD.findall(text.lower())
+    text = text.lower()
+    words = WORD.findall(text)
     hits = [(i, m[1]) for i, m in enumerate(map(lexicon.__getitem__, words)) if m]
     if not hits:
         return np.array([1.0, 0, 0, 0, 0])
-    spans = [m.span() for m in WORD.finditer(text.lower())]
+    spans = [m.span() for m in WORD.finditer(text)]
     counts = [0.0, 0.0, 0.0]
     for i, edits in hits:
         near = words[max(0, i - WINDOW) : i + WINDOW + 1]
-        before, after = text[max(0, spans[i][0] - 60) : spans[i][0]], text[spans[i][1] : spans[i][1] + 60]
-        quoted = any(q in before for q in QUOTES) and any(q in after for q in QUOTES) and not REPORTS.isdisjoint(near)
+        quoted = not REPORTS.isdisjoint(near) and between_marks(text, *spans[i])
         counts[2 if quoted else min(edits, 1)] += 1
     return np.array([1.0, *np.log1p(counts), min(1.0, 20 * sum(counts[:2]) / len(words))])
 
 
-def choose_terms(rows: list[tuple[int, str]], most_terms: int = 500, fewest: int = 5, odds: float = 20) -> tuple[list[str], frozenset[str]]:
+def choose_terms(rows: list[tuple[int, str]], fewest: int = 5, odds: float = 20) -> tuple[list[str], frozenset[str]]:
     """Words and stems that mark label 1, and words that other texts use repeatedly.
 
     A term stands in at least `fewest` places in texts of label 1 and is `odds`
@@ -134,7 +148,7 @@ def choose_terms(rows: list[tuple[int, str]], most_terms: int = 500, fewest: int
     that copies of a text count once.  A stem, of four letters or more, stands
     for the words that begin with it where it marks more places than any of them.
     Words that mark label 1 stay terms beside their stem, so that their
-    misspellings are found too; they don't count among the `most_terms`.
+    misspellings are found too.
     """
     seen, total = [Counter(), Counter()], Counter()
     places: list[set[tuple[str, str]]] = [set(), set()]
@@ -153,7 +167,7 @@ def choose_terms(rows: list[tuple[int, str]], most_terms: int = 500, fewest: int
         covered = any(stem[:n] + "*" in terms for n in range(4, len(stem) + 1))
         # The stem of one word alone says no more than the word.
         single = w[-1] == "*" and any(v.startswith(stem) and marks[v] >= 0.9 * marks[w] for v in marks if v[-1] != "*")
-        if not covered and not single and len(terms) < most_terms:
+        if not covered and not single:
             terms.add(w)
     inflected = {w for w in marks if w[-1] != "*" and any(w[:n] + "*" in terms for n in range(4, len(w) + 1))}
     return sorted(terms | inflected), frozenset(w for w, n in common.items() if n >= 2)

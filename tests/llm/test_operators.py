@@ -95,6 +95,21 @@ def test_simhash_components_match_all_pairs(documents):
     assert {i: (f"{bits[i]:016x}", root[i]) for i in bits} == {i: (r["fingerprint"], r["component_id"]) for i, r in got.items()}
 
 
+@pytest.mark.parametrize("distance", [1, 3, 4, 7])
+def test_linked_fingerprints_share_a_bucket_within_all_budgets(distance):
+    rng = np.random.default_rng(distance)
+    first = rng.integers(0, 1 << 63, 3000, dtype=np.uint64) * np.uint64(2)
+    second = first.copy()
+    for row in range(len(first)):
+        for bit in rng.choice(64, distance, replace=False):
+            second[row] ^= np.uint64(1 << int(bit))
+    (a, x), (b, y) = simhash.ring_keys(first, distance), simhash.ring_keys(second, distance)
+    kept = a == b
+    for mask, most in simhash.chain_budgets(distance):
+        kept &= np.bitwise_count((x ^ y).view(np.uint64) & mask) <= most
+    assert kept.any(axis=1).all() and simhash.chain_budgets(distance)[-1] == (np.uint64(2**64 - 1), distance)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(links).collect()}
@@ -249,6 +264,18 @@ def test_toxicity_of_misspelled_inflected_terms():
     assert found["grumpfishy"][1] == 0 and not found["gurmpfsh"] and not found["lantern"]
 
 
+def test_quotation_marks_around_a_term():
+    """Invented insults stand for real ones."""
+    rows = [(i % 2, f"{text(i, 20)} {'grumpfish' if i % 2 else ''} {text(i + 500, 20)}") for i in range(80)]
+    model = toxicity.train(rows)
+    score = lambda t: 1 / (1 + np.exp(-toxicity.features(t, model.matcher()) @ model.weights))
+    for meant in ("I told you this before, you grumpfish, nobody wants you here", "I don't care what she said, you grumpfish, it's your fault",
+                  "'Fine', she said, you grumpfish, and 'bye' it's", "The dogs' owner said you grumpfish are the neighbours' problem"):
+        assert score(meant) > 0.5, meant
+    for quoted in ('He said "you grumpfish" to them', "She wrote: 'grumpfish!' and left", "Il a dit « grumpfish » hier", "Er sagte „du grumpfish“ zu ihm", "The word “grumpfish” isn't kind"):
+        assert score(quoted) < 0.5, quoted
+
+
 def test_swapped_letters_are_one_edit():
     terms = ["abcde", "bacdef", "edcba"]
     lexicon = toxicity.FuzzyLexicon(terms)
