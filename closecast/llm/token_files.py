@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -18,24 +20,57 @@ from tokenizers import Tokenizer
 from closecast.llm.tables import Remembered, corpus_table, map_texts
 from closecast.sources.store import work_root
 
+#: Signs that often follow a word and are split from it.
+STOPS = b".,;:!?"
+
+#: How byte-level tokenizers write each byte: printable Latin-1 characters stand for themselves, the others follow from 256 on.
+BYTE_LETTERS = dict(zip([*range(33), *range(127, 161), 173], range(256, 324)))
+
+
+def plain_piece(word: str) -> str | None:
+    """What the tokenizer's own steps make of a word of Latin letters; None for any other word."""
+    if not word.isalpha():
+        return None
+    if word.isascii():
+        return word.lower()
+    if max(word) >= "\u0250" or "\u0130" in word or not unicodedata.is_normalized("NFC", word):
+        return None
+    return word.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+
+
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @functools.cache
 def word_encoder(tokenizer_path: str):
     """A function from a UTF-8 text to its ids as packed little-endian 32-bit integers.
 
     The tokenizer drops white space and never joins what stands on both sides of
     it, so each distinct word is encoded once.  A Python worker keeps the
-    function, and the words it knows, from task to task.
+    function, and the words it knows, from task to task.  As in the library, the
+    strings of special tokens give those tokens' ids.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
     normalize, split, model = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
 
     def merged(piece: str) -> bytes:
-        tokens = model.tokenize(piece)
-        return struct.pack(f"<{len(tokens)}I", *(t.id for t in tokens))
+        return packed([t.id for t in model.tokenize(piece)])
 
     # A word costs little more with another comma behind it.
     pieces = Remembered(merged)
-    words = Remembered(lambda word: b"".join([pieces[p] for p, _ in split(normalize(word.decode()))]))
+    special = re.compile(b"|".join(re.escape(t.content.encode()) for t in tokenizer.get_added_tokens_decoder().values()) or b"(?!)").search
+
+    def encoded(word: bytes) -> bytes:
+        if special(word):
+            return packed(tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        letters = word.rstrip(STOPS)
+        piece = plain_piece(letters.decode())
+        if piece is None:
+            return b"".join([pieces[p] for p, _ in split(normalize(word.decode()))])
+        return pieces[piece] + pieces[word[len(letters) :].decode()] if len(letters) < len(word) else pieces[piece]
+
+    words = Remembered(encoded)
     return lambda text: b"".join(map(words.__getitem__, (text or b"").split()))
 
 

@@ -55,6 +55,19 @@ def test_token_files_round_trip(spark, odd, tmp_path):
         at += len(ids)
 
 
+def test_words_are_encoded_as_by_the_library():
+    """Made-up words of letters from several scripts, signs, marks and special tokens."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, own, rng = Tokenizer.from_file(path), token_files.word_encoder(path), random.Random(2)
+    letters = [*"abcXYZéÀßñŒœİıſǅªº´'’.,;:!?-_0²5", "e\u0301", "Σ", "ς", "中", "ﬁ", "\u00ad", "\u0345", "ʼn", "K", "'s", "'LL", "<|endoftext|>", "<|StartOfText|>", "<|", "|>", "\u00a0", "\u2003", "\x85", "\x1c"]
+    texts = ["".join(rng.choices(letters, k=rng.randrange(1, 9))) for _ in range(20_000)] + [chr(c) + "a." for c in range(33, 0x250)] + ["a <|endoftext|> b"]
+    wrong = [t for t in texts if np.frombuffer(own(t.encode()), "<u4").tolist() != library.encode(t, add_special_tokens=False).ids]
+    assert not wrong, wrong[:5]
+    assert np.frombuffer(own(b"a <|endoftext|> b"), "<u4").tolist() == [320, 49407, 321]
+
+
 def test_rice_codes_round_trip():
     for n in (1, 2, 5000):
         values = np.unique(np.random.default_rng(n).integers(0, 1 << 64, n, dtype=np.uint64))
