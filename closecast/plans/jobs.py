@@ -345,7 +345,7 @@ def publish_per_watchlist(spark: SparkSession, base_dir: str, run_ts=FORECAST_RU
     store = _store(spark, base_dir, "publish-per-watchlist")
     members = wl.watchlist_members(wl.parse_watchlists(read_table(spark, base_dir, "watchlists"))).select("watchlist_id", "symbol")
     stacked = pub.union_actuals_forecasts(store.read("stock_prices"), store.read("price_forecasts"))
-    rows = members.join(stacked, "symbol", "inner")
+    rows = wl.join_members(members, stacked)
     rows = pub.stamp(rows, run_ts).select("watchlist_id", "symbol", "ts", "close", "source", "model_name", "load_ts")
     store.replace("final_per_watchlist", rows)
     return store.read("final_per_watchlist", schema=None)

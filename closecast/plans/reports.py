@@ -18,14 +18,18 @@ def lookback_prices(spark: SparkSession, base_dir: str, as_of="2024-12-31", days
     return prices.where(F.col("trade_date") >= F.date_sub(F.lit(str(as_of)[:10]).cast("date"), int(days)))
 
 
+def usable_closes(prices: DataFrame) -> DataFrame:
+    """One close per symbol and trade_date: only finite ones count, and of a date stored twice the latest load."""
+    finite = prices.where("close is not null and not isnan(close) and abs(close) < double('infinity')")
+    return finite.groupBy("symbol", "trade_date").agg(F.max_by("close", F.struct("load_ts", "close")).alias("close"))
+
+
 def daily_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Close-to-close return of each stored date against the nearest earlier one, the basis for watching volatility.
 
-    Only finite closes count; of a date stored twice, the latest load.  Dates
-    are made unique first, so a symbol's window is bounded by the calendar.
+    Dates are made unique first, so a symbol's window is bounded by the calendar.
     """
-    prices = read_table(spark, base_dir, "stock_prices").where("close is not null and not isnan(close) and abs(close) < double('infinity')")
-    closes = prices.groupBy("symbol", "trade_date").agg(F.max_by("close", F.struct("load_ts", "close")).alias("close"))
+    closes = usable_closes(read_table(spark, base_dir, "stock_prices"))
     dates = Window.partitionBy("symbol").orderBy("trade_date")
     before = closes.withColumn("prev_date", F.lag("trade_date").over(dates)).withColumn("prev_close", F.lag("close").over(dates))
     change = F.when(F.col("prev_close") != 0, F.col("close") / F.col("prev_close") - 1)
@@ -246,9 +250,13 @@ WHERE isodow(trade_date) <= 5
   AND NOT EXISTS (SELECT 1 FROM stock_prices p WHERE p.symbol = d.symbol AND p.trade_date = d.trade_date)
 """
 
+USABLE_CLOSES_SQL = f"""
+SELECT symbol, trade_date, close FROM stock_prices WHERE close IS NOT NULL AND NOT {_q.non_finite('close')}
+QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY load_ts DESC NULLS LAST, close DESC) = 1
+"""
+
 DAILY_RETURNS_SQL = f"""
-WITH c AS (SELECT symbol, trade_date, close FROM stock_prices WHERE close IS NOT NULL AND NOT {_q.non_finite('close')}
-    QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY load_ts DESC NULLS LAST, close DESC) = 1),
+WITH c AS ({USABLE_CLOSES_SQL}),
 p AS (SELECT *, lag(trade_date) OVER w AS prev_date, lag(close) OVER w AS prev_close FROM c WINDOW w AS (PARTITION BY symbol ORDER BY trade_date))
 SELECT *, CASE WHEN prev_close <> 0 THEN close / prev_close - 1 END AS daily_return FROM p WHERE prev_date IS NOT NULL
 """

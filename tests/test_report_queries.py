@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from closecast.plans import downloads, forecasting, reports
+from closecast.plans import downloads, forecasting, indicators, reports, versions
 from tests.conftest import assert_same_rows, data_root, duck_for, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -31,6 +31,11 @@ CASES = {
     "closes_with_drift_forecast": (forecasting.closes_with_drift_forecast, forecasting.CLOSES_WITH_DRIFT_FORECAST_SQL),
     "backtest_drift": (forecasting.backtest_drift, forecasting.BACKTEST_DRIFT_SQL),
     "forecast_per_watchlist": (forecasting.forecast_per_watchlist, forecasting.FORECAST_PER_WATCHLIST_SQL),
+    "price_indicators": (indicators.price_indicators, indicators.PRICE_INDICATORS_SQL),
+    "forecast_bands": (indicators.forecast_bands, indicators.FORECAST_BANDS_SQL),
+    "watchlist_index": (indicators.watchlist_index, indicators.WATCHLIST_INDEX_SQL),
+    "price_versions": (versions.price_versions, versions.PRICE_VERSIONS_SQL),
+    "backtest_as_known": (versions.backtest_as_known, versions.BACKTEST_AS_KNOWN_SQL),
 }
 
 
