@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecast.functions import normalize_symbol, parse_symbol_list
+from closecast.operators.split_join import join_split
 
 DEFAULT_LOOKBACK_DAYS = 365
 DEFAULT_HORIZON_DAYS = 14
@@ -52,26 +53,9 @@ def restrict_symbols(df: DataFrame, symbols: DataFrame, col: str = "symbol") ->
     return df.join(symbols.select(F.col("symbol").alias(col)).distinct(), col, "left_semi")
 
 
-#: Lists of one ticker that a task joins with the ticker's rows, on average.
-LISTS_A_TASK = 1000
-
-#: Tickers on many lists that are sent to every executor at most; a longer table is shuffled.
-SENT_TICKERS = 1_000_000
-
-
-def join_members(members: DataFrame, rows: DataFrame, lists_a_task: int = LISTS_A_TASK) -> DataFrame:
+def join_members(members: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of each watchlist's symbols: every pair of a `members` row and a row of its `symbol`.
 
-    A ticker can stand on most lists, and all of them would meet in one task.
-    Where that is so, its lists are split into parts and its rows copied once
-    for each part; other tickers have one part.
+    A ticker can stand on most lists; its lists are then spread over many tasks.
     """
-    hot = members.groupBy("symbol").agg(F.ceil(F.count("*") / lists_a_task).cast("int").alias("_parts")).where(F.col("_parts") > 1)
-    n_hot = hot.count()
-    if n_hot == 0:
-        return members.join(rows, "symbol")
-    hot = F.broadcast(hot) if n_hot <= SENT_TICKERS else hot
-    parts = F.coalesce("_parts", F.lit(1))
-    split = members.join(hot, "symbol", "left").withColumn("_part", F.pmod(F.xxhash64("watchlist_id"), parts).cast("int")).drop("_parts")
-    copied = rows.join(hot, "symbol", "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
-    return split.join(copied, ["symbol", "_part"]).drop("_part")
+    return join_split(members, rows, "symbol", "watchlist_id", members.groupBy("symbol").agg(F.count("*").alias("n")))

@@ -5,10 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
-from closecast.operators import watchlists as wl
 from closecast.plans import indicators, versions
 from closecast.sources.tables import STOCK_PRICES
 
@@ -74,13 +72,3 @@ def test_portfolio_takes_members_that_have_a_return(spark):
     parsed = spark.createDataFrame([(1, ["B", "A", "A"], 40), (2, ["B"], 40), (3, [], 40), (4, ["Z"], 40)], "watchlist_id long, symbols array<string>, lookback_days int")
     got = sorted((r[0], r[1].day, r[2], round(r[3], 9), round(r[4], 9)) for r in indicators.portfolio_index(returns, parsed).collect())
     assert got == [(1, 2, 1, 0.1, 110.0), (1, 3, 2, 0.3, 143.0), (2, 3, 1, 0.4, 140.0)]
-
-
-@pytest.mark.parametrize("sent", [0, 10])
-def test_lists_of_a_common_ticker_are_split(spark, monkeypatch, sent):
-    monkeypatch.setattr(wl, "SENT_TICKERS", sent)
-    members = spark.createDataFrame([(i, "HOT") for i in range(50)] + [(1, "A"), (2, "A"), (3, "GONE")], "watchlist_id long, symbol string")
-    rows = spark.createDataFrame([("HOT", 1), ("HOT", 1), ("HOT", 2), ("A", 3), ("UNLISTED", 4)], "symbol string, n int")
-    plain = sorted(map(tuple, members.join(rows, "symbol").collect()))
-    assert sorted(map(tuple, wl.join_members(members, rows, lists_a_task=5).select("symbol", "watchlist_id", "n").collect())) == plain
-    assert sorted(map(tuple, wl.join_members(members, rows).collect())) == plain
