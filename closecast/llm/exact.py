@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.llm.tables import corpus_table, staged
+from closecast.operators.split_join import join_split
 
 #: Rows whose fingerprints one task holds at once.
 PART_ROWS = 500_000
@@ -117,8 +118,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     original stays, then the smallest doc_id.  Texts whose fingerprint occurs
     again, and the few others that pass the filter of their ids, are moved to be
     compared byte by byte with the first text of that fingerprint; one that
-    differs forms a group with its own equals.  doc_id
-    must be unique and not null.
+    differs forms a group with its own equals.  The copies of a text that very
+    many documents have are compared in several tasks.  doc_id must be unique
+    and not null.
     """
     text = normalised(F.col("text"))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -129,12 +131,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     found = staged(suspects(marks.select("doc_id", "print")), "suspects")
     texts = likely_members(docs, found).select("doc_id", F.xxhash64(text).alias("print"), text.alias("body"))
     first = texts.groupBy("print").agg(F.min(F.struct("doc_id", "body")).alias("first"))
-    equal = texts.join(first, "print").select("doc_id", F.when(F.col("body") == F.col("first.body"), F.col("first.doc_id")).alias("like"))
+    copies = found.groupBy("print").agg(F.count("*").alias("n"))
+    equal = join_split(texts, first, "print", "doc_id", copies).select("doc_id", F.when(F.col("body") == F.col("first.body"), F.col("first.doc_id")).alias("like"))
     members = staged(marks.join(equal, "doc_id").withColumn("like", F.coalesce(F.col("like").cast("string"), "text_sha256")), "suspects-compared")
     best = members.groupBy("like").agg(
         F.max(F.struct("length", (-F.col("doc_id")).alias("first"))).alias("best"), F.count("*").alias("group_size")
     )
-    groups = members.join(best, "like").select("doc_id", (-F.col("best.first")).alias("keep_id"), "group_size")
+    groups = join_split(members, best, "like", "doc_id", best.select("like", F.col("group_size").alias("n"))).select("doc_id", (-F.col("best.first")).alias("keep_id"), "group_size")
     return marks.join(groups, "doc_id", "left").select(
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from closecast.llm.graph import connected_components, linked_in_buckets
 from closecast.llm.tables import Remembered, corpus_table, map_texts, staged
+from closecast.operators.split_join import join_split
 
 #: Words in a shingle, and the share of common shingles from which paragraphs are near-equal.
 SHINGLE, ALIKE = 5, 0.8
@@ -159,8 +160,9 @@ def stretch_runs(stretches: DataFrame) -> DataFrame:
 
     Word i of the document is word i + shift of the first one.
     """
-    first = stretches.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
-    met = stretches.join(first, "digest").where("doc_id > first.doc_id").selectExpr("doc_id", "first.doc_id as first_id", "first.start - start as shift", "start")
+    first = stretches.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    first = staged(first.where("first.doc_id < last").drop("last"), "shared-stretches")
+    met = join_split(stretches, first.drop("n"), "digest", "doc_id", first.select("digest", "n")).where("doc_id > first.doc_id").selectExpr("doc_id", "first.doc_id as first_id", "first.start - start as shift", "start")
     along = Window.partitionBy("doc_id", "first_id", "shift").orderBy("start")
     met = met.withColumn("apart", F.coalesce(F.col("start") - F.lag("start").over(along) > STRETCH, F.lit(True)).cast("int"))
     runs = met.withColumn("run", F.sum("apart").over(along)).groupBy("doc_id", "first_id", "shift", "run")
