@@ -389,3 +389,15 @@ def test_tree_model_tolerates_zero_closes(spark):
     fitted = learned.fit_gbt(df, summary, 14)
     out = learned.forecast(fitted, df, summary, 14).collect()
     assert len(out) == 28 and all(math.isfinite(r.forecast) for r in out)
+
+
+def test_plain_volumes_skip_the_exact_steps(spark):
+    """Plainly written whole numbers are read by one pattern and give what the exact steps give."""
+    from closecast.functions import numbers
+
+    texts = ["0", "007", "123", "123.", "123.000", "999999999999999999", "9223372036854775807", "1.5", "12e1", "+5", "1,000", "", None, "5\n"]
+    want = [0, 7, 123, 123, 123, 999999999999999999, 9223372036854775807, None, 120, 5, None, None, None, None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, v string")
+    plain = rows.select("n", numbers.parse_volume("v").alias("v"), F.col("v").rlike(numbers.PLAIN_WHOLE_PATTERN).alias("plain")).orderBy("n").collect()
+    assert [r.v for r in plain] == want
+    assert [r.n for r in plain if r.plain] == [0, 1, 2, 3, 4, 5]
