@@ -391,6 +391,27 @@ def test_tree_model_tolerates_zero_closes(spark):
     assert len(out) == 28 and all(math.isfinite(r.forecast) for r in out)
 
 
+def test_only_repeated_quotes_are_compared_whole(spark, monkeypatch):
+    """Made-up quotes: copies go, rows that merely share an id stay, and other rows take no part in the comparison."""
+    import datetime as dt
+
+    from closecast.operators import cleaning
+    from closecast.sources.tables import QUOTE_FEED
+
+    def quote(i, close):
+        return (i, 1, dt.datetime(2024, 4, 1), "2024-03-05", "abc", None, None, None, close, None, "5")
+
+    feed = spark.createDataFrame([quote(1, "1"), quote(2, "2"), quote(2, "2"), quote(3, "3"), quote(3, "4"), quote(None, "5"), quote(None, "5")], QUOTE_FEED)
+    compared = []
+    whole = cleaning.distinct_quotes
+    monkeypatch.setattr(cleaning, "distinct_quotes", lambda rows: compared.append(rows.count()) or whole(rows))
+    for most in (cleaning.MAX_REPEATED_IDS, 1):
+        monkeypatch.setattr(cleaning, "MAX_REPEATED_IDS", most)
+        got = cleaning.without_copies(feed).select("quote_id", "close").collect()
+        assert sorted(map(tuple, got), key=str) == sorted([(1, "1"), (2, "2"), (3, "3"), (3, "4"), (None, "5")], key=str)
+    assert compared == [6, 7]
+
+
 def test_plain_volumes_skip_the_exact_steps(spark):
     """Plainly written whole numbers are read by one pattern and give what the exact steps give."""
     from closecast.functions import numbers
