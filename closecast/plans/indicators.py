@@ -96,15 +96,20 @@ def portfolio_index(returns: DataFrame, parsed: DataFrame, as_of=AS_OF) -> DataF
     """Each watchlist as an equally weighted portfolio, from 100 before the first date of its own lookback.
 
     `parsed` are the lists with their symbols and lookback_days.  Members
-    without a return on a day are left out on that day.
+    without a return on a day are left out on that day.  A symbol's returns go
+    to its lists by the month, and are taken apart once a list's are together.
     """
     until = F.lit(str(as_of)[:10]).cast("date")
     members = parsed.select("watchlist_id", F.explode(F.array_distinct("symbols")).alias("symbol"), "lookback_days")
     recent = returns.where(F.col("daily_return").isNotNull() & (F.col("trade_date") < until)).select("symbol", "trade_date", "daily_return")
-    held = wl.join_members(members, recent).where(F.col("trade_date") >= F.date_sub(until, F.col("lookback_days")))
-    daily = held.groupBy("watchlist_id", "trade_date").agg(F.count("*").alias("n_symbols"), F.avg("daily_return").alias("portfolio_return"))
+    days = recent.groupBy("symbol", F.last_day("trade_date").alias("month_end")).agg(F.collect_list(F.struct("trade_date", "daily_return")).alias("_days"))
+    months = days.select("symbol", "month_end", F.col("_days.trade_date").alias("trade_date"), F.col("_days.daily_return").alias("daily_return"))
+    since = F.date_sub(until, F.col("lookback_days"))
+    held = wl.join_members(members, months).where(F.col("month_end") >= since).repartition("watchlist_id", "month_end")
+    held = held.select("watchlist_id", "month_end", "lookback_days", F.inline(F.arrays_zip("trade_date", "daily_return"))).where(F.col("trade_date") >= since)
+    daily = held.groupBy("watchlist_id", "month_end", "trade_date").agg(F.count("*").alias("n_symbols"), F.avg("daily_return").alias("portfolio_return"))
     so_far = Window.partitionBy("watchlist_id").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.withColumn("index_value", 100 * F.product(1 + F.col("portfolio_return")).over(so_far))
+    return daily.drop("month_end").withColumn("index_value", 100 * F.product(1 + F.col("portfolio_return")).over(so_far))
 
 
 def watchlist_index(spark: SparkSession, base_dir: str) -> DataFrame:

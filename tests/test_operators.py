@@ -422,3 +422,20 @@ def test_plain_volumes_skip_the_exact_steps(spark):
     plain = rows.select("n", numbers.parse_volume("v").alias("v"), F.col("v").rlike(numbers.PLAIN_WHOLE_PATTERN).alias("plain")).orderBy("n").collect()
     assert [r.v for r in plain] == want
     assert [r.n for r in plain if r.plain] == [0, 1, 2, 3, 4, 5]
+
+
+def test_returns_go_to_watchlists_by_the_month(spark):
+    """Made-up returns: a list gets one row for each symbol and month, and only months that its lookback reaches."""
+    from closecast.plans.indicators import portfolio_index
+
+    days = [dt.date(2024, 11, 1) + dt.timedelta(days=i) for i in range(61)]
+    returns = spark.createDataFrame([(s, d, r) for s, r in (("A", 0.1), ("B", 0.3)) for d in days], "symbol string, trade_date date, daily_return double")
+    lists = spark.createDataFrame([(1, ["A", "B", "A"], 20), (2, ["A"], 400)], "watchlist_id long, symbols array<string>, lookback_days int")
+    index = portfolio_index(returns, lists)
+    plan = index._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(watchlist_id" in line]
+    assert moved and not any("trade_date" in line for line in moved)
+    got = {(r.watchlist_id, r.trade_date): r for r in index.collect()}
+    assert sorted(got) == [(1, d) for d in days if d >= dt.date(2024, 12, 12)] + [(2, d) for d in days]
+    assert all(r.n_symbols == 3 - r.watchlist_id for r in got.values())
+    assert math.isclose(got[1, days[-1]].index_value, 100 * 1.2 ** 20) and math.isclose(got[2, days[0]].index_value, 110)
