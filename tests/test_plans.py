@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 
+from closecast.operators import cleaning
 from closecast.plans import feed, forecasting, ingest, reports
+from closecast.sources.tables import QUOTE_FEED
 from tests.conftest import data_root
 
 
@@ -34,3 +37,12 @@ def test_no_python_udfs_in_main_queries(spark):
                forecasting.forecast_per_watchlist, reports.forecast_vs_actual, reports.sort_prices):
         plan = _plan(fn(spark, base))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan, fn.__name__
+
+
+def test_parsing_is_compiled_by_the_jvm(spark, tmp_path, capsys):
+    """Methods of over 8,000 bytes are interpreted for every row."""
+    path = str(tmp_path / "quotes")
+    spark.createDataFrame([], QUOTE_FEED).write.parquet(path)
+    cleaning.typed_feed_quotes(spark.read.schema(QUOTE_FEED).parquet(path)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
