@@ -46,3 +46,15 @@ def test_parsing_is_compiled_by_the_jvm(spark, tmp_path, capsys):
     cleaning.typed_feed_quotes(spark.read.schema(QUOTE_FEED).parquet(path)).explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) <= 8000
+
+
+def _quotes(spark, n: int):
+    """Made-up quotes of one fetch."""
+    return spark.range(n).selectExpr("id quote_id", "1L fetch_id", "timestamp_ntz'2024-04-01 21:00:00' fetched_at", "'2024-03-05' ts", "concat('T', id) symbol",
+                                     "'1' open", "'1' high", "'1' low", "'1' close", "string(null) adj_close", "'5' volume")
+
+
+def test_a_growing_feed_is_shared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "QUOTES_A_TASK", 10)
+    assert cleaning.quotes_by_batch(_quotes(spark, 200)).rdd.getNumPartitions() == 20
+    assert cleaning.quotes_by_batch(_quotes(spark, 401)).rdd.getNumPartitions() == 41
