@@ -58,3 +58,8 @@ def test_a_growing_feed_is_shared_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(cleaning, "QUOTES_A_TASK", 10)
     assert cleaning.quotes_by_batch(_quotes(spark, 200)).rdd.getNumPartitions() == 20
     assert cleaning.quotes_by_batch(_quotes(spark, 401)).rdd.getNumPartitions() == 41
+
+
+def test_cleaning_sorts_quotes_once(spark):
+    plan = _plan(cleaning.clean_quote_batches(_quotes(spark, 5)))
+    assert len(re.findall(r"(?<!\w)Sort \[", plan)) == 1
