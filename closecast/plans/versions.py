@@ -23,11 +23,11 @@ def versions_of(cleaned: DataFrame) -> DataFrame:
 
     `cleaned` has one row per fetch, symbol and trade_date.  Of fetches with the
     same stamp the largest fetch_id counts.  A refetch that changes nothing
-    starts no version; values that come back after a change do.  Rows are
-    grouped by symbol and date, so a ticker with a long history is spread.
+    starts no version; values that come back after a change do.  Rows are moved
+    once, by symbol and date, so a ticker with a long history is spread.
     """
     key = ["symbol", "trade_date"]
-    fetches = cleaned.groupBy(*key, "fetched_at").agg(F.max(F.struct("fetch_id", *VALUES)).alias("_row")).select(*key, "fetched_at", "_row.*")
+    fetches = cleaned.repartition(*key).groupBy(*key, "fetched_at").agg(F.max(F.struct("fetch_id", *VALUES)).alias("_row")).select(*key, "fetched_at", "_row.*")
     order = Window.partitionBy(*key).orderBy("fetched_at")
     values = F.struct(*VALUES)
     before = F.lag(values).over(order)

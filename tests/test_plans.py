@@ -6,7 +6,7 @@ import os
 import re
 
 from closecast.operators import cleaning
-from closecast.plans import feed, forecasting, ingest, reports
+from closecast.plans import feed, forecasting, ingest, reports, versions
 from closecast.sources.tables import QUOTE_FEED
 from tests.conftest import data_root
 
@@ -63,3 +63,8 @@ def test_a_growing_feed_is_shared_by_more_tasks(spark, monkeypatch):
 def test_cleaning_sorts_quotes_once(spark):
     plan = _plan(cleaning.clean_quote_batches(_quotes(spark, 5)))
     assert len(re.findall(r"(?<!\w)Sort \[", plan)) == 1
+
+
+def test_versions_are_moved_once(spark):
+    cleaned = cleaning.clean_quote_batches(_quotes(spark, 5)).localCheckpoint()
+    assert _plan(versions.versions_of(cleaned)).count("Exchange ") == 1
