@@ -17,6 +17,9 @@ from closecast.operators.split_join import join_split
 DEFAULT_LOOKBACK_DAYS = 365
 DEFAULT_HORIZON_DAYS = 14
 
+# Rows of watchlists that a task writes on average, in some seconds.
+PAIRS_A_TASK = 5_000_000
+
 
 def parse_watchlists(watchlists: DataFrame, default_lookback: int = DEFAULT_LOOKBACK_DAYS, default_horizon: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
     """One row per watchlist: parsed ticker array and effective settings."""
@@ -53,9 +56,17 @@ def restrict_symbols(df: DataFrame, symbols: DataFrame, col: str = "symbol") ->
     return df.join(symbols.select(F.col("symbol").alias(col)).distinct(), col, "left_semi")
 
 
-def join_members(members: DataFrame, rows: DataFrame) -> DataFrame:
+def join_members(members: DataFrame, rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """The rows of each watchlist's symbols: every pair of a `members` row and a row of its `symbol`.
 
     A ticker can stand on most lists; its lists are then spread over many tasks.
+    `tasks` fixes how many tasks share the pairs; otherwise Spark chooses.
     """
-    return join_split(members, rows, "symbol", "watchlist_id", members.groupBy("symbol").agg(F.count("*").alias("n")))
+    return join_split(members, rows, "symbol", "watchlist_id", members.groupBy("symbol").agg(F.count("*").alias("n")), tasks)
+
+
+def tasks_for_pairs(members: DataFrame, rows: DataFrame) -> int:
+    """Enough tasks for `join_members` that each returns PAIRS_A_TASK rows on average, or fewer."""
+    lists = members.groupBy("symbol").agg(F.count("*").alias("lists"))
+    pairs = rows.groupBy("symbol").agg(F.count("*").alias("n")).join(lists, "symbol").agg(F.sum(F.col("n") * F.col("lists"))).first()[0] or 0
+    return max(members.sparkSession.sparkContext.defaultParallelism, -(-pairs // PAIRS_A_TASK))

@@ -343,11 +343,12 @@ def union_actuals_forecasts(spark: SparkSession, base_dir: str, symbols: list[st
 def publish_per_watchlist(spark: SparkSession, base_dir: str, run_ts=FORECAST_RUN_TS) -> DataFrame:
     """Actuals and forecasts of every watchlist's symbols, tagged with the watchlist."""
     store = _store(spark, base_dir, "publish-per-watchlist")
-    members = wl.watchlist_members(wl.parse_watchlists(read_table(spark, base_dir, "watchlists"))).select("watchlist_id", "symbol")
+    members = store.stage("members", wl.watchlist_members(wl.parse_watchlists(read_table(spark, base_dir, "watchlists"))).select("watchlist_id", "symbol"))
     stacked = pub.union_actuals_forecasts(store.read("stock_prices"), store.read("price_forecasts"))
-    rows = wl.join_members(members, stacked)
+    rows = wl.join_members(members, stacked, wl.tasks_for_pairs(members, stacked))
     rows = pub.stamp(rows, run_ts).select("watchlist_id", "symbol", "ts", "close", "source", "model_name", "load_ts")
     store.replace("final_per_watchlist", rows)
+    store.drop_stage("members")
     return store.read("final_per_watchlist", schema=None)
 
 

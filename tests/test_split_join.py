@@ -28,3 +28,15 @@ def test_frequent_keys_are_spread_and_nothing_else_changes(spark):
 def test_no_rows_at_all(spark):
     members = spark.createDataFrame([], "watchlist_id long, symbol string")
     assert wl.join_members(members, spark.createDataFrame([("A", 1)], "symbol string, n int")).isEmpty()
+
+
+def test_watchlist_rows_are_shared_by_as_many_tasks_as_they_need(spark, monkeypatch):
+    """A small table of prices can give very many rows, once for each list."""
+    members = spark.range(100).selectExpr("id watchlist_id", "concat('T', id % 10) symbol")
+    prices = spark.range(1000).selectExpr("concat('T', id % 20) symbol", "id n")
+    monkeypatch.setattr(wl, "PAIRS_A_TASK", 250)
+    tasks = wl.tasks_for_pairs(members, prices)
+    assert tasks == 20
+    got = wl.join_members(members, prices, tasks)
+    assert got.rdd.getNumPartitions() == 20
+    assert got.count() == 5000 and got.exceptAll(members.join(prices, "symbol")).isEmpty()
