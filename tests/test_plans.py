@@ -60,6 +60,12 @@ def test_a_growing_feed_is_shared_by_more_tasks(spark, monkeypatch):
     assert cleaning.quotes_by_batch(_quotes(spark, 401)).rdd.getNumPartitions() == 41
 
 
+def test_symbol_profile_is_shared_by_more_tasks_as_the_feed_grows(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(cleaning, "QUOTES_A_TASK", 10)
+    _quotes(spark, 200).write.parquet(str(tmp_path / "quote_feed.parquet"))
+    assert re.search(r"Exchange hashpartitioning\(fetch_id#\d+L?, symbol#\d+, 20\)", _plan(feed.feed_symbol_profile(spark, str(tmp_path))))
+
+
 def test_cleaning_sorts_quotes_once(spark):
     plan = _plan(cleaning.clean_quote_batches(_quotes(spark, 5)))
     assert len(re.findall(r"(?<!\w)Sort \[", plan)) == 1
