@@ -60,6 +60,11 @@ def test_a_growing_feed_is_shared_by_more_tasks(spark, monkeypatch):
     assert cleaning.quotes_by_batch(_quotes(spark, 401)).rdd.getNumPartitions() == 41
 
 
+def test_choosing_first_quotes_is_shared_by_more_tasks_as_the_feed_grows(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "QUOTES_A_TASK", 10)
+    assert cleaning.dedupe_report(_quotes(spark, 200)).rdd.getNumPartitions() == 20
+
+
 def test_symbol_profile_is_shared_by_more_tasks_as_the_feed_grows(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(cleaning, "QUOTES_A_TASK", 10)
     _quotes(spark, 200).write.parquet(str(tmp_path / "quote_feed.parquet"))
